@@ -48,25 +48,27 @@ def field_columns(fields: Iterable[str], payload: str = "payload") -> list[Colum
 
 
 def parsed_fields(envelopes: DataFrame, fields: Iterable[str], envelope: Iterable[str] = ("event_time",)) -> DataFrame:
-    """Rows whose body parses, projected to ``message_id``, envelope columns and typed fields.
+    """Every delivery projected to ``message_id``, envelope columns, ``parses`` and typed fields.
 
-    Narrow only (no deduplication), so it serves streams as well as batches.
+    Narrow only, so it serves streams as well as batches. Deduplicate before filtering on
+    ``parses``, so that a message is judged by the delivery that is kept.
     """
     fields = list(fields)
-    return (
-        with_payload(envelopes)
-        .where(F.col("payload").isNotNull())
-        .select("message_id", *envelope, *field_columns(fields))
+    envelope = list(envelope)
+    order = [c for c in ("received_at", "delivery_attempt") if c not in envelope]
+    return with_payload(envelopes).select(
+        "message_id", *envelope, *order, F.col("payload").isNotNull().alias("parses"), *field_columns(fields)
     )
 
 
 def parsed_messages(envelopes: DataFrame, fields: Iterable[str], arrival: bool = False) -> DataFrame:
     """One row per message that parses: ``message_id, event_time[, received_at], fields...``.
 
-    Fields are read before the deduplicating shuffle, so only the projected columns move.
-    With ``arrival`` the earliest ``received_at`` of the message is kept.
+    A message is its earliest delivery; it is kept when that delivery's body parses. Fields are
+    read before the deduplicating shuffle, so only the projected columns move. With ``arrival``
+    the earliest ``received_at`` of the message is kept.
     """
     fields = list(fields)
-    envelope = ["event_time", "received_at"] if arrival else ["event_time"]
-    rows = parsed_fields(envelopes, fields, envelope)
-    return one_per_message(rows, "event_time", *fields, earliest="received_at" if arrival else None)
+    rows = parsed_fields(envelopes, fields)
+    first = one_per_message(rows, "event_time", "parses", *fields, earliest="received_at" if arrival else None)
+    return first.where("parses").drop("parses")

@@ -32,7 +32,7 @@ def message_validation_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per broker message with its delivery history (the body is not parsed)."""
     return read_messages(spark, data_dir).groupBy("message_id").agg(
-        F.any_value("event_time").alias("event_time"),
+        F.min_by("event_time", F.struct("received_at", "delivery_attempt")).alias("event_time"),
         F.min("received_at").alias("first_received_at"),
         F.max("received_at").alias("last_received_at"),
         F.count(F.lit(1)).alias("deliveries"),

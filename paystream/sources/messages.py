@@ -60,15 +60,17 @@ def message_stream(
 
 
 def one_per_message(df: DataFrame, *columns: str, earliest: str | None = None) -> DataFrame:
-    """Collapse deliveries to one row per ``message_id``.
+    """Collapse deliveries to one row per ``message_id``, taking the earliest delivery.
 
-    ``columns`` must be functions of the message (its body or ``event_time``), which all deliveries
-    share, so any delivery's value is the message's value. Project before calling this: only the
-    listed columns cross the shuffle. ``earliest`` keeps the smallest value of that envelope column
-    (the first arrival). The shuffle is keyed by message id, which a hot account or country cannot
-    skew, and the partial aggregate already drops repeats within each input split.
+    A message's columns come from its first delivery (smallest ``received_at``, then smallest
+    ``delivery_attempt``), so a redelivery never changes what the message says, and the result is
+    deterministic even if a reused id carried another body. With ``earliest`` the output also keeps
+    that first ``received_at`` under the given name. Project before calling this: only the listed
+    columns cross the shuffle, which is keyed by message id and so cannot be skewed by a hot
+    account or country.
     """
-    aggs = [F.any_value(c).alias(c) for c in columns]
+    first = F.min(F.struct("received_at", "delivery_attempt", *columns)).alias("_first")
+    out = [F.col(f"_first.{c}").alias(c) for c in columns]
     if earliest:
-        aggs.append(F.min(earliest).alias(earliest))
-    return df.groupBy("message_id").agg(*aggs)
+        out.append(F.col("_first.received_at").alias(earliest))
+    return df.groupBy("message_id").agg(first).select("message_id", *out)

@@ -21,6 +21,7 @@ from paystream.functions import payload as P
 from paystream.functions.timefmt import utc_date
 from paystream.operators.enrich import lookup_enrich
 from paystream.operators.messages import field_columns, parsed_fields, with_payload
+from paystream.sources.messages import one_per_message
 from paystream.operators.validation import labelled
 from paystream.operators.windows import window_aggregate
 from paystream.sinks.tables import ENRICHED_COLUMNS, append_load, require_table
@@ -43,6 +44,13 @@ def drop_redeliveries(rows: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
     return rows.withWatermark("event_time", delay).dropDuplicatesWithinWatermark(["message_id"])
 
 
+def parsed_stream(envelopes: DataFrame, fields: list[str], envelope: tuple[str, ...] = ("event_time",),
+                  delay: str = DEFAULT_DELAY) -> DataFrame:
+    """One delivery per message, kept when its body parses, with the typed ``fields``."""
+    rows = drop_redeliveries(parsed_fields(envelopes, fields, envelope), delay)
+    return rows.where("parses").drop("parses")
+
+
 def _to_parquet(df: DataFrame, out: Outputs, mode: str, until_caught_up: bool, every: str,
                 partition_by: list[str] | None = None):
     writer = (
@@ -79,7 +87,7 @@ def stream_rows(envelopes: DataFrame, out: Outputs, build, fields: list[str],
                 until_caught_up: bool = False, every: str = "10 seconds"):
     """Parse, drop redeliveries, apply ``build`` (a DataFrame -> DataFrame step) and append the
     rows to a Parquet sink (exactly once across restarts through the sink's commit log)."""
-    rows = drop_redeliveries(parsed_fields(envelopes, fields, envelope), delay)
+    rows = parsed_stream(envelopes, fields, envelope, delay)
     return _to_parquet(build(rows), out, "append", until_caught_up, every)
 
 
@@ -114,7 +122,7 @@ def window_job(envelopes: DataFrame, out: Outputs, fields: list[str], keys: list
     ``fields`` are read from the payload, ``prepare`` may add columns (for example a lookup),
     ``aggs`` maps output names to single-buffer aggregates (count, sum of doubles).
     """
-    rows = drop_redeliveries(parsed_fields(envelopes, fields), delay)
+    rows = parsed_stream(envelopes, fields, delay=delay)
     if prepare is not None:
         rows = prepare(rows)
     result = window_aggregate(rows, keys, [c.alias(n) for n, c in aggs.items()], size_s, slide_s)
@@ -137,7 +145,7 @@ def session_job(envelopes: DataFrame, out: Outputs, key: str, gap_s: int = 15, v
     Spark merges sessions that touch, so the gap is shortened by one microsecond; the stored end is
     corrected when results are read (:func:`session_result`).
     """
-    rows = drop_redeliveries(parsed_fields(envelopes, [key, value]), delay)
+    rows = parsed_stream(envelopes, [key, value], delay=delay)
     gap = F.session_window("event_time", f"{gap_s * 1_000_000 - SESSION_GAP_EXCLUSIVE} microseconds")
     agg = rows.groupBy(gap.alias("session_window"), key).agg(
         F.count(F.lit(1)).alias("messages"), F.sum(value).alias("amount_sum")
@@ -165,7 +173,7 @@ def late_count_job(envelopes: DataFrame, out: Outputs, size_s: int = 10, latenes
     (window, country) is its current total. Messages dropped as too late are reported by Spark
     as ``numRowsDroppedByWatermark`` in the query progress.
     """
-    rows = drop_redeliveries(parsed_fields(envelopes, ["country"]), lateness)
+    rows = parsed_stream(envelopes, ["country"], delay=lateness)
     counts = window_aggregate(rows, ["country"], [F.count(F.lit(1)).alias("count")], size_s)
 
     def upsert_log(batch: DataFrame, batch_id: int) -> None:
@@ -175,12 +183,18 @@ def late_count_job(envelopes: DataFrame, out: Outputs, size_s: int = 10, latenes
     return with_trigger(writer, until_caught_up, every).start()
 
 
+def _clean_countries(envelopes: DataFrame, delay: str) -> DataFrame:
+    """One delivery per message, kept when the message is clean, with its country."""
+    rows = with_payload(envelopes).select(
+        "message_id", "event_time", P.error_reason().isNull().alias("clean"),
+        P.text_field(F.col("payload"), "country").alias("country"))
+    return drop_redeliveries(rows, delay).where("clean").drop("clean")
+
+
 def clean_window_counts(envelopes: DataFrame, out: Outputs, size_s: int = 10, delay: str = DEFAULT_DELAY,
                         until_caught_up: bool = False, every: str = "10 seconds"):
     """Clean messages (valid, with ``txn_id`` and ``country`` keys) per country and window."""
-    clean = with_payload(envelopes).where(P.error_reason().isNull()).select(
-        "message_id", "event_time", P.text_field(F.col("payload"), "country").alias("country"))
-    counts = window_aggregate(drop_redeliveries(clean, delay), ["country"], [F.count(F.lit(1)).alias("count")], size_s)
+    counts = window_aggregate(_clean_countries(envelopes, delay), ["country"], [F.count(F.lit(1)).alias("count")], size_s)
     return _to_parquet(counts, out, "append", until_caught_up, every)
 
 
@@ -197,10 +211,8 @@ def reject_window_counts(envelopes: DataFrame, out: Outputs, size_s: int = 10, d
 
 def dead_letter_stream(envelopes: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
     """Rejected messages, one per message id: ``message_id, event_time, raw_payload, error_reason``."""
-    rows = labelled(envelopes).where(F.col("error_reason").isNotNull()).select(
-        "message_id", "event_time", "raw_payload", "error_reason"
-    )
-    return drop_redeliveries(rows, delay)
+    rows = labelled(envelopes).select("message_id", "event_time", "raw_payload", "error_reason")
+    return drop_redeliveries(rows, delay).where(F.col("error_reason").isNotNull())
 
 
 def dead_letter_files(envelopes: DataFrame, out: Outputs, delay: str = DEFAULT_DELAY,
@@ -243,9 +255,7 @@ def dead_letter_alerts(envelopes: DataFrame, out: Outputs, delay: str = DEFAULT_
 def console_window_counts(envelopes: DataFrame, checkpoint: str, delay: str = DEFAULT_DELAY,
                           until_caught_up: bool = False, every: str = "10 seconds"):
     """Clean messages per country and 10-second window, printed to the console when complete."""
-    clean = with_payload(envelopes).where(P.error_reason().isNull()).select(
-        "message_id", "event_time", P.text_field(F.col("payload"), "country").alias("country"))
-    counts = window_aggregate(drop_redeliveries(clean, delay), ["country"], [F.count(F.lit(1)).alias("count")], 10)
+    counts = window_aggregate(_clean_countries(envelopes, delay), ["country"], [F.count(F.lit(1)).alias("count")], 10)
     writer = counts.writeStream.format("console").option("truncate", "false").option(
         "checkpointLocation", checkpoint).outputMode("append")
     return with_trigger(writer, until_caught_up, every).start()
@@ -256,8 +266,8 @@ def console_window_counts(envelopes: DataFrame, checkpoint: str, delay: str = DE
 
 def enriched_rows(envelopes: DataFrame, dim: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
     """Parsed, deduplicated messages with a ``txn_id`` key, enriched into the table's columns."""
-    rows = parsed_fields(envelopes, ["txn_id", "country", "amount", "payload_time", "has_txn_id"])
-    rows = drop_redeliveries(rows.where(F.col("has_txn_id") & F.col("txn_id").isNotNull()), delay)
+    rows = parsed_stream(envelopes, ["txn_id", "country", "amount", "payload_time", "has_txn_id"], delay=delay)
+    rows = rows.where(F.col("has_txn_id") & F.col("txn_id").isNotNull())
     enriched = lookup_enrich(rows, dim)
     return enriched.withColumnRenamed("payload_time", "timestamp").select(*ENRICHED_COLUMNS)
 
@@ -318,17 +328,15 @@ def ingest_typed(spark: SparkSession, envelopes: DataFrame, out: Outputs, until_
     own ``batch`` partition with dynamic overwrite, so a retried batch replaces its own output.
     """
     fields = ["txn_id", "country", "status", "currency", "account_id", "amount", "payload_time"]
-    rows = with_payload(envelopes).where(F.col("payload").isNotNull()).select(
-        "message_id", "event_time", "received_at",
-        *field_columns(fields), F.col("body").alias("raw"),
+    rows = with_payload(envelopes).select(
+        "message_id", "event_time", "received_at", "delivery_attempt",
+        F.col("payload").isNotNull().alias("parses"), *field_columns(fields), F.col("body").alias("raw"),
     )
 
     def land(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        first = batch.groupBy("message_id").agg(
-            F.min("received_at").alias("received_at"),
-            *[F.any_value(c).alias(c) for c in ["event_time", *fields, "raw"]],
-        ).withColumn("event_date", utc_date(F.col("event_time")))
+        first = one_per_message(batch, "event_time", "parses", *fields, "raw", earliest="received_at")
+        first = first.where("parses").drop("parses").withColumn("event_date", utc_date(F.col("event_time")))
         landed = _landed(session, out.sink)
         if landed is not None:
             landed = landed.select("message_id", "event_date", "batch")
