@@ -41,14 +41,28 @@ def decoded_body(value: Column | str = "value") -> Column:
     return F.try_validate_utf8(value.cast("string"))
 
 
-def payload_object(body: Column | str = "body") -> Column:
-    """``map<string, variant>`` of the body's one JSON object, or null when it is not one."""
+def json_values(body: Column | str = "body") -> Column:
+    """The JSON values of the body wrapped in an array (see the module notes); null when invalid."""
+    body = F.col(body) if isinstance(body, str) else body
+    return F.from_json(F.concat(F.lit("["), body, F.lit("]")), PAYLOAD_TYPE, STRICT_JSON)
+
+
+def single_object(values: Column | str = "_values", body: Column | str = "body") -> Column:
+    """The one object of :func:`json_values`, or null when there is not exactly one object."""
+    values = F.col(values) if isinstance(values, str) else values
     body = F.col(body) if isinstance(body, str) else body
-    values = F.from_json(F.concat(F.lit("["), body, F.lit("]")), PAYLOAD_TYPE, STRICT_JSON)
-    single = F.when(F.size(values) == 1, F.try_element_at(values, F.lit(1)))
     as_member = F.from_json(F.concat(F.lit('{"o":'), body, F.lit("}")), "map<string,variant>", STRICT_JSON)
     closes_early = (F.instr(body, "]") > 0) & as_member.isNull()
-    return F.when(single.isNotNull() & ~closes_early, single)
+    return F.when((F.size(values) == 1) & ~closes_early, F.try_element_at(values, F.lit(1)))
+
+
+def payload_object(body: Column | str = "body") -> Column:
+    """``map<string, variant>`` of the body's one JSON object, or null when it is not one.
+
+    A single expression; in projections prefer :func:`json_values` then :func:`single_object` in
+    two steps, so the parse is not repeated for each reference.
+    """
+    return single_object(json_values(body), body)
 
 
 def _entry(payload: Column, key: str) -> Column:
@@ -62,9 +76,21 @@ def has_key(payload: Column, key: str) -> Column:
     return F.array_contains(F.map_keys(payload), F.lit(key))
 
 
-def json_value(payload: Column, key: str) -> Column:
-    """The variant value of ``key``; null when absent."""
-    return _entry(payload, key)["value"]
+def has_repeated_keys(payload: Column) -> Column:
+    """Whether some key appears more than once in the object."""
+    return F.size(F.array_distinct(F.map_keys(payload))) < F.size(payload)
+
+
+def json_value(payload: Column, key: str, repeated: Column | None = None) -> Column:
+    """The variant value of ``key`` (the last one when the key repeats); null when absent.
+
+    ``repeated`` (see :func:`has_repeated_keys`) lets the common case use a plain map lookup,
+    which returns the first match without copying entries.
+    """
+    last = _entry(payload, key)["value"]
+    if repeated is None:
+        return last
+    return F.when(repeated, last).otherwise(F.try_element_at(payload, F.lit(key)))
 
 
 def json_kind(value: Column) -> Column:
@@ -76,6 +102,30 @@ def _is_number(kind: Column) -> Column:
     return kind.isin(NUMBER_KINDS) | kind.startswith("DECIMAL")
 
 
+def as_text(value: Column, kind: Column) -> Column:
+    """Strings as is, numbers (and other values) as their JSON text, null for null."""
+    return (
+        F.when(kind == "VOID", F.lit(None).cast("string"))
+        .when((kind == "STRING") | _is_number(kind), F.try_variant_get(value, "$", "string"))
+        .otherwise(F.to_json(value))
+    )
+
+
+def as_string(value: Column, kind: Column) -> Column:
+    """The value only when it is a JSON string."""
+    return F.when(kind == "STRING", F.try_variant_get(value, "$", "string"))
+
+
+def as_number(value: Column, kind: Column) -> Column:
+    """A JSON number, or a string holding one, as double (NaN kept)."""
+    return F.when(_is_number(kind) | (kind == "STRING"), F.try_variant_get(value, "$", "double"))
+
+
+def as_json_number(value: Column, kind: Column) -> Column:
+    """The value as double only when it is a JSON number."""
+    return F.when(_is_number(kind), F.try_variant_get(value, "$", "double"))
+
+
 def text_field(payload: Column, key: str) -> Column:
     """Strings as is, numbers (and other values) as their JSON text, null when absent or null."""
     value = json_value(payload, key)

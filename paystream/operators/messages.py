@@ -13,27 +13,37 @@ from pyspark.sql import functions as F
 from paystream.functions import payload as P
 from paystream.sources.messages import one_per_message
 
-# How each declared message field is read from the payload object.
-FIELDS: dict[str, Callable[[Column], Column]] = {
-    "txn_id": lambda p: P.text_field(p, "txn_id"),
-    "country": lambda p: P.text_field(p, "country"),
-    "status": lambda p: P.text_field(p, "status"),
-    "currency": lambda p: P.text_field(p, "currency"),
-    "account_id": lambda p: P.text_field(p, "account_id"),
-    "channel": lambda p: P.text_field(p, "channel"),
-    "memo": lambda p: P.string_field(p, "memo"),
-    "amount": lambda p: P.number_field(p, "amount"),
-    "amount_or_zero": lambda p: F.coalesce(P.number_field(p, "amount"), F.lit(0.0)),
-    "payload_time": lambda p: P.epoch_seconds_to_timestamp(P.json_number_field(p, "timestamp")),
+# How each declared message field is read: (payload key, conversion of its value and JSON kind).
+FIELDS: dict[str, tuple[str, Callable[[Column, Column], Column]]] = {
+    "txn_id": ("txn_id", P.as_text),
+    "country": ("country", P.as_text),
+    "status": ("status", P.as_text),
+    "currency": ("currency", P.as_text),
+    "account_id": ("account_id", P.as_text),
+    "channel": ("channel", P.as_text),
+    "memo": ("memo", P.as_string),
+    "amount": ("amount", P.as_number),
+    "amount_or_zero": ("amount", lambda v, k: F.coalesce(P.as_number(v, k), F.lit(0.0))),
+    "payload_time": ("timestamp", lambda v, k: P.epoch_seconds_to_timestamp(P.as_json_number(v, k))),
+}
+# Fields read from the whole object rather than one value.
+OBJECT_FIELDS: dict[str, Callable[[Column], Column]] = {
     "has_txn_id": lambda p: P.has_key(p, "txn_id"),
     "key_names": lambda p: F.array_distinct(F.map_keys(p)),
 }
 
 
 def with_payload(envelopes: DataFrame) -> DataFrame:
-    """Add ``body`` (text, or null when not UTF-8) and ``payload`` (the object, or null)."""
-    return envelopes.withColumn("body", P.decoded_body("value")).withColumn(
-        "payload", P.payload_object("body")
+    """Add ``body`` (text, or null when not UTF-8) and ``payload`` (the object, or null).
+
+    Parsing and picking the single object are separate projections, so the JSON parse runs once
+    per row.
+    """
+    return (
+        envelopes.withColumn("body", P.decoded_body("value"))
+        .withColumn("_values", P.json_values("body"))
+        .withColumn("payload", P.single_object("_values", "body"))
+        .drop("_values")
     )
 
 
@@ -42,9 +52,45 @@ def with_error_reason(envelopes: DataFrame, required: tuple[str, ...] = ("txn_id
     return with_payload(envelopes).withColumn("error_reason", P.error_reason("body", "payload", required))
 
 
+def with_fields(rows: DataFrame, fields: Iterable[str], keep: Iterable[str], payload: str = "payload") -> DataFrame:
+    """Project ``keep`` columns and the typed ``fields`` read from the ``payload`` column.
+
+    Each payload value is looked up once and its JSON kind computed once, in separate
+    projections, before the conversions that reference them several times.
+    """
+    fields = list(fields)
+    keep = list(keep)
+    keys = sorted({FIELDS[f][0] for f in fields if f in FIELDS})
+    p = F.col(payload)
+    step0 = rows.select(*keep, payload, P.has_repeated_keys(p).alias("_repeated"))
+    step1 = step0.select(
+        *keep,
+        *[P.json_value(p, k, F.col("_repeated")).alias(f"_v_{k}") for k in keys],
+        *[OBJECT_FIELDS[f](p).alias(f) for f in fields if f in OBJECT_FIELDS],
+    )
+    step2 = step1.select("*", *[P.json_kind(F.col(f"_v_{k}")).alias(f"_k_{k}") for k in keys])
+    out = []
+    for f in fields:
+        if f in FIELDS:
+            key, conv = FIELDS[f]
+            out.append(conv(F.col(f"_v_{key}"), F.col(f"_k_{key}")).alias(f))
+        else:
+            out.append(F.col(f))
+    return step2.select(*keep, *out)
+
+
 def field_columns(fields: Iterable[str], payload: str = "payload") -> list[Column]:
+    """Typed fields as single expressions over the payload (simple, but re-reads each value)."""
     p = F.col(payload)
-    return [FIELDS[name](p).alias(name) for name in fields]
+    cols = []
+    for name in fields:
+        if name in FIELDS:
+            key, conv = FIELDS[name]
+            value = P.json_value(p, key)
+            cols.append(conv(value, P.json_kind(value)).alias(name))
+        else:
+            cols.append(OBJECT_FIELDS[name](p).alias(name))
+    return cols
 
 
 def parsed_fields(envelopes: DataFrame, fields: Iterable[str], envelope: Iterable[str] = ("event_time",)) -> DataFrame:
@@ -56,9 +102,8 @@ def parsed_fields(envelopes: DataFrame, fields: Iterable[str], envelope: Iterabl
     fields = list(fields)
     envelope = list(envelope)
     order = [c for c in ("received_at", "delivery_attempt") if c not in envelope]
-    return with_payload(envelopes).select(
-        "message_id", *envelope, *order, F.col("payload").isNotNull().alias("parses"), *field_columns(fields)
-    )
+    rows = with_payload(envelopes).withColumn("parses", F.col("payload").isNotNull())
+    return with_fields(rows, fields, ["message_id", *envelope, *order, "parses"])
 
 
 def parsed_messages(envelopes: DataFrame, fields: Iterable[str], arrival: bool = False) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from paystream.sources.tables import read_table
+from paystream.sources.tables import read_table, spread
 
 MESSAGES_TABLE = "txn_messages"
 
@@ -35,8 +35,8 @@ ENVELOPE_SCHEMA = StructType(
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stored deliveries as a batch DataFrame."""
-    return read_table(spark, data_dir, MESSAGES_TABLE)
+    """All stored deliveries as a batch DataFrame, spread over the cores when the input is small."""
+    return spread(read_table(spark, data_dir, MESSAGES_TABLE))
 
 
 def message_stream(

@@ -12,3 +12,17 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the table ``name``; Catalyst prunes its columns and pushes filters into the scan."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Fan a small input out over the cluster's cores.
+
+    A table stored as one small file scans as one task, which would then parse every message on
+    one core. When the scan has fewer than half as many partitions as the cluster has cores, the
+    rows are redistributed round-robin; large inputs already scan as many splits and are left as
+    they are, so no extra shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 < cores:
+        return df.repartition(cores)
+    return df

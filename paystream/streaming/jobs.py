@@ -20,7 +20,7 @@ from pyspark.errors import AnalysisException
 from paystream.functions import payload as P
 from paystream.functions.timefmt import utc_date
 from paystream.operators.enrich import lookup_enrich
-from paystream.operators.messages import field_columns, parsed_fields, with_payload
+from paystream.operators.messages import parsed_fields, with_fields, with_payload
 from paystream.sources.messages import one_per_message
 from paystream.operators.validation import labelled
 from paystream.operators.windows import window_aggregate
@@ -328,9 +328,9 @@ def ingest_typed(spark: SparkSession, envelopes: DataFrame, out: Outputs, until_
     own ``batch`` partition with dynamic overwrite, so a retried batch replaces its own output.
     """
     fields = ["txn_id", "country", "status", "currency", "account_id", "amount", "payload_time"]
-    rows = with_payload(envelopes).select(
-        "message_id", "event_time", "received_at", "delivery_attempt",
-        F.col("payload").isNotNull().alias("parses"), *field_columns(fields), F.col("body").alias("raw"),
+    rows = with_fields(
+        with_payload(envelopes).withColumn("parses", F.col("payload").isNotNull()).withColumn("raw", F.col("body")),
+        fields, ["message_id", "event_time", "received_at", "delivery_attempt", "parses", "raw"],
     )
 
     def land(batch: DataFrame, batch_id: int) -> None:
