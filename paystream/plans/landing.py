@@ -84,3 +84,83 @@ def customer_cogroup(spark: SparkSession, data_dir: str) -> DataFrame:
         "names": (accounts, "customer_id", "customer_name"),
         "transaction_ids": (txns, "customer_id", "transaction_id"),
     })
+
+
+# DuckDB statements of what the landing jobs return, over views named after the stored tables.
+_SQL_LINES = r"""
+WITH body AS (
+    SELECT file_name, line_no, line, string_split(line, ',') AS f
+    FROM txn_files WHERE line_no <> 1 AND length(line) > 0
+), txn AS (
+    SELECT file_name, line_no, f[1] AS transaction_id, f[2] AS account_id, f[3] AS customer_id,
+           f[4] AS transaction_type, f[5] AS amount, f[6] AS currency, f[7] AS transaction_timestamp,
+           f[8] AS merchant_name, f[9] AS branch_code, f[10] AS status
+    FROM body WHERE len(f) >= 10
+), stripped AS (
+    SELECT *,
+        regexp_replace(status, '^[\t\n\x{0B}\f\r \x{1C}-\x{1F}\x{85}\p{Z}]+|[\t\n\x{0B}\f\r \x{1C}-\x{1F}\x{85}\p{Z}]+$', '', 'g') AS status_s,
+        regexp_replace(amount, '^[\t\n\x{0B}\f\r \x{1C}-\x{1F}\x{85}\p{Z}]+|[\t\n\x{0B}\f\r \x{1C}-\x{1F}\x{85}\p{Z}]+$', '', 'g') AS amount_s
+    FROM txn
+), valued AS (
+    SELECT *,
+        regexp_matches(amount_s, '^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:nan|inf|infinity))$') AS numeric,
+        CASE WHEN lower(amount_s) IN ('nan', '+nan', '-nan') THEN 'NaN'::DOUBLE ELSE TRY_CAST(amount_s AS DOUBLE) END AS amount_v
+    FROM stripped
+), routed AS (
+    SELECT *, CASE WHEN status_s <> 'SUCCESS' THEN 'failed'
+                   WHEN amount_v > 50000 AND NOT isnan(amount_v) THEN 'high_value'
+                   ELSE 'normal' END AS route
+    FROM valued WHERE numeric
+)
+"""
+
+CSV_PARSE_LINES_SQL = _SQL_LINES + "SELECT * EXCLUDE (status_s, amount_s) FROM stripped"
+
+CSV_BAD_LINES_SQL = _SQL_LINES + (
+    "SELECT file_name, line_no, line, CAST(len(f) AS INTEGER) AS field_count FROM body WHERE len(f) < 10"
+)
+
+CSV_SUCCESS_ROWS_SQL = _SQL_LINES + (
+    "SELECT transaction_id, account_id, customer_id, transaction_type, amount, currency, "
+    "transaction_timestamp, merchant_name, branch_code, status FROM txn WHERE status = 'SUCCESS'"
+)
+
+CSV_ROUTED_ROWS_SQL = _SQL_LINES + (
+    "SELECT transaction_id, account_id, customer_id, transaction_type, amount, currency, "
+    "transaction_timestamp, merchant_name, branch_code, status_s AS status, route FROM routed"
+)
+
+CSV_STATUS_VALUE_COUNTS_SQL = _SQL_LINES + "SELECT status, count(*) AS lines FROM txn GROUP BY status"
+
+CSV_BRANCH_SUCCESS_TOTALS_SQL = _SQL_LINES + (
+    "SELECT branch_code, count(*) AS txn_count, sum(amount_v) AS amount_sum FROM routed "
+    "WHERE route IN ('normal', 'high_value') GROUP BY branch_code"
+)
+
+CSV_HIGH_VALUE_PER_ACCOUNT_SQL = _SQL_LINES + (
+    "SELECT account_id, count(*) AS high_value_count, sum(amount_v) AS amount_sum FROM routed "
+    "WHERE route = 'high_value' GROUP BY account_id"
+)
+
+ROUTE_COUNTS_PER_FILE_SQL = _SQL_LINES + """
+SELECT file_name, outcome, count(*) AS lines FROM (
+    SELECT b.file_name,
+           CASE WHEN len(b.f) < 10 THEN 'quarantined'
+                WHEN NOT v.numeric THEN 'dropped'
+                WHEN v.status_s <> 'SUCCESS' THEN 'failed'
+                WHEN v.amount_v > 50000 AND NOT isnan(v.amount_v) THEN 'high_value'
+                ELSE 'normal' END AS outcome
+    FROM body b LEFT JOIN valued v ON b.file_name = v.file_name AND b.line_no = v.line_no
+) GROUP BY file_name, outcome
+"""
+
+CUSTOMER_COGROUP_SQL = _SQL_LINES + """
+, l AS (SELECT customer_id, list_sort(list(customer_name), 'ASC', 'NULLS FIRST') AS names
+        FROM accounts GROUP BY customer_id)
+, r AS (SELECT customer_id, list_sort(list(transaction_id), 'ASC', 'NULLS FIRST') AS transaction_ids
+        FROM txn GROUP BY customer_id)
+SELECT coalesce(l.customer_id, r.customer_id) AS customer_id,
+       coalesce(l.names, []::VARCHAR[]) AS names,
+       coalesce(r.transaction_ids, []::VARCHAR[]) AS transaction_ids
+FROM l FULL JOIN r ON l.customer_id = r.customer_id
+"""

@@ -249,3 +249,28 @@ def user_combine_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """A caller's combining function (``sum``) reducing each country's amounts."""
     pairs = country_amount_pairs(spark, data_dir)
     return udfs.combine_per_key(pairs, "country", "amount", sum, out="total")
+
+
+# DuckDB statements of what the envelope-only jobs return (bodies are not parsed).
+MESSAGE_REDELIVERIES_SQL = """
+SELECT message_id, arg_min(event_time, received_at) AS event_time,
+       min(received_at) AS first_received_at, max(received_at) AS last_received_at,
+       count(*) AS deliveries, max(delivery_attempt) AS max_attempt
+FROM txn_messages GROUP BY message_id
+"""
+
+EVENT_TIME_OF_DAY_SQL = """
+SELECT message_id, printf('%02d:%02d:%02d.%03d',
+    (epoch_us(event_time) % 86400000000) // 3600000000,
+    (epoch_us(event_time) % 3600000000) // 60000000,
+    (epoch_us(event_time) % 60000000) // 1000000,
+    (epoch_us(event_time) % 1000000) // 1000) AS time_of_day
+FROM txn_messages
+"""
+
+WINDOW_ASSIGN_SQL = """
+SELECT message_id, event_time,
+       make_timestamp((epoch_us(event_time) // 10000000) * 10000000) AS window_start,
+       make_timestamp((epoch_us(event_time) // 10000000) * 10000000 + 10000000) AS window_end
+FROM txn_messages
+"""
