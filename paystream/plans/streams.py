@@ -38,7 +38,9 @@ def _replay(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_filter_success(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages whose status is exactly SUCCESS."""
     out = _outputs(spark, "stream_filter_success")
-    build = lambda rows: routing.filter_status(rows).select("message_id", "txn_id", "country", "amount", "status")
+    def build(rows: DataFrame) -> DataFrame:
+        return routing.filter_status(rows).select("message_id", "txn_id", "country", "amount", "status")
+
     finish(jobs.stream_rows(_replay(spark, data_dir), out, build, ["txn_id", "country", "amount", "status"],
                             until_caught_up=True))
     return spark.read.parquet(out.sink)
@@ -62,8 +64,10 @@ def lookup_enrich_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed messages with country full name and currency from the lookup."""
     out = _outputs(spark, "lookup_enrich_stream")
     dim = read_table(spark, data_dir, "country_dim")
-    build = lambda rows: enrich.lookup_enrich(rows, dim).select(
-        "message_id", "txn_id", "country", "amount", "country_full_name", "currency")
+    def build(rows: DataFrame) -> DataFrame:
+        return enrich.lookup_enrich(rows, dim).select(
+            "message_id", "txn_id", "country", "amount", "country_full_name", "currency")
+
     finish(jobs.stream_rows(_replay(spark, data_dir), out, build, ["txn_id", "country", "amount"],
                             until_caught_up=True))
     return spark.read.parquet(out.sink)
@@ -156,7 +160,9 @@ def account_velocity_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_enriched_window_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages and amount per country name in 10-second windows, after the lookup."""
     dim = read_table(spark, data_dir, "country_dim")
-    prepare = lambda rows: enrich.lookup_enrich(rows, dim)
+    def prepare(rows: DataFrame) -> DataFrame:
+        return enrich.lookup_enrich(rows, dim)
+
     return _window_query(spark, data_dir, "stream_enriched_window_sum", ["country", "amount_or_zero"],
                          ["country_full_name"],
                          {"messages": F.count(F.lit(1)), "amount_sum": F.sum("amount_or_zero")}, prepare=prepare)
