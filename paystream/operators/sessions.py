@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paystream.session import materialize
+
 _MICROS = 1_000_000
 
 
@@ -62,6 +64,7 @@ def sessions(
     local = numbered.groupBy(*keys, "_b", "_ls").agg(
         F.min("_t").alias("_start"), F.max("_t").alias("_last"), F.count(F.lit(1)).alias("_n"), *value_aggs
     )
+    local = materialize(local, "local_sessions")
 
     buckets = local.groupBy(*keys, "_b").agg(
         F.min("_start").alias("_first"), F.max("_last").alias("_end"), F.max("_ls").alias("_nloc")
