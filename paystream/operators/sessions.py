@@ -39,7 +39,7 @@ def sessions(
     gap_s: int = 15,
     value: str | None = None,
     time_col: str = "event_time",
-    bucket_s: int = 60,
+    bucket_s: int = 10,
 ) -> DataFrame:
     """One row per session: ``keys..., session_start, session_end, messages[, amount_sum]``.
 

@@ -39,8 +39,25 @@ class Outputs:
     checkpoint: str
 
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+
+
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Use the RocksDB state store unless the session chose a provider itself.
+
+    The id-deduplication state holds every message id seen within the watermark delay, which is
+    far more than executor memory holds at scale; RocksDB keeps it on local disk and checkpoints
+    it to the shared folder. A query keeps the provider it first started with.
+    """
+    current = spark.conf.get(_STATE_PROVIDER, None)
+    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(_STATE_PROVIDER, ROCKSDB)
+
+
 def drop_redeliveries(rows: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
     """Keep one delivery per ``message_id`` (within the watermark ``delay`` on ``event_time``)."""
+    keep_state_on_disk(rows.sparkSession)
     return rows.withWatermark("event_time", delay).dropDuplicatesWithinWatermark(["message_id"])
 
 
