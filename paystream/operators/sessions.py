@@ -6,8 +6,10 @@ Two events exactly ``gap`` apart start separate sessions. A session spans
 Batch sessions are computed without sending a whole key to one task, so a key that holds a third
 of all rows does not become one straggler:
 
-1. Rows are cut into fixed time buckets. Within each (key, bucket) the rows are ordered and split
-   at gaps, giving local sessions.
+1. Rows are range-partitioned on (key, time), so every partition holds about the same number of
+   rows and a key's rows run through consecutive partitions in time order; the partition is the
+   row's bucket. A key holding a third of all rows simply spans a third of the partitions. Within
+   each (key, bucket) the rows are ordered and split at gaps, giving local sessions.
 2. A per-(key, bucket) summary (first start, last event, number of local sessions) is small: one
    row per key and bucket. An ordered pass over it finds, for every bucket whose first local
    session continues the previous bucket's last one, the bucket where that chain began.
@@ -39,21 +41,22 @@ def sessions(
     gap_s: int = 15,
     value: str | None = None,
     time_col: str = "event_time",
-    bucket_s: int = 10,
+    buckets: int | None = None,
 ) -> DataFrame:
     """One row per session: ``keys..., session_start, session_end, messages[, amount_sum]``.
 
     ``value`` (a double column) is summed per session as ``amount_sum``; NaN makes it NaN.
-    Rows with a null time are left out.
+    Rows with a null time are left out. ``buckets`` is the number of balanced time buckets
+    (default: ``spark.sql.shuffle.partitions``).
     """
     gap = gap_s * _MICROS
-    t = F.unix_micros(F.col(time_col))
     rows = df.where(F.col(time_col).isNotNull()).select(
         *keys,
-        t.alias("_t"),
-        F.floor(t / F.lit(bucket_s * _MICROS)).alias("_b"),
+        F.unix_micros(F.col(time_col)).alias("_t"),
         *([F.col(value).alias("_v")] if value else []),
     )
+    ranged = rows.repartitionByRange(buckets, *keys, "_t") if buckets else rows.repartitionByRange(*keys, "_t")
+    rows = ranged.withColumn("_b", F.spark_partition_id())
     in_bucket = Window.partitionBy(*keys, "_b").orderBy("_t")
     prev = F.lag("_t").over(in_bucket)
     starts = F.when(prev.isNull() | (F.col("_t") - prev >= F.lit(gap)), 1).otherwise(0)

@@ -40,7 +40,7 @@ def test_session_gap_is_exclusive(spark):
                                               (T0 + 15 * SEC, T0 + 29_999_999 + 15 * SEC, 2, 6.0)]
 
 
-def test_sessions_match_brute_force_with_hot_key_and_small_buckets(spark):
+def test_sessions_match_brute_force_with_hot_key_and_many_buckets(spark):
     rng = random.Random(7)
     rows = []
     for _ in range(2000):
@@ -52,7 +52,7 @@ def test_sessions_match_brute_force_with_hot_key_and_small_buckets(spark):
         t += rng.randrange(1, 14) * SEC
         rows.append(("chain", t, 1.0))
     df = _frame(spark, rows)
-    got = sessions.sessions(df, ["k"], 15, "v", bucket_s=5).select(
+    got = sessions.sessions(df, ["k"], 15, "v", buckets=23).select(
         "k", F.unix_micros("session_start"), F.unix_micros("session_end"), "messages", "amount_sum").collect()
     expected = B.sessions([(t, k, v) for k, t, v in rows])
     assert sorted((tuple(r) for r in got), key=repr) == sorted(expected, key=repr)
@@ -61,7 +61,7 @@ def test_sessions_match_brute_force_with_hot_key_and_small_buckets(spark):
 def test_sessions_of_a_key_never_overlap(spark):
     rng = random.Random(11)
     rows = [("a", T0 + rng.randrange(0, 900 * SEC), 1.0) for _ in range(500)]
-    got = sessions.sessions(_frame(spark, rows), ["k"], 15, "v", bucket_s=7).orderBy("session_start").collect()
+    got = sessions.sessions(_frame(spark, rows), ["k"], 15, "v", buckets=9).orderBy("session_start").collect()
     for prev, cur in zip(got, got[1:]):
         assert prev.session_end <= cur.session_start
 
@@ -77,6 +77,6 @@ def test_lateness_replay_matches_brute_force(spark):
         rows.append((f"m{i}", t, arrival))
     df = spark.createDataFrame(rows, "message_id string, t bigint, a bigint").select(
         "message_id", F.timestamp_micros("t").alias("event_time"), F.timestamp_micros("a").alias("received_at"))
-    got = {r.message_id for r in with_watermark_at_arrival(df, 10, 10).where("too_late").collect()}
+    got = {r.message_id for r in with_watermark_at_arrival(df, 10, 10, buckets=13).where("too_late").collect()}
     expected = B.late_drops([{"message_id": m, "event_time": t, "received_at": a} for m, t, a in rows])
     assert got == expected and expected
