@@ -164,3 +164,30 @@ SELECT coalesce(l.customer_id, r.customer_id) AS customer_id,
        coalesce(r.transaction_ids, []::VARCHAR[]) AS transaction_ids
 FROM l FULL JOIN r ON l.customer_id = r.customer_id
 """
+
+
+def csv_duplicate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transaction ids that land on more than one CSV line, with their first and last place.
+
+    Landing files repeat some transactions on a later line or in a later file; this lists each
+    repeated ``transaction_id`` (raw text) with its number of lines and the first and last
+    ``(file_name, line_no)`` in file-name then line order. Quarantined lines are not counted.
+    """
+    txns = transactions(csv_lines(spark, data_dir), keep=("file_name", "line_no"))
+    place = F.struct("file_name", "line_no")
+    per_id = txns.groupBy("transaction_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.min(place).alias("_first"), F.max(place).alias("_last")
+    )
+    return per_id.where(F.col("lines") > 1).select(
+        "transaction_id", "lines",
+        F.col("_first.file_name").alias("first_file"), F.col("_first.line_no").alias("first_line"),
+        F.col("_last.file_name").alias("last_file"), F.col("_last.line_no").alias("last_line"),
+    )
+
+
+CSV_DUPLICATE_TRANSACTIONS_SQL = _SQL_LINES + """
+SELECT transaction_id, count(*) AS lines,
+       min({'f': file_name, 'l': line_no}).f AS first_file, min({'f': file_name, 'l': line_no}).l AS first_line,
+       max({'f': file_name, 'l': line_no}).f AS last_file, max({'f': file_name, 'l': line_no}).l AS last_line
+FROM txn GROUP BY transaction_id HAVING count(*) > 1
+"""
