@@ -18,7 +18,7 @@ from paystream.session import job_dir
 from paystream.sinks.files import read_json_lines
 from paystream.sources import message_stream, read_messages, read_table
 from paystream.streaming import jobs
-from paystream.streaming.control import finish
+from paystream.streaming.control import finish, observed_totals
 
 DEAD_LETTER_SCHEMA = "raw_payload string, error_reason string, window_start timestamp, event_date date"
 
@@ -98,7 +98,7 @@ def enrich_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         finish(query)
     finally:
         spark.streams.removeListener(totals)
-    t = totals.totals
+    t = observed_totals(query, "stages") or totals.totals
     return spark.createDataFrame(
         [(t.get("received", 0), t.get("enriched", 0), t.get("failed", 0))],
         "received bigint, enriched bigint, failed bigint",

@@ -20,6 +20,22 @@ def finish(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
+def observed_totals(query: StreamingQuery, name: str) -> dict[str, int] | None:
+    """Sum of the ``observe`` metrics ``name`` over the batches the query still remembers, or None
+    when it has already forgotten some (then a listener's running totals are needed)."""
+    progress = [p for p in query.recentProgress if p.numInputRows is not None]
+    batch_ids = {p.batchId for p in progress}
+    if not progress or len(batch_ids) != max(batch_ids) + 1:
+        return None
+    totals: dict[str, int] = {}
+    for p in progress:
+        row = p.observedMetrics.get(name)
+        if row is not None:
+            for k, v in row.asDict().items():
+                totals[k] = totals.get(k, 0) + int(v or 0)
+    return totals
+
+
 class MetricTotals(StreamingQueryListener):
     """Sums the named ``observe`` metrics of one query over all its micro-batches."""
 
