@@ -186,15 +186,16 @@ def late_count_job(envelopes: DataFrame, out: Outputs, size_s: int = 10, latenes
     """Counts per country and window that accept late messages until the watermark passes the
     window end by ``lateness``; running totals are emitted as they change (update mode).
 
-    Each micro-batch's updated totals are appended with the batch id; the latest row of a
-    (window, country) is its current total. Messages dropped as too late are reported by Spark
+    Each micro-batch's updated totals are written under ``batch_id=<n>``; the row of a
+    (window, country) with the largest batch id is its current total (see :func:`latest_totals`). Messages dropped as too late are reported by Spark
     as ``numRowsDroppedByWatermark`` in the query progress.
     """
     rows = parsed_stream(envelopes, ["country"], delay=lateness)
     counts = window_aggregate(rows, ["country"], [F.count(F.lit(1)).alias("count")], size_s)
 
     def upsert_log(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(out.sink)
+        # one folder per batch, replaced when a batch is retried
+        batch.write.mode("overwrite").parquet(f"{out.sink}/batch_id={batch_id}")
 
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", out.checkpoint).foreachBatch(upsert_log)
     return with_trigger(writer, until_caught_up, every).start()
@@ -223,6 +224,13 @@ def reject_window_counts(envelopes: DataFrame, out: Outputs, size_s: int = 10, d
     return _to_parquet(counts, out, "append", until_caught_up, every)
 
 
+def latest_totals(spark: SparkSession, out: Outputs, keys: list[str]) -> DataFrame:
+    """Current total per window and key from an update-mode log written by :func:`late_count_job`."""
+    log = spark.read.parquet(out.sink)
+    latest = F.max_by(F.struct(*[c for c in log.columns if c not in ("window_start", "batch_id", *keys)]), "batch_id")
+    return log.groupBy("window_start", *keys).agg(latest.alias("_t")).select("window_start", *keys, "_t.*")
+
+
 # ----------------------------------------------------------------------------- dead letters
 
 

@@ -135,3 +135,5 @@ def test_late_count_stream_emits_running_totals(spark, scratch):
     log = spark.read.parquet(out.sink).where(F.unix_micros("window_start") == base).orderBy("batch_id")
     totals = [r["count"] for r in log.collect()]
     assert totals[0] == 2 and totals[-1] in (3, 4) and totals == sorted(totals)
+    final = jobs.latest_totals(spark, out, ["country"]).where(F.unix_micros("window_start") == base).first()
+    assert final["count"] == totals[-1]
