@@ -3,6 +3,7 @@
 from paystream.sources.tables import read_table
 from paystream.sources.messages import (
     ENVELOPE_SCHEMA,
+    envelopes_from_kafka,
     message_stream,
     one_per_message,
     read_messages,
@@ -13,11 +14,14 @@ from paystream.sources.landing import (
     split_lines,
     transactions,
     bad_lines,
+    read_landing_files,
 )
 
 __all__ = [
     "CSV_COLUMNS",
     "ENVELOPE_SCHEMA",
+    "envelopes_from_kafka",
+    "read_landing_files",
     "bad_lines",
     "csv_lines",
     "message_stream",

@@ -29,14 +29,34 @@ CSV_COLUMNS = [
 ]
 
 
+HEADER = ",".join(CSV_COLUMNS)
+
+
+def read_landing_files(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of CSV landing text files as ``file_name, line``, without header and empty lines.
+
+    Every file starts with the same header, so header lines are recognised by their text; the
+    reader splits files into ranges, so large files are read by many tasks. Text files carry no
+    line numbers; jobs that report them read the stored ``txn_files`` table instead.
+    """
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
+    return lines.where((F.col("line") != F.lit(HEADER)) & (F.length("line") > 0))
+
+
 def csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored raw lines of all landing files."""
     return read_table(spark, data_dir, FILES_TABLE)
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
-    """Body lines (not the header, not empty) with their comma-split ``fields`` and ``field_count``."""
-    body = lines.where((F.col("line_no") != 1) & (F.length("line") > 0))
+    """Body lines (not the header, not empty) with their comma-split ``fields`` and ``field_count``.
+
+    With a ``line_no`` column, line 1 of each file is the header; without one (lines read from
+    text files) headers were already left out by :func:`read_landing_files`.
+    """
+    body = lines.where(F.length("line") > 0)
+    if "line_no" in lines.columns:
+        body = body.where(F.col("line_no") != 1)
     fields = F.split(F.col("line"), ",", -1)
     return body.withColumn("fields", fields).withColumn("field_count", F.size("fields"))
 

@@ -74,3 +74,25 @@ def one_per_message(df: DataFrame, *columns: str, earliest: str | None = None) -
     if earliest:
         out.append(F.col("_first.received_at").alias(earliest))
     return df.groupBy("message_id").agg(first).select("message_id", *out)
+
+
+def envelopes_from_kafka(records: DataFrame, id_header: str | None = None) -> DataFrame:
+    """Project Kafka records (batch or stream, from the ``kafka`` source) to the envelope.
+
+    The record timestamp is the publish time. The message id is a header named ``id_header`` when
+    the producer sets one (so a re-sent message keeps its id), else ``topic/partition/offset``.
+    Kafka has no separate receive time or delivery attempt, so ``received_at`` is the read time and
+    ``delivery_attempt`` is 1.
+    """
+    position = F.concat_ws("/", F.col("topic"), F.col("partition").cast("string"), F.col("offset").cast("string"))
+    message_id = position
+    if id_header is not None:
+        header = F.filter(F.col("headers"), lambda h: h["key"] == F.lit(id_header))
+        message_id = F.coalesce(F.try_element_at(header, F.lit(1))["value"].cast("string"), position)
+    return records.select(
+        message_id.alias("message_id"),
+        F.col("timestamp").alias("event_time"),
+        F.current_timestamp().alias("received_at"),
+        F.lit(1).alias("delivery_attempt"),
+        F.col("value").cast("binary").alias("value"),
+    )

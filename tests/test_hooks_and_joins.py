@@ -79,3 +79,40 @@ def test_branches_are_separate_outputs(spark):
     branches = routing.branch_by_value(df, "status", ["SUCCESS", "FAILED", "PENDING"])
     assert {k: [r.id for r in v.collect()] for k, v in branches.items()} == {"SUCCESS": ["1"], "FAILED": ["2"], "PENDING": ["3"]}
     assert F is not None
+
+
+def test_filter_rows_predicate(spark):
+    df = spark.createDataFrame([("a", 1.0), ("b", 5.0), ("c", None), ("d", 3.0)], "id string, x double")
+    got = sorted(r.id for r in udfs.filter_rows(df, lambda s, limit: s > limit, "x", limit=2.0).collect())
+    assert got == ["b", "d"]
+
+
+def test_landing_files_read_without_headers(spark, scratch):
+    import os
+
+    from paystream.sources import read_landing_files, transactions
+
+    header = "transaction_id,account_id,customer_id,transaction_type,amount,currency,transaction_timestamp,merchant_name,branch_code,status"
+    # made-up landing files: a header, two transactions, a blank line and a short line
+    for name, body in [("a.csv", ["1,A,C,T,10,INR,t,m,B1,SUCCESS", "", "2,A,C,T,20,INR,t,m,B1,FAILED"]),
+                       ("b.csv", ['3,A,C,T,5,INR,t,"x,y",B2,SUCCESS', "junk"])]:
+        with open(os.path.join(scratch, name), "w") as fh:
+            fh.write("\n".join([header, *body]) + "\n")
+    lines = read_landing_files(spark, scratch)
+    assert sorted(r.line for r in lines.collect())[0].startswith("1,")
+    txns = transactions(lines, keep=("file_name",))
+    assert sorted(r.transaction_id for r in txns.collect()) == ["1", "2", "3"]
+
+
+def test_kafka_records_become_envelopes(spark):
+    import datetime as dt
+
+    from paystream.sources import envelopes_from_kafka
+
+    # made-up Kafka records with and without an id header
+    t = dt.datetime(2026, 3, 14, 12, 0, tzinfo=dt.timezone.utc)
+    rows = [(b"k", b'{"a":1}', "txns", 0, 7, t, [("msg-id", b"M1")]), (None, b"{}", "txns", 1, 9, t, [])]
+    df = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long, "
+                                     "timestamp timestamp, headers array<struct<key:string,value:binary>>")
+    got = sorted(r.message_id for r in envelopes_from_kafka(df, "msg-id").collect())
+    assert got == ["M1", "txns/1/9"]
