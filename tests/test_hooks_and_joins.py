@@ -2,7 +2,6 @@
 
 import math
 
-from pyspark.sql import functions as F
 
 from paystream.operators import cogroup, enrich, routing, udfs
 from paystream.operators.words import explode_words, long_words_upper
@@ -78,7 +77,6 @@ def test_branches_are_separate_outputs(spark):
     df = spark.createDataFrame([("1", "SUCCESS"), ("2", "FAILED"), ("3", "PENDING"), ("4", "success"), ("5", None)], "id string, status string")
     branches = routing.branch_by_value(df, "status", ["SUCCESS", "FAILED", "PENDING"])
     assert {k: [r.id for r in v.collect()] for k, v in branches.items()} == {"SUCCESS": ["1"], "FAILED": ["2"], "PENDING": ["3"]}
-    assert F is not None
 
 
 def test_filter_rows_predicate(spark):
