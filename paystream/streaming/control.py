@@ -12,6 +12,21 @@ def with_trigger(writer: DataStreamWriter, until_caught_up: bool, every: str) ->
     return writer.trigger(availableNow=True) if until_caught_up else writer.trigger(processingTime=every)
 
 
+def start(writer: DataStreamWriter, spark, state_partitions: int | None = None) -> StreamingQuery:
+    """Start a query; with ``state_partitions`` its shuffles and state stores get that many
+    partitions. A query reads the number once, at its first start, and keeps it in its checkpoint,
+    so the session setting is only changed around the start and then put back."""
+    if state_partitions is None:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(int(state_partitions)))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
+
+
 def finish(query: StreamingQuery) -> StreamingQuery:
     """Wait for a bounded query to end; re-raise its failure."""
     query.awaitTermination()

@@ -25,7 +25,7 @@ from paystream.sources.messages import one_per_message
 from paystream.operators.validation import labelled
 from paystream.operators.windows import window_aggregate
 from paystream.sinks.tables import ENRICHED_COLUMNS, append_load, require_table
-from paystream.streaming.control import MetricTotals, finish, foreach_partition_print, with_trigger
+from paystream.streaming.control import MetricTotals, finish, foreach_partition_print, start, with_trigger
 from paystream.streaming.drain import open_sessions, open_windows
 
 DEFAULT_DELAY = "6 hours"
@@ -69,7 +69,7 @@ def parsed_stream(envelopes: DataFrame, fields: list[str], envelope: tuple[str,
 
 
 def _to_parquet(df: DataFrame, out: Outputs, mode: str, until_caught_up: bool, every: str,
-                partition_by: list[str] | None = None):
+                partition_by: list[str] | None = None, state_partitions: int | None = None):
     writer = (
         df.writeStream.format("parquet")
         .option("path", out.sink)
@@ -78,7 +78,7 @@ def _to_parquet(df: DataFrame, out: Outputs, mode: str, until_caught_up: bool, e
     )
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    return with_trigger(writer, until_caught_up, every).start()
+    return start(with_trigger(writer, until_caught_up, every), df.sparkSession, state_partitions)
 
 
 def _landed(spark: SparkSession, path: str) -> DataFrame | None:
@@ -101,14 +101,14 @@ def _load_token(checkpoint: str) -> str:
 
 def stream_rows(envelopes: DataFrame, out: Outputs, build, fields: list[str],
                 envelope: tuple[str, ...] = ("event_time",), delay: str = DEFAULT_DELAY,
-                until_caught_up: bool = False, every: str = "10 seconds"):
+                until_caught_up: bool = False, every: str = "10 seconds", state_partitions: int | None = None):
     """Parse, drop redeliveries, apply ``build`` (a DataFrame -> DataFrame step) and append the
     rows to a Parquet sink (exactly once across restarts through the sink's commit log)."""
     rows = parsed_stream(envelopes, fields, envelope, delay)
-    return _to_parquet(build(rows), out, "append", until_caught_up, every)
+    return _to_parquet(build(rows), out, "append", until_caught_up, every, state_partitions=state_partitions)
 
 
-def strict_decode(envelopes: DataFrame, out: Outputs, until_caught_up: bool = False, every: str = "10 seconds"):
+def strict_decode(envelopes: DataFrame, out: Outputs, until_caught_up: bool = False, every: str = "10 seconds", state_partitions: int | None = None):
     """Decode every delivery as UTF-8 JSON and write ``message_id, body``.
 
     The first body that is not UTF-8, or not exactly one JSON value, fails the micro-batch and
@@ -124,7 +124,7 @@ def strict_decode(envelopes: DataFrame, out: Outputs, until_caught_up: bool = Fa
                      F.raise_error(F.concat(F.lit("not one JSON value in message "), F.col("message_id"))))
     rows = envelopes.select("message_id", body.alias("body")).withColumn("_check", checked)
     kept = rows.where(F.col("_check").isNull()).select("message_id", "body")
-    return _to_parquet(kept, out, "append", until_caught_up, every)
+    return _to_parquet(kept, out, "append", until_caught_up, every, state_partitions=state_partitions)
 
 
 # ----------------------------------------------------------------------------- windowed jobs
@@ -133,7 +133,7 @@ def strict_decode(envelopes: DataFrame, out: Outputs, until_caught_up: bool = Fa
 def window_job(envelopes: DataFrame, out: Outputs, fields: list[str], keys: list[str],
                aggs: dict[str, Column], size_s: int = 10, slide_s: int | None = None,
                delay: str = DEFAULT_DELAY, prepare=None, until_caught_up: bool = False,
-               every: str = "10 seconds"):
+               every: str = "10 seconds", state_partitions: int | None = None):
     """Per-window aggregates of parsed messages, appended once each window is complete.
 
     ``fields`` are read from the payload, ``prepare`` may add columns (for example a lookup),
@@ -143,7 +143,7 @@ def window_job(envelopes: DataFrame, out: Outputs, fields: list[str], keys: list
     if prepare is not None:
         rows = prepare(rows)
     result = window_aggregate(rows, keys, [c.alias(n) for n, c in aggs.items()], size_s, slide_s)
-    return _to_parquet(result, out, "append", until_caught_up, every)
+    return _to_parquet(result, out, "append", until_caught_up, every, state_partitions=state_partitions)
 
 
 def window_result(spark: SparkSession, out: Outputs, keys: list[str], aggs: list[str]) -> DataFrame:
@@ -156,7 +156,7 @@ SESSION_GAP_EXCLUSIVE = 1  # microseconds taken off the gap so events exactly on
 
 
 def session_job(envelopes: DataFrame, out: Outputs, key: str, gap_s: int = 15, value: str = "amount_or_zero",
-                delay: str = DEFAULT_DELAY, until_caught_up: bool = False, every: str = "10 seconds"):
+                delay: str = DEFAULT_DELAY, until_caught_up: bool = False, every: str = "10 seconds", state_partitions: int | None = None):
     """Sessions per ``key`` ending after ``gap_s`` seconds of silence, with message count and sum.
 
     Spark merges sessions that touch, so the gap is shortened by one microsecond; the stored end is
@@ -169,7 +169,7 @@ def session_job(envelopes: DataFrame, out: Outputs, key: str, gap_s: int = 15, v
     )
     result = agg.select(key, F.col("session_window.start").alias("session_start"),
                         F.col("session_window.end").alias("session_end"), "messages", "amount_sum")
-    return _to_parquet(result, out, "append", until_caught_up, every)
+    return _to_parquet(result, out, "append", until_caught_up, every, state_partitions=state_partitions)
 
 
 def session_result(spark: SparkSession, out: Outputs, key: str) -> DataFrame:
@@ -182,7 +182,7 @@ def session_result(spark: SparkSession, out: Outputs, key: str) -> DataFrame:
 
 
 def late_count_job(envelopes: DataFrame, out: Outputs, size_s: int = 10, lateness: str = "10 seconds",
-                   until_caught_up: bool = False, every: str = "10 seconds"):
+                   until_caught_up: bool = False, every: str = "10 seconds", state_partitions: int | None = None):
     """Counts per country and window that accept late messages until the watermark passes the
     window end by ``lateness``; running totals are emitted as they change (update mode).
 
@@ -198,7 +198,7 @@ def late_count_job(envelopes: DataFrame, out: Outputs, size_s: int = 10, latenes
         batch.write.mode("overwrite").parquet(f"{out.sink}/batch_id={batch_id}")
 
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", out.checkpoint).foreachBatch(upsert_log)
-    return with_trigger(writer, until_caught_up, every).start()
+    return start(with_trigger(writer, until_caught_up, every), envelopes.sparkSession, state_partitions)
 
 
 def _clean_countries(envelopes: DataFrame, delay: str) -> DataFrame:
@@ -210,18 +210,18 @@ def _clean_countries(envelopes: DataFrame, delay: str) -> DataFrame:
 
 
 def clean_window_counts(envelopes: DataFrame, out: Outputs, size_s: int = 10, delay: str = DEFAULT_DELAY,
-                        until_caught_up: bool = False, every: str = "10 seconds"):
+                        until_caught_up: bool = False, every: str = "10 seconds", state_partitions: int | None = None):
     """Clean messages (valid, with ``txn_id`` and ``country`` keys) per country and window."""
     counts = window_aggregate(_clean_countries(envelopes, delay), ["country"], [F.count(F.lit(1)).alias("count")], size_s)
-    return _to_parquet(counts, out, "append", until_caught_up, every)
+    return _to_parquet(counts, out, "append", until_caught_up, every, state_partitions=state_partitions)
 
 
 def reject_window_counts(envelopes: DataFrame, out: Outputs, size_s: int = 10, delay: str = DEFAULT_DELAY,
-                         until_caught_up: bool = False, every: str = "10 seconds"):
+                         until_caught_up: bool = False, every: str = "10 seconds", state_partitions: int | None = None):
     """Rejected messages per reason and window, to watch reject volume."""
     counts = window_aggregate(dead_letter_stream(envelopes, delay), ["error_reason"],
                               [F.count(F.lit(1)).alias("count")], size_s)
-    return _to_parquet(counts, out, "append", until_caught_up, every)
+    return _to_parquet(counts, out, "append", until_caught_up, every, state_partitions=state_partitions)
 
 
 def latest_totals(spark: SparkSession, out: Outputs, keys: list[str]) -> DataFrame:
@@ -241,7 +241,7 @@ def dead_letter_stream(envelopes: DataFrame, delay: str = DEFAULT_DELAY) -> Data
 
 
 def dead_letter_files(envelopes: DataFrame, out: Outputs, delay: str = DEFAULT_DELAY,
-                      until_caught_up: bool = False, flush_every: str = "10 seconds"):
+                      until_caught_up: bool = False, flush_every: str = "10 seconds", state_partitions: int | None = None):
     """Write rejects as JSON lines (every key, nulls included) in files grouped by UTC day.
 
     Files are committed every ``flush_every``; the file sink's commit log makes a restart skip
@@ -260,11 +260,11 @@ def dead_letter_files(envelopes: DataFrame, out: Outputs, delay: str = DEFAULT_D
         .partitionBy("event_date")
         .outputMode("append")
     )
-    return with_trigger(writer, until_caught_up, flush_every).start()
+    return start(with_trigger(writer, until_caught_up, flush_every), envelopes.sparkSession, state_partitions)
 
 
 def dead_letter_alerts(envelopes: DataFrame, out: Outputs, delay: str = DEFAULT_DELAY,
-                       until_caught_up: bool = False, every: str = "10 seconds"):
+                       until_caught_up: bool = False, every: str = "10 seconds", state_partitions: int | None = None):
     """One alert line per reject, printed by the executor that holds it, and kept in Parquet."""
     alerts = dead_letter_stream(envelopes, delay).select("message_id", "error_reason", "raw_payload")
 
@@ -274,16 +274,16 @@ def dead_letter_alerts(envelopes: DataFrame, out: Outputs, delay: str = DEFAULT_
         foreach_partition_print(batch.select(line.alias("alert")), "alert")
 
     writer = alerts.writeStream.option("checkpointLocation", out.checkpoint).foreachBatch(emit)
-    return with_trigger(writer, until_caught_up, every).start()
+    return start(with_trigger(writer, until_caught_up, every), envelopes.sparkSession, state_partitions)
 
 
 def console_window_counts(envelopes: DataFrame, checkpoint: str, delay: str = DEFAULT_DELAY,
-                          until_caught_up: bool = False, every: str = "10 seconds"):
+                          until_caught_up: bool = False, every: str = "10 seconds", state_partitions: int | None = None):
     """Clean messages per country and 10-second window, printed to the console when complete."""
     counts = window_aggregate(_clean_countries(envelopes, delay), ["country"], [F.count(F.lit(1)).alias("count")], 10)
     writer = counts.writeStream.format("console").option("truncate", "false").option(
         "checkpointLocation", checkpoint).outputMode("append")
-    return with_trigger(writer, until_caught_up, every).start()
+    return start(with_trigger(writer, until_caught_up, every), envelopes.sparkSession, state_partitions)
 
 
 # ----------------------------------------------------------------------------- enrichment
@@ -298,7 +298,7 @@ def enriched_rows(envelopes: DataFrame, dim: DataFrame, delay: str = DEFAULT_DEL
 
 
 def enrich_to_table(spark: SparkSession, envelopes: DataFrame, dim: DataFrame, table: str, checkpoint: str,
-                    delay: str = DEFAULT_DELAY, until_caught_up: bool = False, every: str = "10 seconds"):
+                    delay: str = DEFAULT_DELAY, until_caught_up: bool = False, every: str = "10 seconds", state_partitions: int | None = None):
     """The main stream job: append enriched messages to the existing table ``table``.
 
     Fails before starting when the table does not exist. Each micro-batch is written as its own
@@ -313,12 +313,12 @@ def enrich_to_table(spark: SparkSession, envelopes: DataFrame, dim: DataFrame, t
         append_load(batch, table, f"{token}-{batch_id:010d}")
 
     writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
-    return with_trigger(writer, until_caught_up, every).start()
+    return start(with_trigger(writer, until_caught_up, every), envelopes.sparkSession, state_partitions)
 
 
 def enrich_stage_counts(spark: SparkSession, envelopes: DataFrame, dim: DataFrame, checkpoint: str,
                         delay: str = DEFAULT_DELAY, until_caught_up: bool = False,
-                        every: str = "10 seconds") -> tuple[object, MetricTotals]:
+                        every: str = "10 seconds", state_partitions: int | None = None) -> tuple[object, MetricTotals]:
     """Enrichment without a sink; reports received, enriched and failed messages per batch.
 
     The counts are ``observe`` metrics on the stream, summed over batches by a listener; the
@@ -340,11 +340,11 @@ def enrich_stage_counts(spark: SparkSession, envelopes: DataFrame, dim: DataFram
     totals = MetricTotals("stages")
     spark.streams.addListener(totals)
     writer = enriched.writeStream.format("noop").option("checkpointLocation", checkpoint)
-    return with_trigger(writer, until_caught_up, every).start(), totals
+    return start(with_trigger(writer, until_caught_up, every), envelopes.sparkSession, state_partitions), totals
 
 
 def ingest_typed(spark: SparkSession, envelopes: DataFrame, out: Outputs, until_caught_up: bool = False,
-                 every: str = "10 seconds"):
+                 every: str = "10 seconds", state_partitions: int | None = None):
     """Land parsed messages as a typed table of the declared fields plus the raw body text.
 
     Each message is landed once, with its earliest ``received_at``: a micro-batch keeps the
@@ -372,7 +372,7 @@ def ingest_typed(spark: SparkSession, envelopes: DataFrame, out: Outputs, until_
         first.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").partitionBy("event_date", "batch").parquet(out.sink)
 
     writer = rows.writeStream.option("checkpointLocation", out.checkpoint).foreachBatch(land)
-    return with_trigger(writer, until_caught_up, every).start()
+    return start(with_trigger(writer, until_caught_up, every), envelopes.sparkSession, state_partitions)
 
 
 __all__ = [

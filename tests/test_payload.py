@@ -3,7 +3,7 @@
 import math
 
 import brute_force as B
-from conftest import envelopes
+from made_up import envelopes
 from pyspark.sql import functions as F
 
 from paystream.operators.messages import parsed_messages

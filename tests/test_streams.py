@@ -5,7 +5,7 @@ import json
 import os
 
 import pytest
-from conftest import T0, envelopes
+from made_up import T0, envelopes
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 

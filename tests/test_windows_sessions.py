@@ -3,7 +3,7 @@
 import random
 
 import brute_force as B
-from conftest import T0
+from made_up import T0
 from pyspark.sql import functions as F
 
 from paystream.operators import sessions, windows
