@@ -37,6 +37,11 @@ def _state_partitions(spark: SparkSession) -> int:
     return max(1, spark.sparkContext.defaultParallelism)
 
 
+def _bounded(spark: SparkSession) -> dict:
+    """Options that run a stream job as a bounded replay: all stored data now, then stop."""
+    return {"until_caught_up": True, "state_partitions": _state_partitions(spark)}
+
+
 def _replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return message_stream(spark, data_dir)
 
@@ -51,7 +56,7 @@ def stream_filter_success(spark: SparkSession, data_dir: str) -> DataFrame:
         return routing.filter_status(rows).select("message_id", "txn_id", "country", "amount", "status")
 
     finish(jobs.stream_rows(_replay(spark, data_dir), out, build, ["txn_id", "country", "amount", "status"],
-                            until_caught_up=True, state_partitions=_state_partitions(spark)))
+                            **_bounded(spark)))
     return spark.read.parquet(out.sink)
 
 
@@ -65,7 +70,7 @@ def stream_high_value_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
             "message_id", "txn_id", "country", "amount", "event_time")
 
     finish(jobs.stream_rows(_replay(spark, data_dir), out, build, ["txn_id", "country", "amount", "status"],
-                            until_caught_up=True, state_partitions=_state_partitions(spark)))
+                            **_bounded(spark)))
     return spark.read.parquet(out.sink)
 
 
@@ -78,14 +83,14 @@ def lookup_enrich_stream(spark: SparkSession, data_dir: str) -> DataFrame:
             "message_id", "txn_id", "country", "amount", "country_full_name", "currency")
 
     finish(jobs.stream_rows(_replay(spark, data_dir), out, build, ["txn_id", "country", "amount"],
-                            until_caught_up=True, state_partitions=_state_partitions(spark)))
+                            **_bounded(spark)))
     return spark.read.parquet(out.sink)
 
 
 def message_ingest_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream landed as a typed table of the declared fields plus the raw body."""
     out = _outputs(spark, "message_ingest_typed")
-    finish(jobs.ingest_typed(spark, _replay(spark, data_dir), out, until_caught_up=True, state_partitions=_state_partitions(spark)))
+    finish(jobs.ingest_typed(spark, _replay(spark, data_dir), out, **_bounded(spark)))
     return spark.read.parquet(out.sink).select(
         "message_id", "event_time", "received_at", "txn_id", "country", "status", "currency",
         "account_id", "amount", "payload_time", "raw")
@@ -94,7 +99,7 @@ def message_ingest_typed(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_decode_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivery decoded as UTF-8 JSON; a bad message stops the job with an error."""
     out = _outputs(spark, "message_decode_strict")
-    finish(jobs.strict_decode(_replay(spark, data_dir), out, until_caught_up=True, state_partitions=_state_partitions(spark)))
+    finish(jobs.strict_decode(_replay(spark, data_dir), out, **_bounded(spark)))
     return spark.read.parquet(out.sink)
 
 
@@ -102,7 +107,7 @@ def enrich_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages received, enriched and failed by the sinkless enrichment stream."""
     ck = job_dir(spark, "enrich_stage_counts")
     dim = read_table(spark, data_dir, "country_dim")
-    query, totals = jobs.enrich_stage_counts(spark, _replay(spark, data_dir), dim, ck, until_caught_up=True, state_partitions=_state_partitions(spark))
+    query, totals = jobs.enrich_stage_counts(spark, _replay(spark, data_dir), dim, ck, **_bounded(spark))
     try:
         finish(query)
     finally:
@@ -120,7 +125,7 @@ def enrich_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def dead_letter_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected messages written as day-grouped JSON-line files, read back."""
     out = _outputs(spark, "dead_letter_files")
-    finish(jobs.dead_letter_files(_replay(spark, data_dir), out, until_caught_up=True, state_partitions=_state_partitions(spark)))
+    finish(jobs.dead_letter_files(_replay(spark, data_dir), out, **_bounded(spark)))
     return read_json_lines(spark, out.sink, DEAD_LETTER_SCHEMA).select("raw_payload", "error_reason", "window_start")
 
 
@@ -128,8 +133,8 @@ def dead_letter_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per rejected message (printed), with clean counts per window on the console."""
     out = _outputs(spark, "dead_letter_alerts")
     counts_ck = job_dir(spark, "dead_letter_alert_counts")
-    alerts = jobs.dead_letter_alerts(_replay(spark, data_dir), out, until_caught_up=True, state_partitions=_state_partitions(spark))
-    counts = jobs.console_window_counts(_replay(spark, data_dir), counts_ck, until_caught_up=True, state_partitions=_state_partitions(spark))
+    alerts = jobs.dead_letter_alerts(_replay(spark, data_dir), out, **_bounded(spark))
+    counts = jobs.console_window_counts(_replay(spark, data_dir), counts_ck, **_bounded(spark))
     finish(alerts)
     finish(counts)
     return spark.read.parquet(out.sink).select("message_id", "error_reason", "raw_payload")
@@ -144,7 +149,7 @@ def _window_query(spark: SparkSession, data_dir: str, name: str, fields: list[st
     out = _outputs(spark, name)
     source = envelopes if envelopes is not None else _replay(spark, data_dir)
     finish(jobs.window_job(source, out, fields, keys, aggs, size_s, slide_s,
-                           prepare=prepare, until_caught_up=True, state_partitions=_state_partitions(spark)))
+                           prepare=prepare, **_bounded(spark)))
     return jobs.window_result(spark, out, keys, list(aggs))
 
 
@@ -169,6 +174,7 @@ def account_velocity_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_enriched_window_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages and amount per country name in 10-second windows, after the lookup."""
     dim = read_table(spark, data_dir, "country_dim")
+
     def prepare(rows: DataFrame) -> DataFrame:
         return enrich.lookup_enrich(rows, dim)
 
@@ -180,9 +186,9 @@ def stream_enriched_window_sum(spark: SparkSession, data_dir: str) -> DataFrame:
 def validated_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean messages per country in 10-second windows; rejects go to dead-letter files."""
     dead_out = _outputs(spark, "validated_dead_letters")
-    dead = jobs.dead_letter_files(_replay(spark, data_dir), dead_out, until_caught_up=True, state_partitions=_state_partitions(spark))
+    dead = jobs.dead_letter_files(_replay(spark, data_dir), dead_out, **_bounded(spark))
     out = _outputs(spark, "validated_window_counts")
-    finish(jobs.clean_window_counts(_replay(spark, data_dir), out, until_caught_up=True, state_partitions=_state_partitions(spark)))
+    finish(jobs.clean_window_counts(_replay(spark, data_dir), out, **_bounded(spark)))
     finish(dead)
     return jobs.window_result(spark, out, ["country"], ["count"])
 
@@ -190,7 +196,7 @@ def validated_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def dead_letter_reason_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected messages per reason in 10-second windows."""
     out = _outputs(spark, "dead_letter_reason_per_window")
-    finish(jobs.reject_window_counts(_replay(spark, data_dir), out, until_caught_up=True, state_partitions=_state_partitions(spark)))
+    finish(jobs.reject_window_counts(_replay(spark, data_dir), out, **_bounded(spark)))
     return jobs.window_result(spark, out, ["error_reason"], ["count"])
 
 

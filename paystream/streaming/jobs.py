@@ -101,14 +101,16 @@ def _load_token(checkpoint: str) -> str:
 
 def stream_rows(envelopes: DataFrame, out: Outputs, build, fields: list[str],
                 envelope: tuple[str, ...] = ("event_time",), delay: str = DEFAULT_DELAY,
-                until_caught_up: bool = False, every: str = "10 seconds", state_partitions: int | None = None):
+                until_caught_up: bool = False, every: str = "10 seconds",
+                state_partitions: int | None = None):
     """Parse, drop redeliveries, apply ``build`` (a DataFrame -> DataFrame step) and append the
     rows to a Parquet sink (exactly once across restarts through the sink's commit log)."""
     rows = parsed_stream(envelopes, fields, envelope, delay)
     return _to_parquet(build(rows), out, "append", until_caught_up, every, state_partitions=state_partitions)
 
 
-def strict_decode(envelopes: DataFrame, out: Outputs, until_caught_up: bool = False, every: str = "10 seconds", state_partitions: int | None = None):
+def strict_decode(envelopes: DataFrame, out: Outputs, until_caught_up: bool = False,
+                  every: str = "10 seconds", state_partitions: int | None = None):
     """Decode every delivery as UTF-8 JSON and write ``message_id, body``.
 
     The first body that is not UTF-8, or not exactly one JSON value, fails the micro-batch and
@@ -156,7 +158,8 @@ SESSION_GAP_EXCLUSIVE = 1  # microseconds taken off the gap so events exactly on
 
 
 def session_job(envelopes: DataFrame, out: Outputs, key: str, gap_s: int = 15, value: str = "amount_or_zero",
-                delay: str = DEFAULT_DELAY, until_caught_up: bool = False, every: str = "10 seconds", state_partitions: int | None = None):
+                delay: str = DEFAULT_DELAY, until_caught_up: bool = False, every: str = "10 seconds",
+                state_partitions: int | None = None):
     """Sessions per ``key`` ending after ``gap_s`` seconds of silence, with message count and sum.
 
     Spark merges sessions that touch, so the gap is shortened by one microsecond; the stored end is
@@ -182,7 +185,8 @@ def session_result(spark: SparkSession, out: Outputs, key: str) -> DataFrame:
 
 
 def late_count_job(envelopes: DataFrame, out: Outputs, size_s: int = 10, lateness: str = "10 seconds",
-                   until_caught_up: bool = False, every: str = "10 seconds", state_partitions: int | None = None):
+                   until_caught_up: bool = False, every: str = "10 seconds",
+                   state_partitions: int | None = None):
     """Counts per country and window that accept late messages until the watermark passes the
     window end by ``lateness``; running totals are emitted as they change (update mode).
 
@@ -210,14 +214,16 @@ def _clean_countries(envelopes: DataFrame, delay: str) -> DataFrame:
 
 
 def clean_window_counts(envelopes: DataFrame, out: Outputs, size_s: int = 10, delay: str = DEFAULT_DELAY,
-                        until_caught_up: bool = False, every: str = "10 seconds", state_partitions: int | None = None):
+                        until_caught_up: bool = False, every: str = "10 seconds",
+                        state_partitions: int | None = None):
     """Clean messages (valid, with ``txn_id`` and ``country`` keys) per country and window."""
     counts = window_aggregate(_clean_countries(envelopes, delay), ["country"], [F.count(F.lit(1)).alias("count")], size_s)
     return _to_parquet(counts, out, "append", until_caught_up, every, state_partitions=state_partitions)
 
 
 def reject_window_counts(envelopes: DataFrame, out: Outputs, size_s: int = 10, delay: str = DEFAULT_DELAY,
-                         until_caught_up: bool = False, every: str = "10 seconds", state_partitions: int | None = None):
+                         until_caught_up: bool = False, every: str = "10 seconds",
+                         state_partitions: int | None = None):
     """Rejected messages per reason and window, to watch reject volume."""
     counts = window_aggregate(dead_letter_stream(envelopes, delay), ["error_reason"],
                               [F.count(F.lit(1)).alias("count")], size_s)
@@ -241,7 +247,8 @@ def dead_letter_stream(envelopes: DataFrame, delay: str = DEFAULT_DELAY) -> Data
 
 
 def dead_letter_files(envelopes: DataFrame, out: Outputs, delay: str = DEFAULT_DELAY,
-                      until_caught_up: bool = False, flush_every: str = "10 seconds", state_partitions: int | None = None):
+                      until_caught_up: bool = False, flush_every: str = "10 seconds",
+                      state_partitions: int | None = None):
     """Write rejects as JSON lines (every key, nulls included) in files grouped by UTC day.
 
     Files are committed every ``flush_every``; the file sink's commit log makes a restart skip
@@ -264,7 +271,8 @@ def dead_letter_files(envelopes: DataFrame, out: Outputs, delay: str = DEFAULT_D
 
 
 def dead_letter_alerts(envelopes: DataFrame, out: Outputs, delay: str = DEFAULT_DELAY,
-                       until_caught_up: bool = False, every: str = "10 seconds", state_partitions: int | None = None):
+                       until_caught_up: bool = False, every: str = "10 seconds",
+                       state_partitions: int | None = None):
     """One alert line per reject, printed by the executor that holds it, and kept in Parquet."""
     alerts = dead_letter_stream(envelopes, delay).select("message_id", "error_reason", "raw_payload")
 
@@ -278,7 +286,8 @@ def dead_letter_alerts(envelopes: DataFrame, out: Outputs, delay: str = DEFAULT_
 
 
 def console_window_counts(envelopes: DataFrame, checkpoint: str, delay: str = DEFAULT_DELAY,
-                          until_caught_up: bool = False, every: str = "10 seconds", state_partitions: int | None = None):
+                          until_caught_up: bool = False, every: str = "10 seconds",
+                          state_partitions: int | None = None):
     """Clean messages per country and 10-second window, printed to the console when complete."""
     counts = window_aggregate(_clean_countries(envelopes, delay), ["country"], [F.count(F.lit(1)).alias("count")], 10)
     writer = counts.writeStream.format("console").option("truncate", "false").option(
@@ -298,7 +307,8 @@ def enriched_rows(envelopes: DataFrame, dim: DataFrame, delay: str = DEFAULT_DEL
 
 
 def enrich_to_table(spark: SparkSession, envelopes: DataFrame, dim: DataFrame, table: str, checkpoint: str,
-                    delay: str = DEFAULT_DELAY, until_caught_up: bool = False, every: str = "10 seconds", state_partitions: int | None = None):
+                    delay: str = DEFAULT_DELAY, until_caught_up: bool = False, every: str = "10 seconds",
+                    state_partitions: int | None = None):
     """The main stream job: append enriched messages to the existing table ``table``.
 
     Fails before starting when the table does not exist. Each micro-batch is written as its own
@@ -318,7 +328,8 @@ def enrich_to_table(spark: SparkSession, envelopes: DataFrame, dim: DataFrame, t
 
 def enrich_stage_counts(spark: SparkSession, envelopes: DataFrame, dim: DataFrame, checkpoint: str,
                         delay: str = DEFAULT_DELAY, until_caught_up: bool = False,
-                        every: str = "10 seconds", state_partitions: int | None = None) -> tuple[object, MetricTotals]:
+                        every: str = "10 seconds",
+                        state_partitions: int | None = None) -> tuple[object, MetricTotals]:
     """Enrichment without a sink; reports received, enriched and failed messages per batch.
 
     The counts are ``observe`` metrics on the stream, summed over batches by a listener; the
@@ -340,7 +351,8 @@ def enrich_stage_counts(spark: SparkSession, envelopes: DataFrame, dim: DataFram
     totals = MetricTotals("stages")
     spark.streams.addListener(totals)
     writer = enriched.writeStream.format("noop").option("checkpointLocation", checkpoint)
-    return start(with_trigger(writer, until_caught_up, every), envelopes.sparkSession, state_partitions), totals
+    return start(with_trigger(writer, until_caught_up, every),
+                 envelopes.sparkSession, state_partitions), totals
 
 
 def ingest_typed(spark: SparkSession, envelopes: DataFrame, out: Outputs, until_caught_up: bool = False,
