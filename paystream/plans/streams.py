@@ -57,7 +57,7 @@ def stream_filter_success(spark: SparkSession, data_dir: str) -> DataFrame:
 
     finish(jobs.stream_rows(_replay(spark, data_dir), out, build, ["txn_id", "country", "amount", "status"],
                             **_bounded(spark)))
-    return spark.read.parquet(out.sink)
+    return out.read(spark)
 
 
 def stream_high_value_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def stream_high_value_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     finish(jobs.stream_rows(_replay(spark, data_dir), out, build, ["txn_id", "country", "amount", "status"],
                             **_bounded(spark)))
-    return spark.read.parquet(out.sink)
+    return out.read(spark)
 
 
 def lookup_enrich_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,14 +84,14 @@ def lookup_enrich_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
     finish(jobs.stream_rows(_replay(spark, data_dir), out, build, ["txn_id", "country", "amount"],
                             **_bounded(spark)))
-    return spark.read.parquet(out.sink)
+    return out.read(spark)
 
 
 def message_ingest_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream landed as a typed table of the declared fields plus the raw body."""
     out = _outputs(spark, "message_ingest_typed")
     finish(jobs.ingest_typed(spark, _replay(spark, data_dir), out, **_bounded(spark)))
-    return spark.read.parquet(out.sink).select(
+    return out.read(spark).select(
         "message_id", "event_time", "received_at", "txn_id", "country", "status", "currency",
         "account_id", "amount", "payload_time", "raw")
 
@@ -100,7 +100,7 @@ def message_decode_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivery decoded as UTF-8 JSON; a bad message stops the job with an error."""
     out = _outputs(spark, "message_decode_strict")
     finish(jobs.strict_decode(_replay(spark, data_dir), out, **_bounded(spark)))
-    return spark.read.parquet(out.sink)
+    return out.read(spark)
 
 
 def enrich_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +137,7 @@ def dead_letter_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = jobs.console_window_counts(_replay(spark, data_dir), counts_ck, **_bounded(spark))
     finish(alerts)
     finish(counts)
-    return spark.read.parquet(out.sink).select("message_id", "error_reason", "raw_payload")
+    return out.read(spark).select("message_id", "error_reason", "raw_payload")
 
 
 # ---------------------------------------------------------------- windows

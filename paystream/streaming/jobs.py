@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
 
 from paystream.functions import payload as P
@@ -33,10 +34,21 @@ DEFAULT_DELAY = "6 hours"
 
 @dataclass
 class Outputs:
-    """Where a job writes: the sink folder and the checkpoint folder."""
+    """Where a job writes: the sink folder and the checkpoint folder, and the sink's row schema
+    (recorded when the job is built, so an empty sink still reads as an empty table)."""
 
     sink: str
     checkpoint: str
+    schema: StructType | None = None
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The rows the sink has committed (none when no micro-batch wrote anything)."""
+        try:
+            return spark.read.parquet(self.sink)
+        except AnalysisException as missing:
+            if self.schema is None or missing.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
+            return spark.createDataFrame([], self.schema)
 
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -70,6 +82,7 @@ def parsed_stream(envelopes: DataFrame, fields: list[str], envelope: tuple[str,
 
 def _to_parquet(df: DataFrame, out: Outputs, mode: str, until_caught_up: bool, every: str,
                 partition_by: list[str] | None = None, state_partitions: int | None = None):
+    out.schema = df.schema
     writer = (
         df.writeStream.format("parquet")
         .option("path", out.sink)
@@ -150,8 +163,9 @@ def window_job(envelopes: DataFrame, out: Outputs, fields: list[str], keys: list
 
 def window_result(spark: SparkSession, out: Outputs, keys: list[str], aggs: list[str]) -> DataFrame:
     """Final windows of a finished bounded replay: emitted windows plus those still open."""
-    emitted = spark.read.parquet(out.sink).select("window_start", "window_end", *keys, *aggs)
-    return emitted.unionByName(open_windows(spark, out.checkpoint, keys, aggs))
+    emitted = out.read(spark).select("window_start", "window_end", *keys, *aggs)
+    pending = open_windows(spark, out.checkpoint, keys, aggs)
+    return emitted if pending is None else emitted.unionByName(pending)
 
 
 SESSION_GAP_EXCLUSIVE = 1  # microseconds taken off the gap so events exactly one gap apart split
@@ -177,11 +191,11 @@ def session_job(envelopes: DataFrame, out: Outputs, key: str, gap_s: int = 15, v
 
 def session_result(spark: SparkSession, out: Outputs, key: str) -> DataFrame:
     shift = F.make_dt_interval(secs=F.lit(SESSION_GAP_EXCLUSIVE / 1e6))
-    emitted = spark.read.parquet(out.sink).select(
+    emitted = out.read(spark).select(
         key, "session_start", (F.col("session_end") + shift).alias("session_end"), "messages", "amount_sum"
     )
     pending = open_sessions(spark, out.checkpoint, [key], ["messages", "amount_sum"], SESSION_GAP_EXCLUSIVE)
-    return emitted.unionByName(pending)
+    return emitted if pending is None else emitted.unionByName(pending)
 
 
 def late_count_job(envelopes: DataFrame, out: Outputs, size_s: int = 10, lateness: str = "10 seconds",
@@ -275,6 +289,7 @@ def dead_letter_alerts(envelopes: DataFrame, out: Outputs, delay: str = DEFAULT_
                        state_partitions: int | None = None):
     """One alert line per reject, printed by the executor that holds it, and kept in Parquet."""
     alerts = dead_letter_stream(envelopes, delay).select("message_id", "error_reason", "raw_payload")
+    out.schema = alerts.schema
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out.sink}/batch={batch_id}")

@@ -137,3 +137,11 @@ def test_late_count_stream_emits_running_totals(spark, scratch):
     assert totals[0] == 2 and totals[-1] in (3, 4) and totals == sorted(totals)
     final = jobs.latest_totals(spark, out, ["country"]).where(F.unix_micros("window_start") == base).first()
     assert final["count"] == totals[-1]
+
+
+def test_window_job_on_an_empty_stream(spark, scratch):
+    envelopes(spark, []).write.parquet(f"{scratch}/in/b000")
+    out = jobs.Outputs(f"{scratch}/sink", f"{scratch}/ck")
+    finish(jobs.window_job(_stream(spark, f"{scratch}/in"), out, ["country"], ["country"],
+                           {"count": F.count(F.lit(1))}, 10, until_caught_up=True))
+    assert jobs.window_result(spark, out, ["country"], ["count"]).count() == 0
