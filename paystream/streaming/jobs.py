@@ -323,12 +323,14 @@ def enriched_rows(envelopes: DataFrame, dim: DataFrame, delay: str = DEFAULT_DEL
 
 def enrich_to_table(spark: SparkSession, envelopes: DataFrame, dim: DataFrame, table: str, checkpoint: str,
                     delay: str = DEFAULT_DELAY, until_caught_up: bool = False, every: str = "10 seconds",
-                    state_partitions: int | None = None):
+                    state_partitions: int | None = None, after_write=None):
     """The main stream job: append enriched messages to the existing table ``table``.
 
     Fails before starting when the table does not exist. Each micro-batch is written as its own
     load (``load_id`` = checkpoint token + batch id) with dynamic partition overwrite, so a batch
     that is retried after a crash replaces its own partial files and never touches earlier rows.
+    ``after_write(batch_id)``, when given, runs after a batch's rows are written and before Spark
+    commits the batch (for auditing, or to exercise a failure at that point).
     """
     require_table(spark, table)
     token = _load_token(checkpoint)
@@ -336,6 +338,8 @@ def enrich_to_table(spark: SparkSession, envelopes: DataFrame, dim: DataFrame, t
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         append_load(batch, table, f"{token}-{batch_id:010d}")
+        if after_write is not None:
+            after_write(batch_id)
 
     writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     return start(with_trigger(writer, until_caught_up, every), envelopes.sparkSession, state_partitions)

@@ -145,3 +145,39 @@ def test_window_job_on_an_empty_stream(spark, scratch):
     finish(jobs.window_job(_stream(spark, f"{scratch}/in"), out, ["country"], ["country"],
                            {"count": F.count(F.lit(1))}, 10, until_caught_up=True))
     assert jobs.window_result(spark, out, ["country"], ["count"]).count() == 0
+
+
+def test_table_job_retry_after_write_before_commit_replaces_its_output(spark, scratch):
+    dim = spark.createDataFrame([("IN", "India", "INR")], "country string, full_name string, currency string")
+    table = "enriched_crash_test"
+    create_enriched_table(spark, table, f"{scratch}/table")
+    rows = _bodies(45)
+    _write_batches(spark, f"{scratch}/in", [rows[:15], rows[15:30], rows[30:]])
+    ck = f"{scratch}/ck"
+
+    def crash_after_second_write(batch_id):
+        if batch_id == 1:
+            raise RuntimeError("simulated crash after writing batch 1")
+
+    with pytest.raises(StreamingQueryException):
+        finish(jobs.enrich_to_table(spark, _stream(spark, f"{scratch}/in"), dim, table, ck, delay="1 hour",
+                                    until_caught_up=True, after_write=crash_after_second_write))
+    assert read_enriched(spark, table).count() == 30  # batch 1 is written but not committed
+    finish(jobs.enrich_to_table(spark, _stream(spark, f"{scratch}/in"), dim, table, ck, delay="1 hour",
+                                until_caught_up=True))
+    ids = sorted(r.txn_id for r in read_enriched(spark, table).collect())
+    assert ids == sorted(f"t{i}" for i in range(45))
+
+
+def test_typed_landing_lands_each_message_once_across_restart(spark, scratch):
+    rows = _bodies(30)
+    redelivery = ("m3", T0 + 3 * 2 * SEC + 3 * SEC, rows[3][2])
+    _write_batches(spark, f"{scratch}/in", [rows[:10], rows[10:20] + [redelivery], rows[20:]])
+    out = jobs.Outputs(f"{scratch}/sink", f"{scratch}/ck")
+    first = jobs.ingest_typed(spark, _stream(spark, f"{scratch}/in"), out, every="0 seconds")
+    while first.lastProgress is None:
+        first.awaitTermination(0.05)
+    first.stop()
+    finish(jobs.ingest_typed(spark, _stream(spark, f"{scratch}/in"), out, until_caught_up=True))
+    landed = spark.read.parquet(out.sink)
+    assert landed.count() == 30 and landed.select("message_id").distinct().count() == 30
