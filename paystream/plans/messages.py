@@ -270,7 +270,7 @@ FROM txn_messages
 
 WINDOW_ASSIGN_SQL = """
 SELECT message_id, event_time,
-       make_timestamp((epoch_us(event_time) // 10000000) * 10000000) AS window_start,
-       make_timestamp((epoch_us(event_time) // 10000000) * 10000000 + 10000000) AS window_end
+       to_timestamp((epoch_us(event_time) // 10000000) * 10) AS window_start,
+       to_timestamp((epoch_us(event_time) // 10000000) * 10 + 10) AS window_end
 FROM txn_messages
 """
