@@ -50,11 +50,16 @@ def sessions(
     (default: ``spark.sql.shuffle.partitions``).
     """
     gap = gap_s * _MICROS
-    rows = df.where(F.col(time_col).isNotNull()).select(
+    events = df.where(F.col(time_col).isNotNull()).select(
         *keys,
         F.unix_micros(F.col(time_col)).alias("_t"),
         *([F.col(value).alias("_v")] if value else []),
     )
+    # events of one key at the same instant are always in the same session: combine them first
+    # (map-side), so any number of them is one row from here on
+    rows = events.groupBy(*keys, "_t").agg(
+        F.count(F.lit(1)).alias("_c"), *([F.sum("_v").alias("_v")] if value else [])
+    )
     ranged = rows.repartitionByRange(buckets, *keys, "_t") if buckets else rows.repartitionByRange(*keys, "_t")
     rows = ranged.withColumn("_b", F.spark_partition_id())
     in_bucket = Window.partitionBy(*keys, "_b").orderBy("_t")
@@ -65,7 +70,7 @@ def sessions(
     )
     value_aggs = [F.sum("_v").alias("_sum")] if value else []
     local = numbered.groupBy(*keys, "_b", "_ls").agg(
-        F.min("_t").alias("_start"), F.max("_t").alias("_last"), F.count(F.lit(1)).alias("_n"), *value_aggs
+        F.min("_t").alias("_start"), F.max("_t").alias("_last"), F.sum("_c").alias("_n"), *value_aggs
     )
     local = materialize(local, "local_sessions")
 
