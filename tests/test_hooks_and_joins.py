@@ -32,6 +32,7 @@ def test_combine_per_key_with_null_key_and_nan(spark):
 
 
 def test_cogroup_keeps_repeats_nulls_and_missing_sides(spark):
+    # made-up customers and cities
     names = spark.createDataFrame([("C1", "Alice"), ("C2", "Bob"), ("C3", "Charlie"), ("C3", None), (None, "Nul")], "k string, v string")
     cities = spark.createDataFrame([("C1", "New York"), ("C2", "London"), ("C1", "Tokyo"), ("C4", "Paris"), (None, "Void")], "k string, v string")
     got = {r.k: (r.names, r.cities) for r in cogroup.cogroup("k", {"names": (names, "k", "v"), "cities": (cities, "k", "v")}).collect()}
