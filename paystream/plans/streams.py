@@ -16,7 +16,8 @@ from paystream.operators import enrich, routing, sessions
 from paystream.operators.messages import parsed_messages
 from paystream.session import job_dir
 from paystream.sinks.files import read_json_lines
-from paystream.sources import message_stream, read_messages, read_table
+from paystream.sources import read_messages, read_table
+from paystream.sources.messages import stored_message_stream
 from paystream.streaming import jobs
 from paystream.streaming.control import finish, observed_totals
 
@@ -43,7 +44,7 @@ def _bounded(spark: SparkSession) -> dict:
 
 
 def _replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    return message_stream(spark, data_dir)
+    return stored_message_stream(spark, data_dir)
 
 
 # ---------------------------------------------------------------- stateless streams

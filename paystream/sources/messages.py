@@ -19,7 +19,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from paystream.sources.tables import read_table, spread
+from paystream.sources.tables import read_table, spread, table_path
 
 MESSAGES_TABLE = "txn_messages"
 
@@ -59,6 +59,20 @@ def message_stream(
     return reader.parquet(folder)
 
 
+def stored_message_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The stored ``txn_messages`` table replayed through the streaming file source.
+
+    The table may be one Parquet file or a folder of part files. The file source only takes
+    folders, so a single file is read from its parent folder through a file-name filter.
+    """
+    path = table_path(data_dir, MESSAGES_TABLE)
+    files = spark.read.parquet(path).inputFiles()
+    single = len(files) == 1 and files[0].rstrip("/").endswith(f"/{MESSAGES_TABLE}.parquet")
+    if single:
+        return message_stream(spark, data_dir, f"{MESSAGES_TABLE}.parquet", max_files_per_trigger)
+    return message_stream(spark, path, "*.parquet", max_files_per_trigger, recursive=True)
+
+
 def one_per_message(df: DataFrame, *columns: str, earliest: str | None = None) -> DataFrame:
     """Collapse deliveries to one row per ``message_id``, taking the earliest delivery.
 
