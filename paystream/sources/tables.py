@@ -22,7 +22,9 @@ def spread(df: DataFrame) -> DataFrame:
     rows are redistributed round-robin; large inputs already scan as many splits and are left as
     they are, so no extra shuffle is added at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect): leave the plan as it is
+        return df
+    return df.repartition(cores) if splits * 2 < cores else df
