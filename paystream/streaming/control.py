@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
 
+_log = logging.getLogger("paystream.streaming")
+
 
 def with_trigger(writer: DataStreamWriter, until_caught_up: bool, every: str) -> DataStreamWriter:
     """``availableNow`` for a bounded replay (all data now, in rate-limited batches), else a
@@ -52,7 +56,8 @@ def observed_totals(query: StreamingQuery, name: str) -> dict[str, int] | None:
 
 
 class MetricTotals(StreamingQueryListener):
-    """Sums the named ``observe`` metrics of one query over all its micro-batches."""
+    """Sums the named ``observe`` metrics of one query over all its micro-batches and logs each
+    batch's counts and the running totals while the stream runs."""
 
     def __init__(self, name: str):
         self.name = name
@@ -64,8 +69,10 @@ class MetricTotals(StreamingQueryListener):
     def onQueryProgress(self, event):
         row = event.progress.observedMetrics.get(self.name)
         if row is not None:
-            for k, v in row.asDict().items():
-                self.totals[k] = self.totals.get(k, 0) + int(v or 0)
+            batch = {k: int(v or 0) for k, v in row.asDict().items()}
+            for k, v in batch.items():
+                self.totals[k] = self.totals.get(k, 0) + v
+            _log.info("%s batch %s: %s; totals %s", self.name, event.progress.batchId, batch, self.totals)
 
     def onQueryIdle(self, event):
         pass
