@@ -55,6 +55,16 @@ def observed_totals(query: StreamingQuery, name: str) -> dict[str, int] | None:
     return totals
 
 
+def dropped_by_watermark(query: StreamingQuery) -> int:
+    """Rows the query's stateful operators dropped as later than the watermark, over the batches
+    it still remembers (the late-message report of a live lateness job)."""
+    total = 0
+    for p in query.recentProgress:
+        for op in p.stateOperators or []:
+            total += int(op.numRowsDroppedByWatermark or 0)
+    return total
+
+
 class MetricTotals(StreamingQueryListener):
     """Sums the named ``observe`` metrics of one query over all its micro-batches and logs each
     batch's counts and the running totals while the stream runs."""

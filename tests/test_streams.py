@@ -14,7 +14,7 @@ from paystream.operators.messages import parsed_messages
 from paystream.sinks.tables import append_load, create_enriched_table, read_enriched
 from paystream.sources import message_stream
 from paystream.streaming import jobs
-from paystream.streaming.control import finish
+from paystream.streaming.control import dropped_by_watermark, finish
 
 SEC = 1_000_000
 
@@ -131,12 +131,13 @@ def test_late_count_stream_emits_running_totals(spark, scratch):
                [("g", base + 4 * SEC, body)], [("h", base + 26 * SEC, body)], [("i", base + 5 * SEC, body)]]
     _write_batches(spark, f"{scratch}/in", batches)
     out = jobs.Outputs(f"{scratch}/sink", f"{scratch}/ck")
-    finish(jobs.late_count_job(_stream(spark, f"{scratch}/in"), out, 10, "10 seconds", until_caught_up=True))
+    query = finish(jobs.late_count_job(_stream(spark, f"{scratch}/in"), out, 10, "10 seconds", until_caught_up=True))
     log = spark.read.parquet(out.sink).where(F.unix_micros("window_start") == base).orderBy("batch_id")
     totals = [r["count"] for r in log.collect()]
     assert totals[0] == 2 and totals[-1] in (3, 4) and totals == sorted(totals)
     final = jobs.latest_totals(spark, out, ["country"]).where(F.unix_micros("window_start") == base).first()
     assert final["count"] == totals[-1]
+    assert dropped_by_watermark(query) == 5 - totals[-1]  # rows of window [0, 10) that came too late
 
 
 def test_window_job_on_an_empty_stream(spark, scratch):
