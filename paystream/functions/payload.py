@@ -126,34 +126,29 @@ def as_json_number(value: Column, kind: Column) -> Column:
     return F.when(_is_number(kind), F.try_variant_get(value, "$", "double"))
 
 
+def _field(payload: Column, key: str, conversion) -> Column:
+    value = json_value(payload, key)
+    return conversion(value, json_kind(value))
+
+
 def text_field(payload: Column, key: str) -> Column:
     """Strings as is, numbers (and other values) as their JSON text, null when absent or null."""
-    value = json_value(payload, key)
-    kind = json_kind(value)
-    return (
-        F.when(kind == "VOID", F.lit(None).cast("string"))
-        .when((kind == "STRING") | _is_number(kind), F.try_variant_get(value, "$", "string"))
-        .otherwise(F.to_json(value))
-    )
+    return _field(payload, key, as_text)
 
 
 def string_field(payload: Column, key: str) -> Column:
     """The value only when it is a JSON string, else null."""
-    value = json_value(payload, key)
-    return F.when(json_kind(value) == "STRING", F.try_variant_get(value, "$", "string"))
+    return _field(payload, key, as_string)
 
 
 def number_field(payload: Column, key: str) -> Column:
     """A JSON number, or a string holding one, as double (NaN kept); otherwise null."""
-    value = json_value(payload, key)
-    kind = json_kind(value)
-    return F.when(_is_number(kind) | (kind == "STRING"), F.try_variant_get(value, "$", "double"))
+    return _field(payload, key, as_number)
 
 
 def json_number_field(payload: Column, key: str) -> Column:
     """The value as double only when it is a JSON number; strings and null give null."""
-    value = json_value(payload, key)
-    return F.when(_is_number(json_kind(value)), F.try_variant_get(value, "$", "double"))
+    return _field(payload, key, as_json_number)
 
 
 def epoch_seconds_to_timestamp(seconds: Column) -> Column:
