@@ -79,20 +79,6 @@ def with_fields(rows: DataFrame, fields: Iterable[str], keep: Iterable[str], pay
     return step2.select(*keep, *out)
 
 
-def field_columns(fields: Iterable[str], payload: str = "payload") -> list[Column]:
-    """Typed fields as single expressions over the payload (simple, but re-reads each value)."""
-    p = F.col(payload)
-    cols = []
-    for name in fields:
-        if name in FIELDS:
-            key, conv = FIELDS[name]
-            value = P.json_value(p, key)
-            cols.append(conv(value, P.json_kind(value)).alias(name))
-        else:
-            cols.append(OBJECT_FIELDS[name](p).alias(name))
-    return cols
-
-
 def parsed_fields(envelopes: DataFrame, fields: Iterable[str], envelope: Iterable[str] = ("event_time",)) -> DataFrame:
     """Every delivery projected to ``message_id``, envelope columns, ``parses`` and typed fields.
 
