@@ -7,7 +7,9 @@ from paystream.sources.messages import (
     message_stream,
     one_per_message,
     read_messages,
+    stored_message_stream,
 )
+from paystream.sources.inline import lookup_table, rate_table
 from paystream.sources.landing import (
     CSV_COLUMNS,
     csv_lines,
@@ -28,6 +30,9 @@ __all__ = [
     "one_per_message",
     "read_messages",
     "read_table",
+    "lookup_table",
+    "rate_table",
+    "stored_message_stream",
     "split_lines",
     "transactions",
 ]
