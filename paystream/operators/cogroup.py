@@ -1,9 +1,10 @@
 """Co-grouping: one row per key found in any input, with one list per input.
 
-Each input is grouped on its own (map-side partial collection) and the grouped inputs are joined
-with a full outer join on the key, null-safe, so a null key forms one group. Lists keep repeats and
-nulls (values are wrapped in a struct, which ``collect_list`` keeps) and are sorted by code point
-with nulls first; a key missing from an input gets an empty list.
+All inputs are tagged with their list name and stacked, then grouped once on the key, so the whole
+co-group costs a single shuffle (with map-side partial collection). Grouping treats a null key as
+one group. Lists keep repeats and nulls (values travel inside a struct, which ``collect_list``
+keeps even when the value is null), are sorted by code point with nulls first, and are empty when
+an input lacks the key.
 """
 
 from __future__ import annotations
@@ -12,26 +13,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _grouped(df: DataFrame, key: str, value: str, out: str) -> DataFrame:
-    listed = df.groupBy(F.col(key).alias("_k")).agg(F.collect_list(F.struct(F.col(value).alias("v"))).alias("_l"))
-    return listed.select("_k", F.transform(F.sort_array("_l"), lambda s: s["v"]).alias(out))
+def _is_side(name: str):
+    return lambda item: item["_side"] == F.lit(name)
 
 
 def cogroup(key: str, inputs: dict[str, tuple[DataFrame, str, str]]) -> DataFrame:
-    """``inputs`` maps an output list name to ``(frame, key column, value column)``."""
-    names = list(inputs)
-    result = None
-    for name in names:
-        df, k, v = inputs[name]
-        g = _grouped(df, k, v, name)
-        if result is None:
-            result = g
-        else:
-            joined = result.join(g, result["_k"].eqNullSafe(g["_k"]), "full")
-            result = joined.select(
-                F.coalesce(result["_k"], g["_k"]).alias("_k"),
-                *[F.col(n) for n in names[: names.index(name)]],
-                g[name],
-            )
-    empty = F.array().cast("array<string>")
-    return result.select(F.col("_k").alias(key), *[F.coalesce(F.col(n), empty).alias(n) for n in names])
+    """``inputs`` maps an output list name to ``(frame, key column, value column)``.
+
+    Values are carried as text so that the inputs stack into one frame; each list is
+    ``array<string>``.
+    """
+    stacked = None
+    for name, (df, k, v) in inputs.items():
+        part = df.select(F.col(k).alias("_k"), F.lit(name).alias("_side"), F.col(v).cast("string").alias("_v"))
+        stacked = part if stacked is None else stacked.unionByName(part)
+    grouped = stacked.groupBy("_k").agg(F.collect_list(F.struct("_side", "_v")).alias("_items"))
+    lists = []
+    for name in inputs:
+        mine = F.filter(F.col("_items"), _is_side(name))
+        values = F.transform(F.sort_array(F.transform(mine, lambda item: F.struct(item["_v"].alias("v")))), lambda s: s["v"])
+        lists.append(values.alias(name))
+    return grouped.select(F.col("_k").alias(key), *lists)

@@ -174,13 +174,13 @@ def payload_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_txn_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transaction ids sent in several messages, or already present in the enriched table."""
-    per_id = _parsed(spark, data_dir, "txn_id").where(F.col("txn_id").isNotNull()).groupBy("txn_id").agg(
-        F.count(F.lit(1)).alias("messages")
-    )
-    stored = read_table(spark, data_dir, "enriched_txn").select(F.col("txn_id").alias("_stored")).distinct()
-    joined = per_id.join(stored, per_id["txn_id"] == stored["_stored"], "left")
-    flagged = joined.withColumn("in_table", F.col("_stored").isNotNull())
-    return flagged.where((F.col("messages") >= 2) | F.col("in_table")).select("txn_id", "messages", "in_table")
+    sent = _parsed(spark, data_dir, "txn_id").where(F.col("txn_id").isNotNull()).select(
+        "txn_id", F.lit(1).alias("_m"), F.lit(False).alias("_s"))
+    stored = read_table(spark, data_dir, "enriched_txn").select("txn_id", F.lit(0).alias("_m"), F.lit(True).alias("_s"))
+    # one shuffle for both sources: stack them and group once on the id
+    per_id = sent.unionByName(stored).groupBy("txn_id").agg(
+        F.sum("_m").cast("long").alias("messages"), F.max("_s").alias("in_table"))
+    return per_id.where((F.col("messages") >= 2) | ((F.col("messages") >= 1) & F.col("in_table")))
 
 
 def approx_distinct_accounts_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
