@@ -114,7 +114,12 @@ def conversation_digests(rows: DataFrame) -> DataFrame:
     )
 
 
-def sketch_likeness(texts: DataFrame) -> DataFrame:
-    """Fingerprints of ``text`` and ``edited`` and the share of the first that the second has."""
-    made = texts.withColumns({"fingerprint": sketches.fingerprint(F.col("text")), "edited_fingerprint": sketches.fingerprint(F.col("edited"))})
-    return made.withColumn("near_edited", sketches.contained(F.col("fingerprint"), F.col("edited_fingerprint")))
+def text_likeness(texts: DataFrame) -> DataFrame:
+    """Fingerprints of ``text`` and of its ``edited`` form, and the share of the text that the edited form
+    and the ``next`` text still have, by fingerprint. Other columns stay."""
+    found = texts.withColumn("_found", sketches.compared(F.col("text"), F.col("edited"), F.col("next")))
+    edited, following = F.get("_found.others", F.lit(0)), F.get("_found.others", F.lit(1))
+    return found.withColumns({
+        "fingerprint": F.col("_found.fingerprint"), "edited_fingerprint": edited.getField("fingerprint"),
+        "near_edited": edited.getField("near"), "near_next": following.getField("near"),
+    }).drop("_found")

@@ -13,7 +13,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
-
 from pyspark.sql import functions as F
 
 from paystream.llm.shingles import shingle_set, space_words, word_hashes
@@ -75,13 +74,22 @@ def fingerprint(text: Column) -> Column:
     return make(text)
 
 
-def contained(one: Column, other: Column) -> Column:
-    """``containment`` of two fingerprint columns; null if either is null."""
+def compared(text: Column, *others: Column) -> Column:
+    """The fingerprint of ``text`` and, for each other text, its fingerprint and how much of ``text`` it has.
 
-    @F.arrow_udf("double")
-    def compare(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for ones, others in batches:
-            pairs = zip(ones.to_pylist(), others.to_pylist())
-            yield pa.array([None if a is None or b is None else containment(a, b) for a, b in pairs], pa.float64())
+    A struct of ``fingerprint`` and ``others``, an array of (fingerprint, near). All sketches of a row are
+    made in one pass, so a task keeps one Python worker however many texts are compared.
+    """
 
-    return compare(one, other)
+    @F.arrow_udf("struct<fingerprint string, others array<struct<fingerprint string, near double>>>")
+    def compare(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        pair = pa.struct([("fingerprint", pa.string()), ("near", pa.float64())])
+        kind = pa.struct([("fingerprint", pa.string()), ("others", pa.list_(pair))])
+        for columns in batches:
+            out = []
+            for texts in zip(*[c.cast(pa.binary()) for c in columns]):
+                own, *rest = (sketch(t.as_py()) for t in texts)
+                out.append({"fingerprint": own, "others": [{"fingerprint": r, "near": containment(own, r)} for r in rest]})
+            yield pa.array(out, kind)
+
+    return compare(text, *others)
