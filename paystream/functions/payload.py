@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from paystream.functions.text import numeric_value
+
 PAYLOAD_TYPE = "array<map<string,variant>>"
 
 # Jackson options: strict JSON except the non-numeric numbers NaN and Infinity.
@@ -117,8 +119,10 @@ def as_string(value: Column, kind: Column) -> Column:
 
 
 def as_number(value: Column, kind: Column) -> Column:
-    """A JSON number, or a string holding one, as double (NaN kept)."""
-    return F.when(_is_number(kind) | (kind == "STRING"), F.try_variant_get(value, "$", "double"))
+    """A JSON number, or a string holding one, as double (NaN kept); ``"1d"`` and ``"0x1p3"`` hold none."""
+    return F.when(_is_number(kind), F.try_variant_get(value, "$", "double")).when(
+        kind == "STRING", numeric_value(F.try_variant_get(value, "$", "string"))
+    )
 
 
 def as_json_number(value: Column, kind: Column) -> Column:

@@ -35,8 +35,11 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 
     Used where one intermediate result feeds two branches of a plan: without it Spark would
     recompute (and re-parse) the input for each branch. It also cuts the lineage, so a lost
-    executor only recomputes from this table.
+    executor only recomputes from this table. The table is removed when the application ends.
     """
-    path = job_dir(df.sparkSession, name)
+    spark = df.sparkSession
+    path = job_dir(spark, name)
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.parquet(path)

@@ -3,7 +3,7 @@
 Every delivery is a row of the envelope ``message_id, event_time, received_at, delivery_attempt,
 value``. A redelivered message keeps its id, body and ``event_time``, so all rows that share a
 ``message_id`` are one message. Batch jobs collapse them with :func:`one_per_message`; stream jobs
-use :func:`paystream.streaming.dedupe.drop_redeliveries`.
+use :func:`paystream.streaming.jobs.drop_redeliveries`.
 """
 
 from __future__ import annotations
@@ -34,6 +34,9 @@ ENVELOPE_SCHEMA = StructType(
 )
 
 
+MAX_BATCH_BYTES = "64g"  # of files in one micro-batch, so that a long backlog is replayed in steps
+
+
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stored deliveries as a batch DataFrame, spread over the cores when the input is small."""
     return spread(read_table(spark, data_dir, MESSAGES_TABLE))
@@ -49,13 +52,16 @@ def message_stream(
     """Deliveries as a stream: Parquet files of envelopes that land in ``folder``.
 
     The file source is replayable and its offsets are checkpointed, so a restarted query neither
-    skips nor repeats a file. ``max_files_per_trigger`` bounds the size of each micro-batch.
+    skips nor repeats a file. A micro-batch takes ``max_files_per_trigger`` files, or
+    files of up to ``MAX_BATCH_BYTES`` together if that is not given.
     """
     reader = spark.readStream.schema(ENVELOPE_SCHEMA).option("pathGlobFilter", file_glob)
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
-    if max_files_per_trigger:
+    if max_files_per_trigger:  # Spark takes one of the two limits
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
     return reader.parquet(folder)
 
 

@@ -2,10 +2,9 @@
 
 Each job takes a streaming DataFrame of envelopes (see :func:`paystream.sources.message_stream`)
 and writes to a sink with its own checkpoint, so a restarted job resumes where it stopped.
-Redeliveries are dropped with ``dropDuplicatesWithinWatermark`` on ``message_id``: a redelivery
-keeps its message's ``event_time``, so the state for an id can be evicted once the watermark has
-passed it by ``delay``. ``delay`` therefore bounds both how late a message may arrive and how long
-the ids are remembered.
+Redeliveries are dropped by ``message_id``. Jobs without windows remember every id, so a message is
+kept however late it arrives. Windowed jobs forget an id once the watermark has passed its message by
+``delay``: their windows are final by then, and Spark reports what comes later as dropped rows.
 """
 
 from __future__ import annotations
@@ -67,14 +66,21 @@ def keep_state_on_disk(spark: SparkSession) -> None:
         spark.conf.set(_STATE_PROVIDER, ROCKSDB)
 
 
-def drop_redeliveries(rows: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Keep one delivery per ``message_id`` (within the watermark ``delay`` on ``event_time``)."""
+def drop_redeliveries(rows: DataFrame, delay: str | None = None) -> DataFrame:
+    """Keep one delivery per ``message_id``.
+
+    Without ``delay`` no message is ever too late; the ids stay in the state store, about 50 bytes
+    each. With it, the stream gets a watermark of ``delay`` on ``event_time``: older messages are
+    dropped and older ids forgotten. Use that only where windows drop late messages anyway.
+    """
     keep_state_on_disk(rows.sparkSession)
+    if delay is None:
+        return rows.dropDuplicates(["message_id"])
     return rows.withWatermark("event_time", delay).dropDuplicatesWithinWatermark(["message_id"])
 
 
 def parsed_stream(envelopes: DataFrame, fields: list[str], envelope: tuple[str, ...] = ("event_time",),
-                  delay: str = DEFAULT_DELAY) -> DataFrame:
+                  delay: str | None = None) -> DataFrame:
     """One delivery per message, kept when its body parses, with the typed ``fields``."""
     rows = drop_redeliveries(parsed_fields(envelopes, fields, envelope), delay)
     return rows.where("parses").drop("parses")
@@ -104,16 +110,21 @@ def _landed(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def _load_token(checkpoint: str) -> str:
-    """A load id prefix that stays the same across restarts from the same checkpoint."""
-    return hashlib.sha1(checkpoint.encode()).hexdigest()[:12]
+def _load_token(spark: SparkSession, checkpoint: str) -> str:
+    """A load id prefix that stays the same across restarts from the same checkpoint.
+
+    It comes from the query id that Spark stores in the checkpoint, so a new checkpoint at an old
+    path starts a series of loads of its own and never replaces earlier rows.
+    """
+    stored = spark.read.text(f"{checkpoint}/metadata").first()[0]
+    return hashlib.sha1(stored.encode()).hexdigest()[:12]
 
 
 # ----------------------------------------------------------------------------- stateless jobs
 
 
 def stream_rows(envelopes: DataFrame, out: Outputs, build, fields: list[str],
-                envelope: tuple[str, ...] = ("event_time",), delay: str = DEFAULT_DELAY,
+                envelope: tuple[str, ...] = ("event_time",), delay: str | None = None,
                 until_caught_up: bool = False, every: str = "10 seconds",
                 state_partitions: int | None = None):
     """Parse, drop redeliveries, apply ``build`` (a DataFrame -> DataFrame step) and append the
@@ -208,7 +219,7 @@ def late_count_job(envelopes: DataFrame, out: Outputs, size_s: int = 10, latenes
     (window, country) with the largest batch id is its current total (see :func:`latest_totals`). Messages dropped as too late are reported by Spark
     as ``numRowsDroppedByWatermark`` in the query progress.
     """
-    rows = parsed_stream(envelopes, ["country"], delay=lateness)
+    rows = parsed_stream(envelopes, ["country"]).withWatermark("event_time", lateness)
     counts = window_aggregate(rows, ["country"], [F.count(F.lit(1)).alias("count")], size_s)
 
     def upsert_log(batch: DataFrame, batch_id: int) -> None:
@@ -254,13 +265,13 @@ def latest_totals(spark: SparkSession, out: Outputs, keys: list[str]) -> DataFra
 # ----------------------------------------------------------------------------- dead letters
 
 
-def dead_letter_stream(envelopes: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
+def dead_letter_stream(envelopes: DataFrame, delay: str | None = None) -> DataFrame:
     """Rejected messages, one per message id: ``message_id, event_time, raw_payload, error_reason``."""
     rows = labelled(envelopes).select("message_id", "event_time", "raw_payload", "error_reason")
     return drop_redeliveries(rows, delay).where(F.col("error_reason").isNotNull())
 
 
-def dead_letter_files(envelopes: DataFrame, out: Outputs, delay: str = DEFAULT_DELAY,
+def dead_letter_files(envelopes: DataFrame, out: Outputs, delay: str | None = None,
                       until_caught_up: bool = False, flush_every: str = "10 seconds",
                       state_partitions: int | None = None):
     """Write rejects as JSON lines (every key, nulls included) in files grouped by UTC day.
@@ -284,7 +295,7 @@ def dead_letter_files(envelopes: DataFrame, out: Outputs, delay: str = DEFAULT_D
     return start(with_trigger(writer, until_caught_up, flush_every), envelopes.sparkSession, state_partitions)
 
 
-def dead_letter_alerts(envelopes: DataFrame, out: Outputs, delay: str = DEFAULT_DELAY,
+def dead_letter_alerts(envelopes: DataFrame, out: Outputs, delay: str | None = None,
                        until_caught_up: bool = False, every: str = "10 seconds",
                        state_partitions: int | None = None):
     """One alert line per reject, printed by the executor that holds it, and kept in Parquet."""
@@ -292,7 +303,9 @@ def dead_letter_alerts(envelopes: DataFrame, out: Outputs, delay: str = DEFAULT_
     out.schema = alerts.schema
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out.sink}/batch={batch_id}")
+        path = f"{out.sink}/batch={batch_id}"
+        batch.write.mode("overwrite").parquet(path)
+        batch = batch.sparkSession.read.schema(batch.schema).parquet(path)  # so that the batch is computed once
         line = F.format_string("DEAD LETTER %s [%s]: %s", "message_id", "error_reason", "raw_payload")
         foreach_partition_print(batch.select(line.alias("alert")), "alert")
 
@@ -303,17 +316,21 @@ def dead_letter_alerts(envelopes: DataFrame, out: Outputs, delay: str = DEFAULT_
 def console_window_counts(envelopes: DataFrame, checkpoint: str, delay: str = DEFAULT_DELAY,
                           until_caught_up: bool = False, every: str = "10 seconds",
                           state_partitions: int | None = None):
-    """Clean messages per country and 10-second window, printed to the console when complete."""
+    """Clean messages per country and 10-second window, printed by the executors when complete."""
     counts = window_aggregate(_clean_countries(envelopes, delay), ["country"], [F.count(F.lit(1)).alias("count")], 10)
-    writer = counts.writeStream.format("console").option("truncate", "false").option(
-        "checkpointLocation", checkpoint).outputMode("append")
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        line = F.format_string("CLEAN %s %s: %d", F.col("window_start").cast("string"), "country", "count")
+        foreach_partition_print(batch.select(line.alias("line")), "line")
+
+    writer = counts.writeStream.option("checkpointLocation", checkpoint).outputMode("append").foreachBatch(emit)
     return start(with_trigger(writer, until_caught_up, every), envelopes.sparkSession, state_partitions)
 
 
 # ----------------------------------------------------------------------------- enrichment
 
 
-def enriched_rows(envelopes: DataFrame, dim: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
+def enriched_rows(envelopes: DataFrame, dim: DataFrame, delay: str | None = None) -> DataFrame:
     """Parsed, deduplicated messages with a ``txn_id`` key, enriched into the table's columns."""
     rows = parsed_stream(envelopes, ["txn_id", "country", "amount", "payload_time", "has_txn_id"], delay=delay)
     rows = rows.where(F.col("has_txn_id") & F.col("txn_id").isNotNull())
@@ -322,7 +339,7 @@ def enriched_rows(envelopes: DataFrame, dim: DataFrame, delay: str = DEFAULT_DEL
 
 
 def enrich_to_table(spark: SparkSession, envelopes: DataFrame, dim: DataFrame, table: str, checkpoint: str,
-                    delay: str = DEFAULT_DELAY, until_caught_up: bool = False, every: str = "10 seconds",
+                    delay: str | None = None, until_caught_up: bool = False, every: str = "10 seconds",
                     state_partitions: int | None = None, after_write=None):
     """The main stream job: append enriched messages to the existing table ``table``.
 
@@ -333,11 +350,10 @@ def enrich_to_table(spark: SparkSession, envelopes: DataFrame, dim: DataFrame, t
     commits the batch (for auditing, or to exercise a failure at that point).
     """
     require_table(spark, table)
-    token = _load_token(checkpoint)
     rows = enriched_rows(envelopes, dim, delay)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        append_load(batch, table, f"{token}-{batch_id:010d}")
+        append_load(batch, table, f"{_load_token(spark, checkpoint)}-{batch_id:010d}")
         if after_write is not None:
             after_write(batch_id)
 
@@ -346,7 +362,7 @@ def enrich_to_table(spark: SparkSession, envelopes: DataFrame, dim: DataFrame, t
 
 
 def enrich_stage_counts(spark: SparkSession, envelopes: DataFrame, dim: DataFrame, checkpoint: str,
-                        delay: str = DEFAULT_DELAY, until_caught_up: bool = False,
+                        delay: str | None = None, until_caught_up: bool = False,
                         every: str = "10 seconds",
                         state_partitions: int | None = None) -> tuple[object, MetricTotals]:
     """Enrichment without a sink; reports received, enriched and failed messages per batch.

@@ -73,3 +73,14 @@ def test_typed_fields_follow_json_types(spark):
     assert got["m2"].amount is None and got["m2"].amount_or_zero == 0.0 and got["m2"].status == "SUCCESS "
     assert got["m2"].pt == int(1773530793785 * 1e6)  # milliseconds are still read as seconds
     assert got["m3"].amount == 7.0 and got["m3"].pt is None and got["m3"].account_id == '{"x":1}'
+
+
+def test_only_plain_numbers_in_strings_are_amounts(spark):
+    from made_up import envelopes
+
+    from paystream.operators.messages import parsed_messages
+
+    amounts = ["12.50", " 7 ", "1e3", "1d", "1f", "0x1p3", "1_000", ""]  # made-up amounts sent as strings
+    bodies = [f'{{"txn_id": "{i}", "country": "IN", "amount": "{a}"}}' for i, a in enumerate(amounts)]
+    found = {r.txn_id: r.amount for r in parsed_messages(envelopes(spark, bodies), ["txn_id", "amount"]).collect()}
+    assert [found[str(i)] for i in range(len(amounts))] == [12.5, 7.0, 1000.0, None, None, None, None, None]

@@ -2,6 +2,7 @@
 batch result, restarts must neither lose nor repeat, and bad input must stop the strict job."""
 
 import json
+import shutil
 import os
 
 import pytest
@@ -134,10 +135,10 @@ def test_late_count_stream_emits_running_totals(spark, scratch):
     query = finish(jobs.late_count_job(_stream(spark, f"{scratch}/in"), out, 10, "10 seconds", until_caught_up=True))
     log = spark.read.parquet(out.sink).where(F.unix_micros("window_start") == base).orderBy("batch_id")
     totals = [r["count"] for r in log.collect()]
-    assert totals[0] == 2 and totals[-1] in (3, 4) and totals == sorted(totals)
+    assert totals[0] == 2 and totals[-1] == 4 and totals == sorted(totals)
     final = jobs.latest_totals(spark, out, ["country"]).where(F.unix_micros("window_start") == base).first()
     assert final["count"] == totals[-1]
-    assert dropped_by_watermark(query) == 5 - totals[-1]  # rows of window [0, 10) that came too late
+    assert dropped_by_watermark(query) == 1  # i; Spark applies a batch's watermark one batch later, so g still counts
 
 
 def test_window_job_on_an_empty_stream(spark, scratch):
@@ -182,3 +183,32 @@ def test_typed_landing_lands_each_message_once_across_restart(spark, scratch):
     finish(jobs.ingest_typed(spark, _stream(spark, f"{scratch}/in"), out, until_caught_up=True))
     landed = spark.read.parquet(out.sink)
     assert landed.count() == 30 and landed.select("message_id").distinct().count() == 30
+
+
+def test_messages_hours_late_are_kept_and_redeliveries_dropped(spark, scratch):
+    body = json.dumps({"txn_id": "x", "country": "IN"})
+    late = ("late", T0 - 7 * 3600 * SEC, body)
+    _write_batches(spark, f"{scratch}/in", [[("a", T0, body)], [("b", T0 + 60 * SEC, body)], [late], [("c", T0 + 90 * SEC, body), late, ("a", T0, body)]])
+    out = jobs.Outputs(f"{scratch}/sink", f"{scratch}/ck")
+    finish(jobs.stream_rows(_stream(spark, f"{scratch}/in"), out, lambda rows: rows.select("message_id"), ["country"], until_caught_up=True))
+    assert sorted(r.message_id for r in out.read(spark).collect()) == ["a", "b", "c", "late"]
+
+
+def test_an_event_in_an_open_window_is_counted_though_the_watermark_is_past_it(spark, scratch):
+    base = (T0 // (10 * SEC)) * 10 * SEC
+    body = json.dumps({"txn_id": "x", "country": "IN"})
+    _write_batches(spark, f"{scratch}/in", [[("a", base + 1 * SEC, body)], [("b", base + 18 * SEC, body)], [("c", base + 18 * SEC, body)], [("d", base + 5 * SEC, body)]])
+    out = jobs.Outputs(f"{scratch}/sink", f"{scratch}/ck")
+    finish(jobs.late_count_job(_stream(spark, f"{scratch}/in"), out, 10, "10 seconds", until_caught_up=True))
+    totals = {r["window_start"].second % 20 - base // SEC % 20: r["count"] for r in jobs.latest_totals(spark, out, ["country"]).collect()}
+    assert sorted(totals.values()) == [2, 2]
+
+
+def test_a_new_checkpoint_at_an_old_path_keeps_all_rows(spark, scratch):
+    dim = spark.createDataFrame([("IN", "India", "INR")], "country string, full_name string, currency string")
+    create_enriched_table(spark, "enriched_new_checkpoint", f"{scratch}/table")
+    for i, rows in enumerate((_bodies(20)[:10], _bodies(20)[10:])):
+        _write_batches(spark, f"{scratch}/in{i}", [rows])
+        finish(jobs.enrich_to_table(spark, _stream(spark, f"{scratch}/in{i}"), dim, "enriched_new_checkpoint", f"{scratch}/ck", until_caught_up=True))
+        shutil.move(f"{scratch}/ck", f"{scratch}/old{i}")
+    assert read_enriched(spark, "enriched_new_checkpoint").count() == 20
