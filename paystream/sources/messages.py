@@ -34,7 +34,7 @@ ENVELOPE_SCHEMA = StructType(
 )
 
 
-MAX_BATCH_BYTES = "64g"  # of files in one micro-batch, so that a long backlog is replayed in steps
+MAX_BATCH_BYTES = 64 << 30  # of files in one micro-batch, so that a long backlog is replayed in steps
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,14 +48,15 @@ def message_stream(
     file_glob: str = f"{MESSAGES_TABLE}.parquet",
     max_files_per_trigger: int | None = None,
     recursive: bool = False,
+    schema: StructType = ENVELOPE_SCHEMA,
 ) -> DataFrame:
-    """Deliveries as a stream: Parquet files of envelopes that land in ``folder``.
+    """Deliveries as a stream: Parquet files of envelopes (or rows of ``schema``) that land in ``folder``.
 
     The file source is replayable and its offsets are checkpointed, so a restarted query neither
     skips nor repeats a file. A micro-batch takes ``max_files_per_trigger`` files, or
     files of up to ``MAX_BATCH_BYTES`` together if that is not given.
     """
-    reader = spark.readStream.schema(ENVELOPE_SCHEMA).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
     if max_files_per_trigger:  # Spark takes one of the two limits
@@ -66,17 +67,23 @@ def message_stream(
 
 
 def stored_message_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The stored ``txn_messages`` table replayed through the streaming file source.
+    """The stored ``txn_messages`` table replayed through the streaming file source."""
+    return stored_stream(spark, data_dir, MESSAGES_TABLE, ENVELOPE_SCHEMA, max_files_per_trigger)
+
+
+def stored_stream(spark: SparkSession, data_dir: str, table: str, schema: StructType | None = None,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stored table replayed through the streaming file source.
 
     The table may be one Parquet file or a folder of part files. The file source only takes
     folders, so a single file is read from its parent folder through a file-name filter.
     """
-    path = table_path(data_dir, MESSAGES_TABLE)
-    files = spark.read.parquet(path).inputFiles()
-    single = len(files) == 1 and files[0].rstrip("/").endswith(f"/{MESSAGES_TABLE}.parquet")
-    if single:
-        return message_stream(spark, data_dir, f"{MESSAGES_TABLE}.parquet", max_files_per_trigger)
-    return message_stream(spark, path, "*.parquet", max_files_per_trigger, recursive=True)
+    path = table_path(data_dir, table)
+    stored = spark.read.parquet(path)
+    files = stored.inputFiles()
+    single = len(files) == 1 and files[0].rstrip("/").endswith(f"/{table}.parquet")
+    folder, names = (data_dir, f"{table}.parquet") if single else (path, "*.parquet")
+    return message_stream(spark, folder, names, max_files_per_trigger, recursive=not single, schema=schema or stored.schema)
 
 
 def one_per_message(df: DataFrame, *columns: str, earliest: str | None = None) -> DataFrame:
