@@ -19,6 +19,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from paystream.functions.text import numeric_value
+from paystream.functions.timefmt import in_calendar
 
 PAYLOAD_TYPE = "array<map<string,variant>>"
 
@@ -156,8 +157,11 @@ def json_number_field(payload: Column, key: str) -> Column:
 
 
 def epoch_seconds_to_timestamp(seconds: Column) -> Column:
-    """Epoch seconds times 10^6, truncated toward zero to whole microseconds."""
-    return F.timestamp_micros((seconds * F.lit(1_000_000.0)).try_cast("long"))
+    """Epoch seconds times 10^6, truncated toward zero to whole microseconds.
+
+    A time outside the years 1 to 9999 is null, so milliseconds taken for seconds give no time.
+    """
+    return in_calendar(F.timestamp_micros((seconds * F.lit(1_000_000.0)).try_cast("long")))
 
 
 def error_reason(body: Column | str = "body", payload: Column | str = "payload",

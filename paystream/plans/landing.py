@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paystream.functions.text import numeric_value
+from paystream.functions.text import numeric_value, strip_space
+from paystream.functions.timefmt import landing_time, utc_date
 from paystream.operators import routing
 from paystream.operators.cogroup import cogroup
 from paystream.session import job_dir
@@ -46,6 +47,24 @@ def csv_route_to_files(spark: SparkSession, data_dir: str, out: str | None = Non
     return read_json_lines(spark, out, f"{_CSV_SCHEMA}, route string").select(*CSV_COLUMNS, "route")
 
 
+def csv_ingest_typed(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write every transaction line as a typed row of a table stored by UTC day; return the table.
+
+    Text fields stay as they are except for the stripped status. An amount that is no number and a
+    time in none of the known forms are null; neither drops the row.
+    """
+    out = out or job_dir(spark, "csv_typed")
+    lines = transactions(csv_lines(spark, data_dir))
+    typed = lines.select(
+        "file_name", "line_no", "transaction_id", "account_id", "customer_id", "transaction_type",
+        numeric_value(F.col("amount")).alias("amount"), "currency",
+        landing_time(F.col("transaction_timestamp")).alias("transaction_time"),
+        "merchant_name", "branch_code", strip_space(F.col("status")).alias("status"),
+    ).withColumn("event_date", utc_date(F.col("transaction_time")))
+    typed.hint("rebalance", "event_date").write.partitionBy("event_date").parquet(out)
+    return spark.read.schema(typed.schema).parquet(out)
+
+
 def csv_status_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transaction lines per raw status value (exact text)."""
     txns = transactions(csv_lines(spark, data_dir), keep=())
@@ -120,6 +139,26 @@ CSV_BAD_LINES_SQL = _SQL_LINES + (
     "SELECT file_name, line_no, line, CAST(len(f) AS INTEGER) AS field_count FROM body WHERE len(f) < 10"
 )
 
+CSV_TYPED_ROWS_SQL = _SQL_LINES + r"""
+, timed AS (
+    SELECT *, CASE
+        WHEN regexp_full_match(transaction_timestamp, '\d{4}-\d\d-\d\d(T\d\d:\d\d:\d\dZ| \d\d:\d\d:\d\d)')
+            THEN epoch_us(try_strptime(replace(rtrim(transaction_timestamp, 'Z'), 'T', ' '), '%Y-%m-%d %H:%M:%S'))
+        WHEN regexp_full_match(transaction_timestamp, '\d\d/\d\d/\d{4} \d\d:\d\d')
+            THEN epoch_us(try_strptime(transaction_timestamp, '%d/%m/%Y %H:%M'))
+        WHEN regexp_full_match(transaction_timestamp, '-?\d+') THEN TRY_CAST(transaction_timestamp AS BIGINT) * 1000000
+        END AS micros
+    FROM stripped
+)
+SELECT file_name, line_no, transaction_id, account_id, customer_id, transaction_type,
+       CASE WHEN regexp_matches(amount_s, '^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:nan|inf|infinity))$')
+            THEN CASE WHEN lower(amount_s) IN ('nan', '+nan', '-nan') THEN 'NaN'::DOUBLE ELSE TRY_CAST(amount_s AS DOUBLE) END
+            END AS amount,
+       currency, make_timestamp(micros) AS transaction_time, merchant_name, branch_code, status_s AS status,
+       CAST(make_timestamp(micros) AS DATE) AS event_date
+FROM timed
+"""
+
 CSV_SUCCESS_ROWS_SQL = _SQL_LINES + (
     "SELECT transaction_id, account_id, customer_id, transaction_type, amount, currency, "
     "transaction_timestamp, merchant_name, branch_code, status FROM txn WHERE status = 'SUCCESS'"

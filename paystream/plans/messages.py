@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paystream.functions.timefmt import utc_clock
+from paystream.functions.timefmt import utc_clock, utc_hour
 from paystream.operators import aggregates, enrich, lateness, routing, udfs, validation, windows, words
 from paystream.operators.messages import parsed_messages
 from paystream.sources import read_messages, read_table
@@ -40,6 +40,30 @@ def message_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def redelivery_latency_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC hour of event time: messages, redelivered ones, and how long their last delivery took.
+
+    Percentiles are delays that occur. They come from the number of messages per distinct delay, so
+    only those counts are sorted within an hour.
+    """
+    per_message = read_messages(spark, data_dir).groupBy("message_id").agg(
+        F.min(F.struct("received_at", "event_time")).alias("first"), F.max("received_at").alias("last"))
+    delay = F.unix_micros("last") - F.unix_micros("first.received_at")
+    counts = per_message.groupBy(utc_hour(F.col("first.event_time")).alias("hour_start"), delay.alias("delay")).agg(
+        F.count(F.lit(1)).alias("n"))
+    hour = Window.partitionBy("hour_start")
+    late = F.when(F.col("delay") > 0, F.col("n")).otherwise(0)
+    ranked = counts.withColumn("upto", F.sum(late).over(hour.orderBy("delay"))).withColumn("late", F.sum(late).over(hour))
+
+    def percentile(p: int) -> Column:
+        reached = (F.col("delay") > 0) & (F.col("upto") * 100 >= F.col("late") * p)
+        return (F.min(F.when(reached, F.col("delay"))) / 1e6).alias(f"p{p}_seconds")
+
+    return ranked.groupBy("hour_start").agg(
+        F.sum("n").alias("messages"), F.max("late").alias("redelivered"), percentile(50), percentile(90), percentile(99),
+        (F.max(F.when(F.col("delay") > 0, F.col("delay"))) / 1e6).alias("max_seconds"))
+
+
 def ingest_time_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivery unchanged, stamped with the processing time as ``ingest_time``."""
     return read_messages(spark, data_dir).withColumn("ingest_time", F.current_timestamp())
@@ -274,3 +298,17 @@ SELECT message_id, event_time,
        to_timestamp((epoch_us(event_time) // 10000000) * 10 + 10) AS window_end
 FROM txn_messages
 """
+
+REDELIVERY_LATENCY_SQL = """
+WITH m AS (
+    SELECT min({'r': received_at, 'e': event_time}).e AS event_time,
+           epoch_us(max(received_at)) - epoch_us(min(received_at)) AS delay
+    FROM txn_messages GROUP BY message_id
+)
+SELECT date_trunc('hour', event_time) AS hour_start, count(*) AS messages, count(*) FILTER (delay > 0) AS redelivered,
+       quantile_disc(delay, 0.5) FILTER (delay > 0) / 1e6 AS p50_seconds,
+       quantile_disc(delay, 0.9) FILTER (delay > 0) / 1e6 AS p90_seconds,
+       quantile_disc(delay, 0.99) FILTER (delay > 0) / 1e6 AS p99_seconds,
+       max(delay) FILTER (delay > 0) / 1e6 AS max_seconds
+FROM m GROUP BY ALL
+"""

@@ -17,7 +17,7 @@ from paystream.operators.messages import parsed_messages
 from paystream.session import job_dir
 from paystream.sinks.files import read_json_lines
 from paystream.sources import read_messages, read_table
-from paystream.sources.messages import stored_message_stream
+from paystream.sources.messages import stored_message_stream, stored_stream
 from paystream.streaming import jobs
 from paystream.streaming.control import finish, observed_totals
 
@@ -201,22 +201,38 @@ def dead_letter_reason_per_window(spark: SparkSession, data_dir: str) -> DataFra
     return jobs.window_result(spark, out, ["error_reason"], ["count"])
 
 
+def stream_country_hourly_totals(spark: SparkSession, data_dir: str, wait: str = "36500 days") -> DataFrame:
+    """Rows and amount per hour and country name of the enriched table.
+
+    Its files are in no order of time, so the replay keeps every hour open to its end; a live
+    stream takes a ``wait`` of hours.
+    """
+    out = _outputs(spark, "stream_country_hourly_totals")
+    finish(jobs.hourly_totals(stored_stream(spark, data_dir, "enriched_txn"), out, wait, **_bounded(spark)))
+    totals = jobs.window_result(spark, out, ["country_full_name"], ["txn_count", "amount_sum"])
+    return totals.withColumnRenamed("window_start", "hour_start").drop("window_end")
+
+
 # ---------------------------------------------------------------- sessions
 
 
-def stream_session_sum(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Amount per country session ending after 15 seconds without a message.
+def _session_query(spark: SparkSession, data_dir: str, name: str, key: str) -> DataFrame:
+    out = _outputs(spark, name)
+    finish(jobs.session_job(_replay(spark, data_dir), out, key, **_bounded(spark)))
+    return jobs.session_result(spark, out, key)
 
-    Computed with the skew-safe batch sessionizer over the stored stream, so a country that holds
-    most messages is still split across tasks.
-    """
-    msgs = parsed_messages(read_messages(spark, data_dir), ["country", "amount_or_zero"])
-    return sessions.sessions(msgs, ["country"], 15, "amount_or_zero").select(
-        "country", "session_start", "session_end", "amount_sum")
+
+def stream_session_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Amount per country session ending after 15 seconds without a message."""
+    return _session_query(spark, data_dir, "stream_session_sum", "country").drop("messages")
 
 
 def account_session_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages and amount per account session ending after 15 idle seconds."""
-    msgs = parsed_messages(read_messages(spark, data_dir), ["account_id", "amount_or_zero"])
-    return sessions.sessions(msgs, ["account_id"], 15, "amount_or_zero").select(
-        "account_id", "session_start", "session_end", "messages", "amount_sum")
+    return _session_query(spark, data_dir, "account_session_sum", "account_id")
+
+
+def stored_sessions(spark: SparkSession, data_dir: str, key: str) -> DataFrame:
+    """The same sessions in batch, for backfills: a key that holds most messages is split over tasks."""
+    msgs = parsed_messages(read_messages(spark, data_dir), [key, "amount_or_zero"])
+    return sessions.sessions(msgs, [key], 15, "amount_or_zero")

@@ -172,6 +172,20 @@ def window_job(envelopes: DataFrame, out: Outputs, fields: list[str], keys: list
     return _to_parquet(result, out, "append", until_caught_up, every, state_partitions=state_partitions)
 
 
+def hourly_totals(enriched: DataFrame, out: Outputs, wait: str = DEFAULT_DELAY, until_caught_up: bool = False,
+                  every: str = "1 minute", state_partitions: int | None = None):
+    """Rows and amount of the enriched table per hour and country name, appended once an hour is complete.
+
+    An hour closes when a row ``wait`` later than its end has come; rows that come even later are
+    dropped and counted in the query's progress.
+    """
+    keep_state_on_disk(enriched.sparkSession)
+    rows = enriched.where(F.col("timestamp").isNotNull()).withWatermark("timestamp", wait)
+    totals = window_aggregate(rows, ["country_full_name"], [F.count(F.lit(1)).alias("txn_count"), F.sum("amount").alias("amount_sum")],
+                              3600, time_col="timestamp")
+    return _to_parquet(totals, out, "append", until_caught_up, every, state_partitions=state_partitions)
+
+
 def window_result(spark: SparkSession, out: Outputs, keys: list[str], aggs: list[str]) -> DataFrame:
     """Final windows of a finished bounded replay: emitted windows plus those still open."""
     emitted = out.read(spark).select("window_start", "window_end", *keys, *aggs)
@@ -188,8 +202,10 @@ def session_job(envelopes: DataFrame, out: Outputs, key: str, gap_s: int = 15, v
     """Sessions per ``key`` ending after ``gap_s`` seconds of silence, with message count and sum.
 
     Spark merges sessions that touch, so the gap is shortened by one microsecond; the stored end is
-    corrected when results are read (:func:`session_result`).
+    corrected when results are read (:func:`session_result`). Each task merges its own sessions before the
+    shuffle, so a busy key sends few rows.
     """
+    envelopes.sparkSession.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
     rows = parsed_stream(envelopes, [key, value], delay=delay)
     gap = F.session_window("event_time", f"{gap_s * 1_000_000 - SESSION_GAP_EXCLUSIVE} microseconds")
     agg = rows.groupBy(gap.alias("session_window"), key).agg(
@@ -395,8 +411,8 @@ def ingest_typed(spark: SparkSession, envelopes: DataFrame, out: Outputs, until_
     """Land parsed messages as a typed table of the declared fields plus the raw body text.
 
     Each message is landed once, with its earliest ``received_at``: a micro-batch keeps the
-    earliest delivery of each id, and ids already landed (looked up only in the days the batch
-    touches, which prunes the table's day folders) are left out. Batches are written under their
+    earliest delivery of each id, and ids already landed are left out. They are looked up from the
+    first to the last day of the batch, which prunes the table's day folders. Batches are written under their
     own ``batch`` partition with dynamic overwrite, so a retried batch replaces its own output.
     """
     fields = ["txn_id", "country", "status", "currency", "account_id", "amount", "payload_time"]
@@ -411,9 +427,9 @@ def ingest_typed(spark: SparkSession, envelopes: DataFrame, out: Outputs, until_
         first = first.where("parses").drop("parses").withColumn("event_date", utc_date(F.col("event_time")))
         landed = _landed(session, out.sink)
         if landed is not None:
-            landed = landed.select("message_id", "event_date", "batch")
-            days = first.select("event_date").distinct()
-            landed = landed.join(days, "event_date", "left_semi").where(F.col("batch") != F.lit(batch_id))
+            day = utc_date(F.col("event_time"))
+            days = batch.agg(F.min(day), F.max(day)).first()
+            landed = landed.where(F.col("event_date").between(*days) & (F.col("batch") != batch_id)).select("message_id", "event_date")
             first = first.join(landed, ["message_id", "event_date"], "left_anti")
         session.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         first.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").partitionBy("event_date", "batch").parquet(out.sink)

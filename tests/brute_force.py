@@ -100,7 +100,7 @@ def payload_time_micros(obj):
     x = float(v) * 1e6
     if math.isnan(x) or math.isinf(x):
         return None
-    return int(x)
+    return int(x) if -62_135_596_800 * SEC <= int(x) < 253_402_300_800 * SEC else None
 
 
 def window_start(micros: int, size_s: int) -> int:
