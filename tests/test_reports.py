@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paystream.functions.timefmt import landing_time
+from paystream.operators.udfs import combine_per_key
 from paystream.plans import reports, streams, tables
 from paystream.sinks.tables import ENRICHED_COLUMNS, write_day_country
 from paystream.sources import read_table
@@ -130,3 +131,16 @@ def test_landing_times(spark):
     }
     df = spark.createDataFrame([(k,) for k in cases], "t string").select("t", F.unix_seconds(landing_time(F.col("t"))).alias("s"))
     assert {r.t: r.s for r in df.collect()} == cases
+
+
+def test_each_task_sends_one_value_per_key(spark):
+    rows = spark.range(0, 4000, 1, 4).selectExpr("if(id % 2 = 0, 'even', null) AS k", "CAST(id AS DOUBLE) AS v")
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "100")
+    try:
+        # Counting instead of adding, the last step counts the values that tasks sent.
+        assert {tuple(r) for r in combine_per_key(rows, "k", "v", lambda xs: float(len(xs))).collect()} == {("even", 4.0), (None, 4.0)}
+        assert {tuple(r) for r in combine_per_key(rows, "k", "v", sum).collect()} == {("even", 3998000.0), (None, 4000000.0)}
+    finally:
+        spark.conf.set(key, before)
