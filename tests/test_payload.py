@@ -71,7 +71,7 @@ def test_typed_fields_follow_json_types(spark):
     assert got["m0"].pt == int(1773530793.785 * 1e6) and got["m0"].memo == "a  b\tc"
     assert got["m1"].country is None and math.isnan(got["m1"].amount) and got["m1"].pt is None and got["m1"].memo is None
     assert got["m2"].amount is None and got["m2"].amount_or_zero == 0.0 and got["m2"].status == "SUCCESS "
-    assert got["m2"].pt == int(1773530793785 * 1e6)  # milliseconds are still read as seconds
+    assert got["m2"].pt is None  # milliseconds, read as seconds, lie beyond the year 9999
     assert got["m3"].amount == 7.0 and got["m3"].pt is None and got["m3"].account_id == '{"x":1}'
 
 
