@@ -114,6 +114,17 @@ def as_text(value: Column, kind: Column) -> Column:
     )
 
 
+def written_number(body: Column, key: str, value: Column, kind: Column) -> Column:
+    """A number with a fraction, an exponent or very many digits as the body spells it (``12.50``), else null.
+
+    The parser keeps such a number's value, not its digits. They are taken from the last number that
+    follows ``key`` in the body and has this value.
+    """
+    spelled = F.regexp_extract_all(body, F.lit(rf'"{key}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    same = F.filter(spelled, lambda n: n.try_cast("double") == F.try_variant_get(value, "$", "double"))
+    return F.when(kind.isin("FLOAT", "DOUBLE") | kind.startswith("DECIMAL"), F.try_element_at(same, F.lit(-1)))
+
+
 def as_string(value: Column, kind: Column) -> Column:
     """The value only when it is a JSON string."""
     return F.when(kind == "STRING", F.try_variant_get(value, "$", "string"))
@@ -131,31 +142,6 @@ def as_json_number(value: Column, kind: Column) -> Column:
     return F.when(_is_number(kind), F.try_variant_get(value, "$", "double"))
 
 
-def _field(payload: Column, key: str, conversion) -> Column:
-    value = json_value(payload, key)
-    return conversion(value, json_kind(value))
-
-
-def text_field(payload: Column, key: str) -> Column:
-    """Strings as is, numbers (and other values) as their JSON text, null when absent or null."""
-    return _field(payload, key, as_text)
-
-
-def string_field(payload: Column, key: str) -> Column:
-    """The value only when it is a JSON string, else null."""
-    return _field(payload, key, as_string)
-
-
-def number_field(payload: Column, key: str) -> Column:
-    """A JSON number, or a string holding one, as double (NaN kept); otherwise null."""
-    return _field(payload, key, as_number)
-
-
-def json_number_field(payload: Column, key: str) -> Column:
-    """The value as double only when it is a JSON number; strings and null give null."""
-    return _field(payload, key, as_json_number)
-
-
 def epoch_seconds_to_timestamp(seconds: Column) -> Column:
     """Epoch seconds times 10^6, truncated toward zero to whole microseconds.
 

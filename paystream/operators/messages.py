@@ -53,7 +53,7 @@ def with_error_reason(envelopes: DataFrame, required: tuple[str, ...] = ("txn_id
 
 
 def with_fields(rows: DataFrame, fields: Iterable[str], keep: Iterable[str], payload: str = "payload") -> DataFrame:
-    """Project ``keep`` columns and the typed ``fields`` read from the ``payload`` column.
+    """Project ``keep`` columns and the typed ``fields`` read from the ``payload`` and ``body`` columns.
 
     Each payload value is looked up once and its JSON kind computed once, in separate
     projections, before the conversions that reference them several times.
@@ -62,9 +62,10 @@ def with_fields(rows: DataFrame, fields: Iterable[str], keep: Iterable[str], pay
     keep = list(keep)
     keys = sorted({FIELDS[f][0] for f in fields if f in FIELDS})
     p = F.col(payload)
-    step0 = rows.select(*keep, payload, P.has_repeated_keys(p).alias("_repeated"))
+    step0 = rows.select(*keep, payload, F.col("body").alias("_body"), P.has_repeated_keys(p).alias("_repeated"))
     step1 = step0.select(
         *keep,
+        "_body",
         *[P.json_value(p, k, F.col("_repeated")).alias(f"_v_{k}") for k in keys],
         *[OBJECT_FIELDS[f](p).alias(f) for f in fields if f in OBJECT_FIELDS],
     )
@@ -73,7 +74,11 @@ def with_fields(rows: DataFrame, fields: Iterable[str], keep: Iterable[str], pay
     for f in fields:
         if f in FIELDS:
             key, conv = FIELDS[f]
-            out.append(conv(F.col(f"_v_{key}"), F.col(f"_k_{key}")).alias(f))
+            value, kind = F.col(f"_v_{key}"), F.col(f"_k_{key}")
+            read = conv(value, kind)
+            if conv is P.as_text:
+                read = F.coalesce(P.written_number(F.col("_body"), key, value, kind), read)
+            out.append(read.alias(f))
         else:
             out.append(F.col(f))
     return step2.select(*keep, *out)

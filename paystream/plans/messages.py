@@ -113,15 +113,6 @@ def late_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return msgs.where("too_late").select("message_id", "event_time", "arrived_at", "watermark", "window_end")
 
 
-def stream_late_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Final per-country counts of 10-second windows that accept messages arriving until the
-    watermark passes the window end by 10 seconds, replayed exactly in arrival order."""
-    msgs = lateness.with_watermark_at_arrival(_parsed(spark, data_dir, "country", arrival=True), 10, 10)
-    return msgs.where(~F.col("too_late")).groupBy("window_start", "window_end", "country").agg(
-        F.count(F.lit(1)).alias("count")
-    )
-
-
 # ---------------------------------------------------------------- projections and filters
 
 

@@ -18,7 +18,7 @@ from paystream.session import job_dir
 from paystream.sinks.files import read_json_lines
 from paystream.sources import read_messages, read_table
 from paystream.sources.messages import stored_message_stream, stored_stream
-from paystream.streaming import jobs
+from paystream.streaming import jobs, late_counts
 from paystream.streaming.control import finish, observed_totals
 
 DEAD_LETTER_SCHEMA = "raw_payload string, error_reason string, window_start timestamp, event_date date"
@@ -30,12 +30,13 @@ def _outputs(spark: SparkSession, name: str) -> jobs.Outputs:
 
 
 def _state_partitions(spark: SparkSession) -> int:
-    """Shuffle and state partitions for a replay: one per core of the cluster, which grows with it.
+    """Shuffle and state partitions for a replay: what the session sets, else one per core.
 
-    Each stateful partition opens its own state store in every micro-batch, so a replay should
-    not inherit a partition count meant for much larger batch shuffles.
+    Each stateful partition opens its own state store in every micro-batch, so a replay does not
+    take Spark's built-in number for batch shuffles.
     """
-    return max(1, spark.sparkContext.defaultParallelism)
+    chosen = spark.conf.getAll.get("spark.sql.shuffle.partitions")
+    return int(chosen or spark.sparkContext.defaultParallelism)
 
 
 def _bounded(spark: SparkSession) -> dict:
@@ -160,6 +161,13 @@ def stream_tumbling_count(spark: SparkSession, data_dir: str) -> DataFrame:
                          {"count": F.count(F.lit(1))})
 
 
+def stream_late_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages per country in 10-second windows that accept late ones for 10 seconds more."""
+    out = _outputs(spark, "stream_late_count")
+    finish(late_counts.count_with_lateness(_replay(spark, data_dir), out, 10, 10, until_caught_up=True))
+    return jobs.latest_totals(spark, out, ["country"]).select("window_start", "window_end", "country", "count")
+
+
 def stream_sliding_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages per country in 30-second windows starting every 5 seconds."""
     return _window_query(spark, data_dir, "stream_sliding_count", ["country"], ["country"],

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import logging
+import sys
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
 
-_log = logging.getLogger("paystream.streaming")
-
 
 def with_trigger(writer: DataStreamWriter, until_caught_up: bool, every: str) -> DataStreamWriter:
     """``availableNow`` for a bounded replay (all data now, in rate-limited batches), else a
@@ -66,7 +64,7 @@ def dropped_by_watermark(query: StreamingQuery) -> int:
 
 
 class MetricTotals(StreamingQueryListener):
-    """Sums the named ``observe`` metrics of one query over all its micro-batches and logs each
+    """Sums the named ``observe`` metrics of one query over all its micro-batches and reports each
     batch's counts and the running totals while the stream runs."""
 
     def __init__(self, name: str):
@@ -82,7 +80,7 @@ class MetricTotals(StreamingQueryListener):
             batch = {k: int(v or 0) for k, v in row.asDict().items()}
             for k, v in batch.items():
                 self.totals[k] = self.totals.get(k, 0) + v
-            _log.info("%s batch %s: %s; totals %s", self.name, event.progress.batchId, batch, self.totals)
+            print(f"{self.name} batch {event.progress.batchId}: {batch}; totals {self.totals}", file=sys.stderr)
 
     def onQueryIdle(self, event):
         pass

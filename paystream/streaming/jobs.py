@@ -100,7 +100,7 @@ def _to_parquet(df: DataFrame, out: Outputs, mode: str, until_caught_up: bool, e
     return start(with_trigger(writer, until_caught_up, every), df.sparkSession, state_partitions)
 
 
-def _landed(spark: SparkSession, path: str) -> DataFrame | None:
+def landed_rows(spark: SparkSession, path: str) -> DataFrame | None:
     """The rows landed by earlier batches, or None before the first batch wrote any."""
     try:
         return spark.read.parquet(path)
@@ -248,9 +248,8 @@ def late_count_job(envelopes: DataFrame, out: Outputs, size_s: int = 10, latenes
 
 def _clean_countries(envelopes: DataFrame, delay: str) -> DataFrame:
     """One delivery per message, kept when the message is clean, with its country."""
-    rows = with_payload(envelopes).select(
-        "message_id", "event_time", P.error_reason().isNull().alias("clean"),
-        P.text_field(F.col("payload"), "country").alias("country"))
+    labels = with_payload(envelopes).withColumn("clean", P.error_reason().isNull())
+    rows = with_fields(labels, ["country"], ["message_id", "event_time", "clean"])
     return drop_redeliveries(rows, delay).where("clean").drop("clean")
 
 
@@ -272,8 +271,8 @@ def reject_window_counts(envelopes: DataFrame, out: Outputs, size_s: int = 10, d
 
 
 def latest_totals(spark: SparkSession, out: Outputs, keys: list[str]) -> DataFrame:
-    """Current total per window and key from an update-mode log written by :func:`late_count_job`."""
-    log = spark.read.parquet(out.sink)
+    """Current total per window and key from a log of updated totals (one ``batch_id`` folder per micro-batch)."""
+    log = out.read(spark)
     latest = F.max_by(F.struct(*[c for c in log.columns if c not in ("window_start", "batch_id", *keys)]), "batch_id")
     return log.groupBy("window_start", *keys).agg(latest.alias("_t")).select("window_start", *keys, "_t.*")
 
@@ -386,19 +385,14 @@ def enrich_stage_counts(spark: SparkSession, envelopes: DataFrame, dim: DataFram
     The counts are ``observe`` metrics on the stream, summed over batches by a listener; the
     enriched rows go to the ``noop`` sink.
     """
-    rows = with_payload(envelopes).select(
-        "message_id", "event_time", "payload",
-    )
-    rows = drop_redeliveries(rows, delay)
+    rows = drop_redeliveries(parsed_fields(envelopes, ["txn_id", "country", "amount"]), delay)
     observed = rows.observe(
         "stages",
         F.count(F.lit(1)).alias("received"),
-        F.count(F.col("payload")).alias("enriched"),
-        F.count(F.when(F.col("payload").isNull(), 1)).alias("failed"),
+        F.count_if("parses").alias("enriched"),
+        F.count_if(~F.col("parses")).alias("failed"),
     )
-    parsed = observed.where(F.col("payload").isNotNull()).select(
-        "message_id", P.text_field(F.col("payload"), "country").alias("country"))
-    enriched = lookup_enrich(parsed, dim)
+    enriched = lookup_enrich(observed.where("parses").select("message_id", "txn_id", "country", "amount"), dim)
     totals = MetricTotals("stages")
     spark.streams.addListener(totals)
     writer = enriched.writeStream.format("noop").option("checkpointLocation", checkpoint)
@@ -425,7 +419,7 @@ def ingest_typed(spark: SparkSession, envelopes: DataFrame, out: Outputs, until_
         session = batch.sparkSession
         first = one_per_message(batch, "event_time", "parses", *fields, "raw", earliest="received_at")
         first = first.where("parses").drop("parses").withColumn("event_date", utc_date(F.col("event_time")))
-        landed = _landed(session, out.sink)
+        landed = landed_rows(session, out.sink)
         if landed is not None:
             day = utc_date(F.col("event_time"))
             days = batch.agg(F.min(day), F.max(day)).first()

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paystream.plans import messages as M
+from paystream.plans import streams as S
 
 
 def _rows(df):
@@ -107,7 +108,7 @@ def test_windows_and_lateness(spark, data):
     assert sorted(r[0] for r in _rows(M.late_message_audit(spark, d))) == sorted(dropped)
     kept = collections.Counter((B.window_start(m["event_time"], 10), B.text(m["obj"], "country"))
                                for k, m in parsed.items() if k not in dropped)
-    assert _norm(_rows(M.stream_late_count(spark, d))) == _norm([(w, w + 10 * B.SEC, k, n) for (w, k), n in kept.items()])
+    assert _norm(_rows(S.stream_late_count(spark, d))) == _norm([(w, w + 10 * B.SEC, k, n) for (w, k), n in kept.items()])
 
 
 def test_approximations_within_bounds(spark, data):

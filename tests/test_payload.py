@@ -84,3 +84,12 @@ def test_only_plain_numbers_in_strings_are_amounts(spark):
     bodies = [f'{{"txn_id": "{i}", "country": "IN", "amount": "{a}"}}' for i, a in enumerate(amounts)]
     found = {r.txn_id: r.amount for r in parsed_messages(envelopes(spark, bodies), ["txn_id", "amount"]).collect()}
     assert [found[str(i)] for i in range(len(amounts))] == [12.5, 7.0, 1000.0, None, None, None, None, None]
+
+
+def test_numbers_read_as_text_keep_their_spelling(spark):
+    digits = "123456789012345678901234567890123456789012"
+    written = {"1": "1", "1.0": "1.0", "12.50": "12.50", "1e3": "1e3", "-0.10": "-0.10", digits: digits, '"1.0"': "1.0", "null": None}
+    bodies = [f'{{"memo": "\\"txn_id\\": 7.0", "txn_id" : {w}, "country": 2.50}}' for w in written]
+    bodies.append('{"txn_id": 1.0, "txn_id": 1.00}')
+    got = {r.message_id: (r.txn_id, r.country) for r in parsed_messages(envelopes(spark, bodies), ["txn_id", "country"]).collect()}
+    assert [got[f"m{i}"] for i in range(len(bodies))] == [(t, "2.50") for t in written.values()] + [("1.00", None)]

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from paystream.operators import sessions, windows
 from paystream.operators.messages import parsed_messages
 from paystream.sinks.tables import append_load, create_enriched_table, read_enriched
-from paystream.sources import message_stream
-from paystream.streaming import jobs
+from paystream.plans import streams
+from paystream.sources import message_stream, read_messages
+from paystream.streaming import jobs, late_counts
 from paystream.streaming.control import dropped_by_watermark, finish
 
 SEC = 1_000_000
@@ -212,3 +213,39 @@ def test_a_new_checkpoint_at_an_old_path_keeps_all_rows(spark, scratch):
         finish(jobs.enrich_to_table(spark, _stream(spark, f"{scratch}/in{i}"), dim, "enriched_new_checkpoint", f"{scratch}/ck", until_caught_up=True))
         shutil.move(f"{scratch}/ck", f"{scratch}/old{i}")
     assert read_enriched(spark, "enriched_new_checkpoint").count() == 20
+
+
+def test_late_messages_are_counted_until_the_watermark_passes_their_window(spark, scratch):
+    base = (T0 // (10 * SEC)) * 10 * SEC
+    body = json.dumps({"txn_id": "x", "country": "IN"})
+    # Made-up seconds of event time, in order of arrival. The window [0, 10) closes once 20 has been seen.
+    seconds = [[1, 12], [3, 18], [4, 21], [5, 9], [26]]
+    batches = [[(f"m{i}-{s}", base + s * SEC, body) for s in group] for i, group in enumerate(seconds)]
+    for i, rows in enumerate(batches):
+        received = {r[0]: base + (100 * i + n) * SEC for n, r in enumerate(rows)}
+        frame = envelopes(spark, rows).withColumn("received_at", F.timestamp_micros(F.create_map(
+            *[F.lit(x) for pair in received.items() for x in pair])[F.col("message_id")]))
+        frame.coalesce(1).write.parquet(f"{scratch}/in/b{i:03d}")
+    out = jobs.Outputs(f"{scratch}/sink", f"{scratch}/ck")
+    finish(late_counts.count_with_lateness(_stream(spark, f"{scratch}/in"), out, until_caught_up=True))
+    log = spark.read.parquet(out.sink).where(F.unix_micros("window_start") == base).orderBy("batch_id")
+    assert [(r["batch_id"], r["count"]) for r in log.collect()] == [(0, 1), (1, 2), (2, 3)]
+    assert sorted(r.message_id for r in late_counts.dropped_messages(spark, out).collect()) == ["m3-5", "m3-9"]
+
+
+def test_late_counts_are_the_same_for_any_cut_of_the_stream(spark, small, scratch):
+    stored = read_messages(spark, small)
+    cuts = stored.select(
+        F.percentile(F.unix_micros("received_at"), F.array(*[F.lit(q / 4) for q in range(1, 4)])).alias("q")).first().q
+    low = None
+    for i, high in enumerate([*cuts, None]):
+        at = F.unix_micros("received_at")
+        part = stored.where((F.lit(low is None) | (at > F.lit(low))) & (F.lit(high is None) | (at <= F.lit(high))))
+        part.coalesce(1).write.parquet(f"{scratch}/in/b{i:03d}")
+        low = high
+    out = jobs.Outputs(f"{scratch}/sink", f"{scratch}/ck")
+    finish(late_counts.count_with_lateness(_stream(spark, f"{scratch}/in"), out, until_caught_up=True))
+    columns = ["window_start", "window_end", "country", "count"]
+    got = jobs.latest_totals(spark, out, ["country"]).select(*columns)
+    whole = streams.stream_late_count(spark, small)
+    assert got.count() > 0 and got.exceptAll(whole).count() == 0 and whole.exceptAll(got).count() == 0
