@@ -11,6 +11,7 @@ import math
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 SEC = 1_000_000
 
@@ -163,3 +164,18 @@ def late_drops(msgs: list[dict], size_s=10, lateness_s=10):
             best = m["event_time"] if best is None else max(best, m["event_time"])
         i = j
     return dropped
+
+
+def rows_of(df):
+    """The rows of a frame as tuples, times in microseconds."""
+    cols = [F.unix_micros(c).alias(c) if t.startswith("timestamp") else F.col(c) for c, t in df.dtypes]
+    return [tuple(r) for r in df.select(*cols).collect()]
+
+
+def normal(rows):
+    """Rows in a fixed order, doubles rounded."""
+    def cell(x):
+        if isinstance(x, float):
+            return "NaN" if math.isnan(x) else round(x, 6)
+        return x
+    return sorted((tuple(cell(x) for x in r) for r in rows), key=repr)

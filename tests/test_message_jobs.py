@@ -12,19 +12,6 @@ from paystream.plans import messages as M
 from paystream.plans import streams as S
 
 
-def _rows(df):
-    cols = [F.unix_micros(c).alias(c) if t.startswith("timestamp") else F.col(c) for c, t in df.dtypes]
-    return [tuple(r) for r in df.select(*cols).collect()]
-
-
-def _norm(rows):
-    def cell(x):
-        if isinstance(x, float):
-            return "NaN" if math.isnan(x) else round(x, 6)
-        return x
-    return sorted((tuple(cell(x) for x in r) for r in rows), key=repr)
-
-
 @pytest.fixture(scope="module", params=["small", "odd"])
 def data(request, small, odd):
     d = small if request.param == "small" else odd
@@ -38,17 +25,17 @@ def data(request, small, odd):
 
 def test_validation_labels(spark, data):
     d, msgs, *_ = data
-    assert _norm(_rows(M.message_validation_labels(spark, d))) == _norm([(k, m["reason"]) for k, m in msgs.items()])
+    assert B.normal(B.rows_of(M.message_validation_labels(spark, d))) == B.normal([(k, m["reason"]) for k, m in msgs.items()])
 
 
 def test_country_amount_pairs_and_combine(spark, data):
     d, _, parsed, *_ = data
     exp = [(k, B.text(m["obj"], "country"), B.number_or_zero(m["obj"], "amount")) for k, m in parsed.items()]
-    assert _norm(_rows(M.country_amount_pairs(spark, d))) == _norm(exp)
+    assert B.normal(B.rows_of(M.country_amount_pairs(spark, d))) == B.normal(exp)
     totals = collections.defaultdict(float)
     for _, c, a in exp:
         totals[c] += a
-    assert _norm(_rows(M.user_combine_per_key(spark, d))) == _norm(totals.items())
+    assert B.normal(B.rows_of(M.user_combine_per_key(spark, d))) == B.normal(totals.items())
 
 
 def test_clean_and_filter_and_processor(spark, data):
@@ -60,8 +47,8 @@ def test_clean_and_filter_and_processor(spark, data):
         a = B.number_or_zero(m["obj"], "amount")
         if s == "SUCCESS" and a > 100:
             exp.append((k, B.text(m["obj"], "txn_id"), a, s))
-    assert _norm(_rows(M.clean_and_filter(spark, d))) == _norm(exp)
-    assert _norm(_rows(M.user_process_rows(spark, d))) == _norm(exp)
+    assert B.normal(B.rows_of(M.clean_and_filter(spark, d))) == B.normal(exp)
+    assert B.normal(B.rows_of(M.user_process_rows(spark, d))) == B.normal(exp)
 
 
 def test_enrichment_and_currency(spark, data):
@@ -72,43 +59,43 @@ def test_enrichment_and_currency(spark, data):
         hit = dim.get(c)
         exp.append((k, B.text(m["obj"], "txn_id"), c, B.number(m["obj"], "amount"),
                     hit["full_name"] if hit else "Unknown Country", hit["currency"] if hit else "USD"))
-    assert _norm(_rows(M.enriched_messages(spark, d))) == _norm(exp)
+    assert B.normal(B.rows_of(M.enriched_messages(spark, d))) == B.normal(exp)
     usd = []
     for k, m in parsed.items():
         a, c = B.number(m["obj"], "amount"), B.text(m["obj"], "currency")
         usd.append((k, a, c, None if a is None else a * rates.get(c, 1.0)))
-    assert _norm(_rows(M.convert_currency(spark, d))) == _norm(usd)
+    assert B.normal(B.rows_of(M.convert_currency(spark, d))) == B.normal(usd)
 
 
 def test_memo_tokens(spark, data):
     d, _, parsed, *_ = data
     words = [(k, t) for k, m in parsed.items() if isinstance(m["obj"].get("memo"), str) for t in m["obj"]["memo"].split(" ")]
-    assert _norm(_rows(M.memo_words(spark, d))) == _norm(words)
-    assert _norm(_rows(M.memo_long_words_upper(spark, d))) == _norm([(k, t.upper()) for k, t in words if len(t) > 3])
-    assert _norm(_rows(M.memo_word_counts(spark, d))) == _norm(collections.Counter(t for _, t in words).items())
+    assert B.normal(B.rows_of(M.memo_words(spark, d))) == B.normal(words)
+    assert B.normal(B.rows_of(M.memo_long_words_upper(spark, d))) == B.normal([(k, t.upper()) for k, t in words if len(t) > 3])
+    assert B.normal(B.rows_of(M.memo_word_counts(spark, d))) == B.normal(collections.Counter(t for _, t in words).items())
 
 
 def test_keyed_counts(spark, data):
     d, _, parsed, dim, _ = data
     countries = collections.Counter(B.text(m["obj"], "country") for m in parsed.values())
-    assert _norm(_rows(M.lookup_miss_counts(spark, d))) == _norm([(c, n, c in dim) for c, n in countries.items()])
+    assert B.normal(B.rows_of(M.lookup_miss_counts(spark, d))) == B.normal([(c, n, c in dim) for c, n in countries.items()])
     keys = collections.Counter(k for m in parsed.values() for k in m["obj"])
-    assert _norm(_rows(M.payload_key_counts(spark, d))) == _norm(keys.items())
+    assert B.normal(B.rows_of(M.payload_key_counts(spark, d))) == B.normal(keys.items())
     sums = collections.defaultdict(float)
     for m in parsed.values():
         sums[B.text(m["obj"], "account_id")] += B.number_or_zero(m["obj"], "amount")
-    assert _norm(_rows(M.account_amount_sum(spark, d))) == _norm(sums.items())
+    assert B.normal(B.rows_of(M.account_amount_sum(spark, d))) == B.normal(sums.items())
 
 
 def test_windows_and_lateness(spark, data):
     d, _, parsed, *_ = data
     c = B.tumbling_counts((m["event_time"], B.text(m["obj"], "status")) for m in parsed.values())
-    assert _norm(_rows(M.batch_window_count(spark, d))) == _norm([(w, w + 10 * B.SEC, k, n) for (w, k), n in c.items()])
+    assert B.normal(B.rows_of(M.batch_window_count(spark, d))) == B.normal([(w, w + 10 * B.SEC, k, n) for (w, k), n in c.items()])
     dropped = B.late_drops(list(parsed.values()))
-    assert sorted(r[0] for r in _rows(M.late_message_audit(spark, d))) == sorted(dropped)
+    assert sorted(r[0] for r in B.rows_of(M.late_message_audit(spark, d))) == sorted(dropped)
     kept = collections.Counter((B.window_start(m["event_time"], 10), B.text(m["obj"], "country"))
                                for k, m in parsed.items() if k not in dropped)
-    assert _norm(_rows(S.stream_late_count(spark, d))) == _norm([(w, w + 10 * B.SEC, k, n) for (w, k), n in kept.items()])
+    assert B.normal(B.rows_of(S.stream_late_count(spark, d))) == B.normal([(w, w + 10 * B.SEC, k, n) for (w, k), n in kept.items()])
 
 
 def test_approximations_within_bounds(spark, data):
