@@ -1,6 +1,6 @@
 """Lookup enrichment and currency conversion.
 
-Lookups are small dimension tables. They are broadcast only after their row count is checked
+Lookups are small dimension tables. They are broadcast only after their size is checked
 against a bound; a larger lookup falls back to a shuffled join, which stays correct. Keys must be
 unique, since a join would multiply a row where a dictionary lookup cannot.
 """
@@ -10,15 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 32 << 20
 
 UNKNOWN_COUNTRY = "Unknown Country"  # full name written on a lookup miss
 DEFAULT_CURRENCY = "USD"  # currency written on a lookup miss, and the rate-1.0 currency
 
 
-def bounded_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``dim`` for broadcast when it has at most ``max_rows`` rows; otherwise leave it as is."""
-    return F.broadcast(dim) if dim.limit(max_rows + 1).count() <= max_rows else dim
+def bounded_broadcast(dim: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark ``dim`` for broadcast when its rows, written as JSON, take at most ``max_bytes``; otherwise leave it as is."""
+    size = dim.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(dim) if size <= max_bytes else dim
 
 
 def lookup_enrich(
