@@ -2,8 +2,9 @@
 
 Every paragraph earns points for its length and its commas and passes them on to the elements around
 it, halved at each level. An element's points are discounted by the share of its text that is links.
-The element with most points holds the article; siblings with a fair share of its points belong to it.
-Elements that by tag, role or name are menus, adverts and the like take no part.
+The element with most points lies in the article. The page's own ``article`` or ``main`` around it tells
+where the article ends; on a page without one, everything belongs to it but rows of links. Elements that
+by tag, role or name are menus, adverts and the like take no part.
 """
 
 from __future__ import annotations
@@ -40,6 +41,8 @@ _UNWANTED_NAMES = set(
     " popup promo promotion recommended related replies reply respond share sharing sidebar signup skip social sponsor sponsored"
     " subscribe subscription toolbar widget".split()
 )
+#: So many links in a row, with less text between them than in them, are a menu.
+_MENU_LINKS = 3
 
 
 def _unwanted(tag: str, attributes: str, in_article: bool) -> bool:
@@ -111,8 +114,33 @@ class _Page:
         del self.stack[depth:]
 
 
-def _article(page: _Page) -> set[int]:
-    """The elements that hold the article: the best one and its related siblings."""
+def _menus(page: _Page) -> set[int]:
+    """The blocks that are menus by their links: blocks in a row that consist mostly of links."""
+    link = [0] * len(page.tags)  # the link around each element
+    for i in range(1, len(page.tags)):
+        link[i] = i if page.tags[i] == "a" else link[page.parents[i]]
+    blocks: dict[int, list] = {}
+    for element, block, text in page.pieces:
+        if size := len(text.strip()):
+            own = blocks.setdefault(block, [0, 0, set()])
+            own[0] += size
+            if link[element]:
+                own[1] += size
+                own[2].add(link[element])
+    menus, row, links = set(), [], set()
+    for block, (size, linked, own) in [*blocks.items(), (0, (1, 0, set()))]:
+        if linked > size / 2:
+            row.append(block)
+            links |= own
+        else:
+            if len(links) >= _MENU_LINKS:
+                menus.update(row)
+            row, links = [], set()
+    return menus
+
+
+def _article(page: _Page) -> tuple[int, set[int]] | None:
+    """The element that holds the whole article, and the blocks in it that are menus."""
     n = len(page.tags)
     length, linked, points = [0] * n, [0] * n, [0.0] * n
     blocks: dict[int, list] = {}
@@ -139,16 +167,14 @@ def _article(page: _Page) -> set[int]:
     scores = [p * (1 - k / s) if s else 0.0 for p, k, s in zip(points, linked, length)]
     best = max(range(n), key=scores.__getitem__)
     if not scores[best]:
-        return set()
-    holder = best
-    while holder > 0 and page.tags[holder] != "article":
-        holder = page.parents[holder]
-    if holder > 0:  # the page itself says where the article begins and ends
-        return {holder}
-    fair = max(3.0, scores[best] / 5)
-    parent = page.parents[best]
-    heads = {"h1", "h2"}
-    return {best} | {i for i in range(1, n) if page.parents[i] == parent >= 0 and (scores[i] >= fair or page.tags[i] in heads or (page.tags[i] == "p" and length[i] > 80 and linked[i] < length[i] / 4))}
+        return None
+    around = [best]
+    while around[-1] > 0:
+        around.append(page.parents[around[-1]])
+    for holder in around:
+        if page.tags[holder] == "article":  # the page itself says where the article begins and ends
+            return holder, set()
+    return next((i for i in around if page.tags[i] == "main"), 0), _menus(page)
 
 
 def main_text(html: str | None) -> str:
@@ -157,13 +183,13 @@ def main_text(html: str | None) -> str:
     Inside a block, character references are decoded and white space becomes one space.
     """
     page = _Page(html or "")
-    chosen = _article(page)
+    holder, menus = _article(page) or (-1, set())
     kept = [False] * len(page.tags)
     for i, parent in enumerate(page.parents):
-        kept[i] = i in chosen or (parent >= 0 and kept[parent])
+        kept[i] = i == holder or (parent >= 0 and kept[parent])
     blocks: dict[int, list[str]] = {}
     for element, block, text in page.pieces:
-        if kept[element]:
+        if kept[element] and block not in menus:
             blocks.setdefault(block, []).append(text)
     lines = (" ".join(unescape("".join(texts)).split()) for texts in blocks.values())
     return "\n".join(line for line in lines if line)

@@ -29,6 +29,18 @@ def test_main_text_of_odd_pages(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize("around", ["<body>{}</body>", "<body><p>Not the article</p><main>{}</main></body>"])
+def test_main_text_keeps_all_parts_of_an_article_without_its_own_element(around):
+    long = "One, two, three, four, " + "word " * 75 + "end."
+    parts = [long] * 6 + ["A part", "Short, but part of it.", "first", "second", "See the report"]
+    menu = "".join(f"<div><a href=/{i}>Topic {i}</a></div>" for i in range(5))
+    html = (
+        f"{menu}<div><section>{''.join(f'<p>{p}</p>' for p in parts[:6])}</section><h3>{parts[6]}</h3><section><p>{parts[7]}</p></section>"
+        f"<ul><li>{parts[8]}<li>{parts[9]}</ul></div><p><a href=/r>{parts[10]}</a></p><nav>Menu</nav>"
+    )
+    assert main_text(around.format(html)) == "\n".join(parts)
+
+
 def test_main_text_column(table):
     out = extract_main_text(table([(1, "<p>a", "old"), (2, None, "old")], "id int, html string, text string")).collect()
     assert {r["id"]: r["text"] for r in out} == {1: "a", 2: ""}
