@@ -16,17 +16,27 @@ from pyspark.sql import functions as F
 ROUNDS = 10
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+_ADDRESS = rf"(?<![\w.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\w|\.\d)"
+_SECURITY = r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])"
+_PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)"
+_CARD = r"(?<![\w-])(?:\d{13,19}|6\d{3}(?:[ -]\d{4}){3}[ -]\d{3}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})(?![\w-])"
+#: A number after a phone number is not part of it if it is a value of its own.
+_OTHER = rf"{_ADDRESS}|{_SECURITY}|{_PHONE}|{_CARD}|(?<![\w./-])(?:\d{{4}}-\d\d-\d\d|\d\d[./]\d\d[./]\d{{4}})(?!\w)"
+#: With a plus sign and country code, 8 to 15 digits in any grouping.
+_INTERNATIONAL = rf"(?<![\w+])\+[1-9](?:(?:[ ./()-]{{1,3}}(?!{_OTHER}))?\d){{7,14}}(?!\w)"
 #: What each kind looks like. A value never starts or ends inside a longer word or number.
 PATTERNS = {
     "mail": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+",
     "date": r"(?<![\w./-])(?:\d{4}-\d\d-\d\d|\d\d([./])\d\d\1\d{4})(?![\w/-]|\.\d)",
-    "address": rf"(?<![\w.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\w|\.\d)",
-    "security": r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)",
-    "card": r"(?<![\w-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?![\w-])",
+    "address": _ADDRESS,
+    "security": _SECURITY,
+    "phone": f"(?:{_PHONE}|{_INTERNATIONAL})",
+    "card": _CARD,
 }
 #: Prefixes under which card networks issue numbers.
-CARD_PREFIX = r"^(?:4|5[1-5]|2[2-7]|3[47]|6(?:011|4[4-9]|5))"
+CARD_PREFIX = r"^(?:2[2-7]|3[04-9]|[456]|8[12]|9792)"
+#: Country codes; those of three digits are all that begin otherwise.
+COUNTRY_CODE = r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 
 _FIRST_DAY = "1900-01-01"
 _DAYS = (17, 4297)  # 17 x 4297 days make up the years 1900 to 2099
@@ -79,17 +89,22 @@ def _refilled(value: Column, digits: Column) -> Column:
 
 
 def _card(value: Column, key: str) -> Column:
-    digits = _digits(value)
+    """Three digits after four groups of four belong to the card number only if its check digit says so."""
     luhn = lambda number: F.call_function("luhn_check", number)
+    alone = value.rlike(r"^\d{4}(?:[ -]\d{4}){3}[ -]\d{3}$") & ~luhn(_digits(value))
+    value, rest = F.when(alone, F.substring(value, 1, 19)).otherwise(value), F.when(alone, F.substring(value, 20, 4)).otherwise("")
+    digits = _digits(value)
     body = F.concat(F.substring(digits, 1, 4), _permuted_digits(F.substring(digits, F.lit(5), F.length(digits) - 5), key, "card"))
     check = F.filter(F.array(*[F.lit(str(d)) for d in range(10)]), lambda d: luhn(F.concat(body, d)))
-    return F.when(digits.rlike(CARD_PREFIX) & luhn(digits), _refilled(value, F.concat(body, F.get(check, F.lit(0)))))
+    return F.when(digits.rlike(CARD_PREFIX) & luhn(digits), F.concat(_refilled(value, F.concat(body, F.get(check, F.lit(0)))), rest))
 
 
 def _phone(value: Column, key: str) -> Column:
+    """The country code stays, and so does a zero in brackets after it, which is not dialled from abroad."""
     digits = _digits(value)
-    country = F.length(digits) - 10
-    return _refilled(value, F.concat(F.substring(digits, F.lit(1), country), _permuted_digits(F.substring(digits, country + 1, F.lit(10)), key, "phone")))
+    code = F.length(F.regexp_extract(digits, COUNTRY_CODE, 0)) + value.rlike(r"^\+\d{1,3}[ .-]?\(0\)").cast("int")
+    kept = F.when(value.startswith("+"), code).otherwise(0)
+    return _refilled(value, F.concat(F.substring(digits, F.lit(1), kept), _permuted_digits(F.substring(digits, kept + 1, F.length(digits)), key, "phone")))
 
 
 def _address(value: Column, key: str) -> Column:

@@ -59,6 +59,22 @@ def test_pseudonyms_keep_formats_and_links(table):
     assert digits[0] == digits[1]
 
 
+def test_cards_of_all_networks_and_phones_of_all_countries(table):
+    # Made up for the test; the cards have a right check digit.
+    cards = ["6200000000000005", "3530111333300000", "30569309025904", "3056 930902 5904", "36700102000000", "38520000023237", "6759649826438453", "6212 3456 7890 1234 569"]
+    phones = ["+49 30 12345678", "+44 20 7946 0958", "+33 1 23 45 67 89", "+34 912 345 678", "+353 1 234 5678", "+493012345678", "+49 (0)30 12345678", "+49 (30) 1234-5678", "+1 (017) 555-7713"]
+    after = ["2021-02-30", "31.02.2021", "4539 5787 6362 1487"]
+    texts = [f"see {v}, ok" for v in cards + phones] + [f"+49 30 123456 {v}" for v in after] + ["6011 0009 9013 9424 123"]
+    found = [r.text for r in pseudonyms.pseudonymize(table(list(enumerate(texts)), "id int, text string"), "key").orderBy("id").collect()]
+    for old, new in zip(texts, found):
+        assert old != new and [c.isdigit() for c in old] == [c.isdigit() for c in new]
+    made = dict(zip(cards + phones, (t[4:-4] for t in found)))
+    assert all(made[p].startswith(p[: 4 if p.startswith("+353") else 2 if p.startswith("+1") else 3]) for p in phones)
+    assert len({"".join(filter(str.isdigit, made[p].replace("(0)", ""))) for p in phones if p.startswith("+49")}) == 1
+    assert made[cards[2]] == made[cards[3]].replace(" ", "")
+    assert all(t.endswith(f" {v}") for t, v in zip(found[-4:], [*after, "123"]))
+
+
 def test_invalid_values_and_odd_texts_stay(table):
     texts = ["4539578763621487", "1.2.3.4.5", "300.1.1.1", "2021-02-30", "000-12-3456", "a@b", "", None, "no data", "1" * 50_000]
     found = pseudonyms.pseudonymize(table(list(enumerate(texts)), "id int, text string"), "key").orderBy("id").collect()
