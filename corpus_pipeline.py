@@ -14,6 +14,8 @@ from paystream.session import materialize
 from paystream.sources import read_table
 
 SHARDS = 40
+#: Texts that share four fifths of their runs of five words count as one.
+LEAST_SIMILARITY = (80, 100)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -24,7 +26,7 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest id."""
-    return near_duplicates.drop_near_duplicates(docs)
+    return near_duplicates.drop_near_duplicates(docs, least_similarity=LEAST_SIMILARITY)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -31,9 +31,8 @@ from paystream.llm.shingles import shingle_set, space_words, word_hashes
 from paystream.session import materialize
 
 COORDINATES = 32
-#: Coordinates that must agree. Texts with a similarity of 0.85 agree on 27 of 32 on average and on fewer
-#: than 17 once in 300,000 times; texts below 0.8 are held to the same number and confirmed exactly.
-MATCHES = 17
+#: How often two texts just as alike as the threshold may agree on too few coordinates to be compared.
+MISSED = 1 / 250_000
 BLOCK_SHINGLES = 1_000_000
 
 _COLUMN = np.arange(1, COORDINATES + 1, dtype=np.uint64)[:, None]
@@ -41,6 +40,20 @@ _SEEDS = _COLUMN * np.uint64(0xC2B2AE3D27D4EB4F)
 _FACTORS = (_COLUMN * np.uint64(0x9FB21C651E98DF25)) | np.uint64(1)
 
 
+def least_matches(least_similarity: tuple[int, int]) -> int:
+    """Coordinates on which near duplicates agree, but for a share of ``MISSED`` of the pairs at the threshold.
+
+    Each coordinate agrees with the similarity as its probability: at 0.85 this gives 17 of 32, at 0.8 it
+    gives 14. Pairs that agree on as many by chance are confirmed exactly.
+    """
+    p, missed = least_similarity[0] / least_similarity[1], 0.0
+    for matches in range(COORDINATES):
+        missed += math.comb(COORDINATES, matches) * p**matches * (1 - p) ** (COORDINATES - matches)
+        if missed > MISSED:
+            return max(matches, 1)
+    return COORDINATES
+
+
 def signature(shingles: np.ndarray) -> np.ndarray:
     """The smallest value of each of ``COORDINATES`` permutations of the shingles' hashes."""
     least = np.full(COORDINATES, np.iinfo(np.uint64).max, np.uint64)
@@ -69,7 +82,7 @@ def signatures(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shin
     return docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_key"), sign(F.col(text)).alias("s")).select("doc_id", "text_key", "s.*")
 
 
-def families(signed: DataFrame, matches: int = MATCHES) -> DataFrame:
+def families(signed: DataFrame, matches: int) -> DataFrame:
     """``(text_key, family)`` of all distinct texts that may have a near duplicate among the others."""
     posts = signed.where("n_shingles > 0").dropDuplicates(["text_key"]).select("text_key", F.explode("signature").alias("value"))
     lists = posts.groupBy("value").agg(F.count("*").alias("texts")).where("texts > 1")
@@ -108,7 +121,7 @@ def _collisions(own: np.ndarray, starts: np.ndarray, rows: np.ndarray, n: int) -
     return np.bincount(np.concatenate([rows[starts[v] : starts[v + 1]] for v in shared]), minlength=n)
 
 
-def linked(texts: list[bytes], least_similarity: tuple[int, int], matches: int = MATCHES, shingle_words: int = 5) -> list[tuple[int, int]]:
+def linked(texts: list[bytes], least_similarity: tuple[int, int], shingle_words: int = 5) -> list[tuple[int, int]]:
     """Links that connect the near duplicates among ``texts``, by position.
 
     Two texts are near duplicates if their shingle sets' common part is at least ``least_similarity``
@@ -122,6 +135,7 @@ def linked(texts: list[bytes], least_similarity: tuple[int, int], matches: int =
     coordinate, first, holders = _merged([signature(s) for s in sets])
     group, links = np.arange(n), []
     over, under = least_similarity
+    matches = least_matches(least_similarity)
     for i in range(n):
         near = _collisions(coordinate[i * COORDINATES : (i + 1) * COORDINATES], first, holders, n) >= matches
         near &= group != group[i]
@@ -146,7 +160,7 @@ def near_duplicates(
     component. A null id is never the smallest of a group with other ids. Other columns are not read.
     """
     signed = materialize(signatures(docs, doc_id, text, shingle_words), "signatures")
-    family = materialize(families(signed), "families")
+    family = materialize(families(signed, least_matches(least_similarity)), "families")
     # One document stands for each distinct text; its text is fetched once.
     chosen = (
         signed.join(family, "text_key")

@@ -55,6 +55,21 @@ def test_near_duplicates_equal_brute_force(table, texts):
     assert sorted(r.doc_id for r in kept) == sorted(i for i, g in group.items() if g == i)
 
 
+def test_pipeline_drops_near_copies_from_four_fifths_on(spark, table):
+    import corpus_pipeline
+
+    base = [f"{w}{i}" for i, w in enumerate(made_up_words(3, 200))]
+    rows = [(n, " ".join("other" if i in range(10, 10 + 20 * n, 20) else w for i, w in enumerate(base)), None, None, None) for n in (0, 4, 9)]
+    likeness = [len(shingles(rows[0][1]) & shingles(t)) / len(shingles(rows[0][1]) | shingles(t)) for _, t, *_ in rows]
+    assert 0.8 <= likeness[1] < 0.85 and likeness[2] < 0.8
+    kept = dict(corpus_pipeline.STAGES)["near duplicates"](spark, table(rows, SCHEMA), "").collect()
+    assert sorted(r.doc_id for r in kept) == [0, 9]
+
+
+def test_agreeing_coordinates_follow_the_threshold():
+    assert [near_duplicates.least_matches((s, 100)) for s in (0, 80, 85, 100)] == [1, 14, 17, 32]
+
+
 def test_large_family_is_cut_into_blocks(table, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 300)
     base = made_up_words(1, 100)
