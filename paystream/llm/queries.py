@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paystream.llm import chat, contamination, hosts, language, main_text, mixing, near_duplicates, pseudonyms, sharding, sketches
+from paystream.llm import alignment, chat, contamination, hosts, language, main_text, mixing, near_duplicates, pseudonyms, ranking, sharding, sketches, vectors
 from paystream.session import materialize
 from paystream.sources import read_table
 
@@ -123,3 +123,20 @@ def text_likeness(texts: DataFrame) -> DataFrame:
         "fingerprint": F.col("_found.fingerprint"), "edited_fingerprint": edited.getField("fingerprint"),
         "near_edited": edited.getField("near"), "near_next": following.getField("near"),
     }).drop("_found")
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's number of near duplicates, its group of them and whether it is the one to keep."""
+    return vectors.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers stand for each other in each document, with a digest of the groups."""
+    aligned = alignment.align_chunks(read_table(spark, data_dir, "documents"), alignment.Tokenizers.read(spark))
+    named = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("")
+    return alignment.count_links(aligned.withColumn("groups", named)).withColumnRenamed("groups", "groups_sha256")
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranking.rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
