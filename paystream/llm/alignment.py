@@ -16,8 +16,8 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Iterable, Iterator
+from itertools import chain, islice
 from pathlib import Path
 from typing import NamedTuple
 
@@ -29,8 +29,10 @@ from pyspark.sql import functions as F
 from paystream.operators.enrich import bounded_broadcast
 from paystream.session import materialize
 
-#: Text of the documents that share a table of id pairs.
-CHUNK_BYTES = 16 << 20
+#: Text that is cut into units at a time.
+BLOCK_BYTES = 1 << 20
+#: Blocks of documents that share a table of id pairs.
+CHUNK_BLOCKS = 8
 #: Distinct units that a task remembers between chunks.
 UNITS_KEPT = 1_000_000
 
@@ -221,24 +223,29 @@ class Units:
         return "".join([names[s][c] for s, c in zip(side, code)]).split("\n")[:-1]
 
 
-def _align_chunk(known: Units, chunk: int, ids: list, id_type: pa.DataType, texts: list[str]) -> pa.RecordBatch:
-    """One row for each text, and a last one with the chunk's id pairs and how many of its texts hold each."""
+def read_texts(known: Units, texts: list[str]) -> Iterator[tuple[np.ndarray, str]]:
+    """The units and the written groups of each text; none if the tokens don't give back the text."""
     cut = [_UNITS.split(" " + t) if t and "▁" not in t else [] for t in texts]
     known.learn(list(set().union(*cut) - known.place.keys()))
-    units = [list(map(known.place.__getitem__, own)) for own in cut]
-    groups = [[known.groups[u] for u in own] for own in units]
-    units = [own if all(g) else [] for own, g in zip(units, groups)]
-    groups = [";".join(g) if own else "" for own, g in zip(units, groups)]
-    text = np.repeat(np.arange(len(texts)), [len(own) for own in units])
-    held = matrix(text, np.fromiter(chain.from_iterable(units), np.int64), np.ones(len(text), np.int64), len(texts))
-    counts = np.stack([np.bincount(held.rows(), held.values * known.counts[held.columns, i], len(texts)) for i in range(len(_COUNTS))]).astype(np.int64)
+    for own in cut:
+        units = np.fromiter(map(known.place.__getitem__, own), np.int32, len(own))
+        groups = [known.groups[u] for u in units.tolist()]
+        yield (units, ";".join(groups)) if all(groups) else (units[:0], "")
+
+
+def _align_chunk(known: Units, chunk: int, id_type: pa.DataType, ids: Iterable, texts: Iterable[tuple[np.ndarray, str]]) -> pa.RecordBatch:
+    """One row for each text, and a last one with the chunk's id pairs and how many of its texts hold each."""
+    units, groups = zip(*texts) if (texts := list(texts)) else ((np.zeros(0, np.int32),), ())
+    n = len(texts)
+    text = np.repeat(np.arange(n), [len(own) for own in units[:n]])
+    held = matrix(text, np.concatenate(units), np.ones(len(text), np.int64), n)
+    counts = np.stack([np.bincount(held.rows(), held.values * known.counts[held.columns, i], n) for i in range(len(_COUNTS))]).astype(np.int64)
     links = product(held, known.pairs)
     pairs, place = np.unique(links.columns, return_inverse=True)
 
     def lists(values: np.ndarray, ends: np.ndarray) -> pa.Array:
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
 
-    n = len(texts)
     last = np.append(links.starts, links.starts[-1])  # the last row has no text of its own
     only_last = np.append(np.zeros(n + 1, np.int64), len(pairs))
     return pa.RecordBatch.from_arrays(
@@ -263,21 +270,26 @@ def align_chunks(docs: DataFrame, files: Tokenizers, doc_id: str = "doc_id", tex
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        known, ids, texts, size, done, kind = Units(sent.value), [], [], 0, 0, pa.null()
-        task = TaskContext.get().partitionId() << 32
-        for batch in batches:
-            kind = batch.schema.field("doc_id").type
-            for own, value in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids.append(own)
-                texts.append(value.as_py() or "")
-                size += len(texts[-1])
-                if size >= CHUNK_BYTES:
-                    yield _align_chunk(known, task + done, ids, kind, texts)
-                    ids, texts, size, done = [], [], 0, done + 1
-                    if len(known.groups) > UNITS_KEPT:
-                        known.forget()
-        if texts:
-            yield _align_chunk(known, task + done, ids, kind, texts)
+        known, first = Units(sent.value), next(batches, None)
+
+        def blocks() -> Iterator[tuple[list, list[tuple[np.ndarray, str]]]]:
+            ids, texts, size = [], [], 0
+            for batch in chain([first], batches):
+                for own, value in zip(batch["doc_id"], batch["text"]):
+                    ids.append(own.as_py())
+                    texts.append(value.as_py() or "")
+                    size += len(texts[-1])
+                    if size >= BLOCK_BYTES:
+                        yield ids, list(read_texts(known, texts))
+                        ids, texts, size = [], [], 0
+            yield ids, list(read_texts(known, texts))
+
+        waiting, chunk = blocks() if first else iter(()), TaskContext.get().partitionId() << 32
+        while part := list(islice(waiting, CHUNK_BLOCKS)):
+            yield _align_chunk(known, chunk, first.schema.field("doc_id").type, *map(chain.from_iterable, zip(*part)))
+            chunk += 1
+            if len(known.groups) > UNITS_KEPT:
+                known.forget()
 
     plain = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     counts = ", ".join(f"{c} bigint" for c in _COUNTS)
