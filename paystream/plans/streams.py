@@ -19,7 +19,7 @@ from paystream.sinks.files import read_json_lines
 from paystream.sources import read_messages, read_table
 from paystream.sources.messages import stored_message_stream, stored_stream
 from paystream.streaming import jobs, late_counts
-from paystream.streaming.control import finish, observed_totals
+from paystream.streaming.control import finish
 
 DEAD_LETTER_SCHEMA = "raw_payload string, error_reason string, window_start timestamp, event_date date"
 
@@ -92,7 +92,7 @@ def lookup_enrich_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_ingest_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream landed as a typed table of the declared fields plus the raw body."""
     out = _outputs(spark, "message_ingest_typed")
-    finish(jobs.ingest_typed(spark, _replay(spark, data_dir), out, **_bounded(spark)))
+    finish(jobs.ingest_typed(_replay(spark, data_dir), out, **_bounded(spark)))
     return out.read(spark).select(
         "message_id", "event_time", "received_at", "txn_id", "country", "status", "currency",
         "account_id", "amount", "payload_time", "raw")
@@ -108,17 +108,8 @@ def message_decode_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages received, enriched and failed by the sinkless enrichment stream."""
     ck = job_dir(spark, "enrich_stage_counts")
-    dim = read_table(spark, data_dir, "country_dim")
-    query, totals = jobs.enrich_stage_counts(spark, _replay(spark, data_dir), dim, ck, **_bounded(spark))
-    try:
-        finish(query)
-    finally:
-        spark.streams.removeListener(totals)
-    t = observed_totals(query, "stages") or totals.totals
-    return spark.createDataFrame(
-        [(t.get("received", 0), t.get("enriched", 0), t.get("failed", 0))],
-        "received bigint, enriched bigint, failed bigint",
-    )
+    finish(jobs.enrich_stage_counts(_replay(spark, data_dir), read_table(spark, data_dir, "country_dim"), ck, **_bounded(spark)))
+    return jobs.stage_totals(spark, ck)
 
 
 # ---------------------------------------------------------------- dead letters
@@ -139,6 +130,7 @@ def dead_letter_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = jobs.console_window_counts(_replay(spark, data_dir), counts_ck, **_bounded(spark))
     finish(alerts)
     finish(counts)
+    jobs.print_open_counts(spark, counts_ck)
     return out.read(spark).select("message_id", "error_reason", "raw_payload")
 
 

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import sys
-
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from paystream.session import setting
 
 
 def with_trigger(writer: DataStreamWriter, until_caught_up: bool, every: str) -> DataStreamWriter:
@@ -20,13 +20,8 @@ def start(writer: DataStreamWriter, spark, state_partitions: int | None = None)
     so the session setting is only changed around the start and then put back."""
     if state_partitions is None:
         return writer.start()
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(int(state_partitions)))
-    try:
+    with setting(spark, "spark.sql.shuffle.partitions", int(state_partitions)):
         return writer.start()
-    finally:
-        spark.conf.set(key, before)
 
 
 def finish(query: StreamingQuery) -> StreamingQuery:
@@ -37,22 +32,6 @@ def finish(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def observed_totals(query: StreamingQuery, name: str) -> dict[str, int] | None:
-    """Sum of the ``observe`` metrics ``name`` over the batches the query still remembers, or None
-    when it has already forgotten some (then a listener's running totals are needed)."""
-    progress = [p for p in query.recentProgress if p.numInputRows is not None]
-    batch_ids = {p.batchId for p in progress}
-    if not progress or len(batch_ids) != max(batch_ids) + 1:
-        return None
-    totals: dict[str, int] = {}
-    for p in progress:
-        row = p.observedMetrics.get(name)
-        if row is not None:
-            for k, v in row.asDict().items():
-                totals[k] = totals.get(k, 0) + int(v or 0)
-    return totals
-
-
 def dropped_by_watermark(query: StreamingQuery) -> int:
     """Rows the query's stateful operators dropped as later than the watermark, over the batches
     it still remembers (the late-message report of a live lateness job)."""
@@ -63,32 +42,6 @@ def dropped_by_watermark(query: StreamingQuery) -> int:
     return total
 
 
-class MetricTotals(StreamingQueryListener):
-    """Sums the named ``observe`` metrics of one query over all its micro-batches and reports each
-    batch's counts and the running totals while the stream runs."""
-
-    def __init__(self, name: str):
-        self.name = name
-        self.totals: dict[str, int] = {}
-
-    def onQueryStarted(self, event):
-        pass
-
-    def onQueryProgress(self, event):
-        row = event.progress.observedMetrics.get(self.name)
-        if row is not None:
-            batch = {k: int(v or 0) for k, v in row.asDict().items()}
-            for k, v in batch.items():
-                self.totals[k] = self.totals.get(k, 0) + v
-            print(f"{self.name} batch {event.progress.batchId}: {batch}; totals {self.totals}", file=sys.stderr)
-
-    def onQueryIdle(self, event):
-        pass
-
-    def onQueryTerminated(self, event):
-        pass
-
-
 def foreach_partition_print(df: DataFrame, column: str) -> None:
     """Print one line per row on the executors that hold the rows (their stdout logs)."""
 

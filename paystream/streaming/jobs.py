@@ -2,14 +2,17 @@
 
 Each job takes a streaming DataFrame of envelopes (see :func:`paystream.sources.message_stream`)
 and writes to a sink with its own checkpoint, so a restarted job resumes where it stopped.
-Redeliveries are dropped by ``message_id``. Jobs without windows remember every id, so a message is
-kept however late it arrives. Windowed jobs forget an id once the watermark has passed its message by
-``delay``: their windows are final by then, and Spark reports what comes later as dropped rows.
+Redeliveries are dropped by ``message_id``. Jobs without windows look ids up in a ledger on shared storage
+(:mod:`paystream.streaming.batch_state`), so a message is kept however late it arrives, and executors hold no
+state. Windowed jobs forget an id once the watermark has passed its message by ``delay``: their windows are final
+by then, and Spark reports what comes later as dropped rows.
 """
 
 from __future__ import annotations
 
 import hashlib
+import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -23,11 +26,15 @@ from paystream.operators.enrich import lookup_enrich
 from paystream.operators.messages import parsed_fields, with_fields, with_payload
 from paystream.operators.validation import labelled
 from paystream.operators.windows import window_aggregate
+from paystream.session import intermediate_tables, materialize, setting
 from paystream.sinks.tables import ENRICHED_COLUMNS, append_load, require_table
 from paystream.sources.messages import one_per_message
-from paystream.streaming.control import MetricTotals, finish, foreach_partition_print, start, with_trigger
+from paystream.streaming.batch_state import BatchState, MessageLedger
+from paystream.streaming.control import finish, foreach_partition_print, start, with_trigger
 from paystream.streaming.drain import open_sessions, open_windows
 
+_log = logging.getLogger("paystream.streaming")
+
 DEFAULT_DELAY = "6 hours"
 
 
@@ -43,7 +50,8 @@ class Outputs:
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows the sink has committed (none when no micro-batch wrote anything)."""
         try:
-            return spark.read.parquet(self.sink)
+            rows = spark.read.parquet(self.sink)
+            return rows if self.schema is None else rows.select(*self.schema.names)
         except AnalysisException as missing:
             if self.schema is None or missing.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
                 raise
@@ -100,16 +108,6 @@ def _to_parquet(df: DataFrame, out: Outputs, mode: str, until_caught_up: bool, e
     return start(with_trigger(writer, until_caught_up, every), df.sparkSession, state_partitions)
 
 
-def landed_rows(spark: SparkSession, path: str) -> DataFrame | None:
-    """The rows landed by earlier batches, or None before the first batch wrote any."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as missing:
-        if missing.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return None
-        raise
-
-
 def _load_token(spark: SparkSession, checkpoint: str) -> str:
     """A load id prefix that stays the same across restarts from the same checkpoint.
 
@@ -120,17 +118,45 @@ def _load_token(spark: SparkSession, checkpoint: str) -> str:
     return hashlib.sha1(stored.encode()).hexdigest()[:12]
 
 
+def _each_message(deliveries: DataFrame, columns: list[str], checkpoint: str, handle: Callable[[DataFrame, int], None]):
+    """A writer that hands each message to ``handle(messages, batch_id)`` once, by its earliest delivery in its batch.
+
+    ``messages`` has ``message_id``, ``event_time``, ``received_at`` and ``columns``. They are stored before ``handle`` runs, so
+    bodies are parsed once whatever it does. A batch that is tried again holds the same messages.
+    """
+    ledger = MessageLedger(f"{checkpoint}/ledger")
+
+    def take(batch: DataFrame, batch_id: int) -> None:
+        with intermediate_tables(batch.sparkSession):
+            first = materialize(one_per_message(batch, "event_time", *columns, earliest="received_at"), "messages")
+            handle(ledger.untaken(first, batch_id), batch_id)
+
+    return deliveries.writeStream.option("checkpointLocation", checkpoint).foreachBatch(take)
+
+
+def _append_batch(rows: DataFrame, path: str, batch_id: int, file_format: str = "parquet", partition_by: tuple[str, ...] = (), **options) -> None:
+    """Write a batch's rows into partitions of its own, which it replaces when it is tried again."""
+    with setting(rows.sparkSession, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+        writer = rows.withColumn("batch_id", F.lit(batch_id)).write.format(file_format).options(**options)
+        writer.mode("overwrite").partitionBy(*partition_by, "batch_id").save(path)
+
+
 # ----------------------------------------------------------------------------- stateless jobs
 
 
-def stream_rows(envelopes: DataFrame, out: Outputs, build, fields: list[str],
-                envelope: tuple[str, ...] = ("event_time",), delay: str | None = None,
-                until_caught_up: bool = False, every: str = "10 seconds",
-                state_partitions: int | None = None):
+def stream_rows(envelopes: DataFrame, out: Outputs, build: Callable[[DataFrame], DataFrame], fields: list[str],
+                until_caught_up: bool = False, every: str = "10 seconds", state_partitions: int | None = None):
     """Parse, drop redeliveries, apply ``build`` (a DataFrame -> DataFrame step) and append the
-    rows to a Parquet sink (exactly once across restarts through the sink's commit log)."""
-    rows = parsed_stream(envelopes, fields, envelope, delay)
-    return _to_parquet(build(rows), out, "append", until_caught_up, every, state_partitions=state_partitions)
+    rows to a Parquet sink, each once across restarts."""
+    deliveries = parsed_fields(envelopes, fields)
+    typed = deliveries.select("message_id", "event_time", *fields, "received_at")
+    out.schema = build(envelopes.sparkSession.createDataFrame([], typed.schema)).schema
+
+    def append(messages: DataFrame, batch_id: int) -> None:
+        _append_batch(build(messages.where("parses").drop("parses")), out.sink, batch_id)
+
+    writer = _each_message(deliveries, ["parses", *fields], out.checkpoint, append)
+    return start(with_trigger(writer, until_caught_up, every), envelopes.sparkSession, state_partitions)
 
 
 def strict_decode(envelopes: DataFrame, out: Outputs, until_caught_up: bool = False,
@@ -286,46 +312,54 @@ def dead_letter_stream(envelopes: DataFrame, delay: str | None = None) -> DataFr
     return drop_redeliveries(rows, delay).where(F.col("error_reason").isNotNull())
 
 
-def dead_letter_files(envelopes: DataFrame, out: Outputs, delay: str | None = None,
-                      until_caught_up: bool = False, flush_every: str = "10 seconds",
+def _each_reject(envelopes: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]):
+    """Hand each rejected message to ``handle`` once; only rejects carry their payload along."""
+    reason = F.col("error_reason")
+    judged = labelled(envelopes).withColumn("raw_payload", F.when(reason.isNotNull(), F.col("raw_payload")))
+    judged = judged.select("message_id", "event_time", "received_at", "delivery_attempt", "raw_payload", "error_reason")
+    return _each_message(judged, ["raw_payload", "error_reason"], checkpoint, lambda rows, batch_id: handle(rows.where(reason.isNotNull()), batch_id))
+
+
+def dead_letter_files(envelopes: DataFrame, out: Outputs, until_caught_up: bool = False, flush_every: str = "10 seconds",
                       state_partitions: int | None = None):
     """Write rejects as JSON lines (every key, nulls included) in files grouped by UTC day.
 
-    Files are committed every ``flush_every``; the file sink's commit log makes a restart skip
-    batches it already wrote, so no reject is written twice.
+    Files are written every ``flush_every``. A batch replaces its own files when it is tried again, so no
+    reject is written twice.
     """
-    dead = dead_letter_stream(envelopes, delay).select(
-        "raw_payload", "error_reason",
-        F.window("event_time", "10 seconds").start.alias("window_start"),
-        utc_date(F.col("event_time")).alias("event_date"),
-    )
-    writer = (
-        dead.writeStream.format("json")
-        .option("ignoreNullFields", "false")
-        .option("path", out.sink)
-        .option("checkpointLocation", out.checkpoint)
-        .partitionBy("event_date")
-        .outputMode("append")
-    )
-    return start(with_trigger(writer, until_caught_up, flush_every), envelopes.sparkSession, state_partitions)
 
+    def write(dead: DataFrame, batch_id: int) -> None:
+        lines = dead.select("raw_payload", "error_reason", F.window("event_time", "10 seconds").start.alias("window_start"),
+                            utc_date(F.col("event_time")).alias("event_date"))
+        _append_batch(lines, out.sink, batch_id, "json", ("event_date",), ignoreNullFields="false")
+
+    return start(with_trigger(_each_reject(envelopes, out.checkpoint, write), until_caught_up, flush_every), envelopes.sparkSession, state_partitions)
 
-def dead_letter_alerts(envelopes: DataFrame, out: Outputs, delay: str | None = None,
-                       until_caught_up: bool = False, every: str = "10 seconds",
+
+def dead_letter_alerts(envelopes: DataFrame, out: Outputs, until_caught_up: bool = False, every: str = "10 seconds",
                        state_partitions: int | None = None):
     """One alert line per reject, printed by the executor that holds it, and kept in Parquet."""
-    alerts = dead_letter_stream(envelopes, delay).select("message_id", "error_reason", "raw_payload")
-    out.schema = alerts.schema
+    out.schema = StructType.fromDDL("message_id string, error_reason string, raw_payload string")
 
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        path = f"{out.sink}/batch={batch_id}"
-        batch.write.mode("overwrite").parquet(path)
-        batch = batch.sparkSession.read.schema(batch.schema).parquet(path)  # so that the batch is computed once
+    def emit(dead: DataFrame, batch_id: int) -> None:
+        _append_batch(dead.select(*out.schema.names), out.sink, batch_id)
         line = F.format_string("DEAD LETTER %s [%s]: %s", "message_id", "error_reason", "raw_payload")
-        foreach_partition_print(batch.select(line.alias("alert")), "alert")
+        foreach_partition_print(dead.select(line.alias("alert")), "alert")
 
-    writer = alerts.writeStream.option("checkpointLocation", out.checkpoint).foreachBatch(emit)
-    return start(with_trigger(writer, until_caught_up, every), envelopes.sparkSession, state_partitions)
+    return start(with_trigger(_each_reject(envelopes, out.checkpoint, emit), until_caught_up, every), envelopes.sparkSession, state_partitions)
+
+
+def print_clean_counts(counts: DataFrame) -> None:
+    """Print one line per window and country, on the executors that hold the counts."""
+    line = F.format_string("CLEAN %s %s: %d", F.col("window_start").cast("string"), "country", "count")
+    foreach_partition_print(counts.select(line.alias("line")), "line")
+
+
+def print_open_counts(spark: SparkSession, checkpoint: str) -> None:
+    """Print the counts of the windows that are still open when a replay by :func:`console_window_counts` has ended."""
+    pending = open_windows(spark, checkpoint, ["country"], ["count"])
+    if pending is not None:
+        print_clean_counts(pending)
 
 
 def console_window_counts(envelopes: DataFrame, checkpoint: str, delay: str = DEFAULT_DELAY,
@@ -334,80 +368,76 @@ def console_window_counts(envelopes: DataFrame, checkpoint: str, delay: str = DE
     """Clean messages per country and 10-second window, printed by the executors when complete."""
     counts = window_aggregate(_clean_countries(envelopes, delay), ["country"], [F.count(F.lit(1)).alias("count")], 10)
 
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        line = F.format_string("CLEAN %s %s: %d", F.col("window_start").cast("string"), "country", "count")
-        foreach_partition_print(batch.select(line.alias("line")), "line")
-
-    writer = counts.writeStream.option("checkpointLocation", checkpoint).outputMode("append").foreachBatch(emit)
+    writer = counts.writeStream.option("checkpointLocation", checkpoint).outputMode("append").foreachBatch(lambda batch, _: print_clean_counts(batch))
     return start(with_trigger(writer, until_caught_up, every), envelopes.sparkSession, state_partitions)
 
 
 # ----------------------------------------------------------------------------- enrichment
 
 
-def enriched_rows(envelopes: DataFrame, dim: DataFrame, delay: str | None = None) -> DataFrame:
-    """Parsed, deduplicated messages with a ``txn_id`` key, enriched into the table's columns."""
-    rows = parsed_stream(envelopes, ["txn_id", "country", "amount", "payload_time", "has_txn_id"], delay=delay)
-    rows = rows.where(F.col("has_txn_id") & F.col("txn_id").isNotNull())
-    enriched = lookup_enrich(rows, dim)
-    return enriched.withColumnRenamed("payload_time", "timestamp").select(*ENRICHED_COLUMNS)
-
-
 def enrich_to_table(spark: SparkSession, envelopes: DataFrame, dim: DataFrame, table: str, checkpoint: str,
-                    delay: str | None = None, until_caught_up: bool = False, every: str = "10 seconds",
-                    state_partitions: int | None = None, after_write=None):
+                    until_caught_up: bool = False, every: str = "10 seconds", state_partitions: int | None = None,
+                    after_write: Callable[[int], None] | None = None):
     """The main stream job: append enriched messages to the existing table ``table``.
 
-    Fails before starting when the table does not exist. Each micro-batch is written as its own
-    load (``load_id`` = checkpoint token + batch id) with dynamic partition overwrite, so a batch
-    that is retried after a crash replaces its own partial files and never touches earlier rows.
+    Messages without a ``txn_id`` are left out. Fails before starting when the table does not exist. Each
+    micro-batch is written as its own load (``load_id`` = checkpoint token + batch id) with dynamic partition
+    overwrite, so a batch that is retried after a crash replaces its own partial files and never touches earlier rows.
     ``after_write(batch_id)``, when given, runs after a batch's rows are written and before Spark
     commits the batch (for auditing, or to exercise a failure at that point).
     """
     require_table(spark, table)
-    rows = enriched_rows(envelopes, dim, delay)
+    fields = ["txn_id", "country", "amount", "payload_time", "has_txn_id"]
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        append_load(batch, table, f"{_load_token(spark, checkpoint)}-{batch_id:010d}")
+    def write_batch(messages: DataFrame, batch_id: int) -> None:
+        kept = messages.where(F.col("parses") & F.col("has_txn_id") & F.col("txn_id").isNotNull())
+        rows = lookup_enrich(kept, dim).withColumnRenamed("payload_time", "timestamp").select(*ENRICHED_COLUMNS)
+        append_load(rows, table, f"{_load_token(spark, checkpoint)}-{batch_id:010d}")
         if after_write is not None:
             after_write(batch_id)
 
-    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
+    writer = _each_message(parsed_fields(envelopes, fields), ["parses", *fields], checkpoint, write_batch)
     return start(with_trigger(writer, until_caught_up, every), envelopes.sparkSession, state_partitions)
 
 
-def enrich_stage_counts(spark: SparkSession, envelopes: DataFrame, dim: DataFrame, checkpoint: str,
-                        delay: str | None = None, until_caught_up: bool = False,
-                        every: str = "10 seconds",
-                        state_partitions: int | None = None) -> tuple[object, MetricTotals]:
-    """Enrichment without a sink; reports received, enriched and failed messages per batch.
+_STAGES = "received bigint, enriched bigint, failed bigint"
+
+
+def enrich_stage_counts(envelopes: DataFrame, dim: DataFrame, checkpoint: str, until_caught_up: bool = False,
+                        every: str = "10 seconds", state_partitions: int | None = None,
+                        after_write: Callable[[int], None] | None = None):
+    """Enrichment without a sink, which reports how many messages were received, enriched and failed.
 
-    The counts are ``observe`` metrics on the stream, summed over batches by a listener; the
-    enriched rows go to the ``noop`` sink.
+    The running totals are logged with each batch and stored with it (:func:`stage_totals`), so a restarted job
+    goes on from them, and a batch that is tried again counts once. ``after_write`` is as in :func:`enrich_to_table`.
     """
-    rows = drop_redeliveries(parsed_fields(envelopes, ["txn_id", "country", "amount"]), delay)
-    observed = rows.observe(
-        "stages",
-        F.count(F.lit(1)).alias("received"),
-        F.count_if("parses").alias("enriched"),
-        F.count_if(~F.col("parses")).alias("failed"),
-    )
-    enriched = lookup_enrich(observed.where("parses").select("message_id", "txn_id", "country", "amount"), dim)
-    totals = MetricTotals("stages")
-    spark.streams.addListener(totals)
-    writer = enriched.writeStream.format("noop").option("checkpointLocation", checkpoint)
-    return start(with_trigger(writer, until_caught_up, every),
-                 envelopes.sparkSession, state_partitions), totals
-
-
-def ingest_typed(spark: SparkSession, envelopes: DataFrame, out: Outputs, until_caught_up: bool = False,
-                 every: str = "10 seconds", state_partitions: int | None = None):
-    """Land parsed messages as a typed table of the declared fields plus the raw body text.
-
-    Each message is landed once, with its earliest ``received_at``: a micro-batch keeps the
-    earliest delivery of each id, and ids already landed are left out. They are looked up from the
-    first to the last day of the batch, which prunes the table's day folders. Batches are written under their
-    own ``batch`` partition with dynamic overwrite, so a retried batch replaces its own output.
+    totals = BatchState(f"{checkpoint}/totals", _STAGES)
+    fields = ["txn_id", "country", "amount"]
+
+    def count(messages: DataFrame, batch_id: int) -> None:
+        enriched = lookup_enrich(messages.where("parses").select("message_id", *fields), dim)
+        enriched.write.format("noop").mode("overwrite").save()
+        own = messages.agg(F.count("*").alias("received"), F.count_if("parses").alias("enriched"), F.count_if(~F.col("parses")).alias("failed"))
+        both = totals.before(own.sparkSession, batch_id).unionByName(own)
+        totals.leave(both.agg(*[F.sum(c).alias(c) for c in own.columns]), batch_id)
+        if after_write is not None:
+            after_write(batch_id)
+        _log.info("after batch %d: %s", batch_id, stage_totals(own.sparkSession, checkpoint).first())
+
+    writer = _each_message(parsed_fields(envelopes, fields), ["parses", *fields], checkpoint, count)
+    return start(with_trigger(writer, until_caught_up, every), envelopes.sparkSession, state_partitions)
+
+
+def stage_totals(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The totals of :func:`enrich_stage_counts` over all its runs."""
+    return BatchState(f"{checkpoint}/totals", _STAGES).latest(spark)
+
+
+def ingest_typed(envelopes: DataFrame, out: Outputs, until_caught_up: bool = False, every: str = "10 seconds",
+                 state_partitions: int | None = None):
+    """Land parsed messages as a typed table of the declared fields plus the raw body text, stored by UTC day.
+
+    Each message is landed once, with the earliest ``received_at`` of the batch that brought it.
     """
     fields = ["txn_id", "country", "status", "currency", "account_id", "amount", "payload_time"]
     rows = with_fields(
@@ -415,25 +445,16 @@ def ingest_typed(spark: SparkSession, envelopes: DataFrame, out: Outputs, until_
         fields, ["message_id", "event_time", "received_at", "delivery_attempt", "parses", "raw"],
     )
 
-    def land(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        first = one_per_message(batch, "event_time", "parses", *fields, "raw", earliest="received_at")
-        first = first.where("parses").drop("parses").withColumn("event_date", utc_date(F.col("event_time")))
-        landed = landed_rows(session, out.sink)
-        if landed is not None:
-            day = utc_date(F.col("event_time"))
-            days = batch.agg(F.min(day), F.max(day)).first()
-            landed = landed.where(F.col("event_date").between(*days) & (F.col("batch") != batch_id)).select("message_id", "event_date")
-            first = first.join(landed, ["message_id", "event_date"], "left_anti")
-        session.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        first.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").partitionBy("event_date", "batch").parquet(out.sink)
-
-    writer = rows.writeStream.option("checkpointLocation", out.checkpoint).foreachBatch(land)
+    def land(messages: DataFrame, batch_id: int) -> None:
+        typed = messages.where("parses").drop("parses").withColumn("event_date", utc_date(F.col("event_time")))
+        _append_batch(typed, out.sink, batch_id, partition_by=("event_date",))
+
+    writer = _each_message(rows, ["parses", *fields, "raw"], out.checkpoint, land)
     return start(with_trigger(writer, until_caught_up, every), envelopes.sparkSession, state_partitions)
 
 
 __all__ = [
     "Outputs", "dead_letter_alerts", "dead_letter_files", "drop_redeliveries", "enrich_stage_counts",
     "enrich_to_table", "finish", "ingest_typed", "late_count_job", "session_job", "session_result",
-    "stream_rows", "strict_decode", "window_job", "window_result", "console_window_counts",
+    "stage_totals", "stream_rows", "strict_decode", "window_job", "window_result", "console_window_counts",
 ]

@@ -4,91 +4,101 @@ Spark's own watermark moves once per micro-batch, so which late messages it drop
 stream is cut into batches. Here each message is judged by the watermark it met when it arrived (see
 :mod:`paystream.operators.lateness`), and the greatest event time seen is handed from batch to batch. The
 totals are thus the same for any cut, as long as batches hold the messages in order of arrival.
+
+From batch to batch the job keeps the messages of windows that may still change, and no others: once the
+watermark has passed a window, a redelivery of its messages is too late as well.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from paystream.functions.timefmt import utc_date
 from paystream.operators.lateness import with_watermark_at_arrival
 from paystream.operators.messages import parsed_fields
+from paystream.session import intermediate_tables, materialize
 from paystream.sources.messages import one_per_message
+from paystream.streaming.batch_state import BatchState
 from paystream.streaming.control import start, with_trigger
-from paystream.streaming.jobs import Outputs, landed_rows
+from paystream.streaming.jobs import Outputs
 
 _log = logging.getLogger("paystream.streaming")
 
 TOTALS_SCHEMA = "window_start timestamp, window_end timestamp, country string, count bigint, batch_id int"
+_OPEN = "message_id string, window_start timestamp, window_end timestamp, country string"
+_LATE = "message_id string, event_time timestamp, arrived_at timestamp, watermark timestamp, window_end timestamp"
 
 
 def count_with_lateness(envelopes: DataFrame, out: Outputs, size_s: int = 10, lateness_s: int = 10,
-                        until_caught_up: bool = False, every: str = "10 seconds"):
+                        until_caught_up: bool = False, every: str = "10 seconds",
+                        after_write: Callable[[str, int], None] | None = None):
     """Count messages per country and window until the watermark passes the window end by ``lateness_s``.
 
     Each micro-batch writes the new totals of the windows it changed below ``batch_id=<n>`` in the sink;
     the largest batch id of a window and country holds its current total
-    (:func:`paystream.streaming.jobs.latest_totals`). Every message is kept with its verdict beside the
-    sink, where ``too_late`` marks the dropped ones (:func:`dropped_messages`); their number is logged as a
-    warning. A retried batch replaces its own output.
+    (:func:`paystream.streaming.jobs.latest_totals`). Messages that came too late are kept beside the sink
+    (:func:`dropped_messages`), and their number is logged as a warning. A batch that is tried again after a
+    crash replaces its own output. ``after_write(name, batch_id)``, when given, runs after each table that a batch
+    writes (to exercise a failure at that point).
     """
-    out.schema = TOTALS_SCHEMA
+    out.schema = StructType.fromDDL(TOTALS_SCHEMA)
     rows = parsed_fields(envelopes, ["country"])
+    still_open = BatchState(f"{out.sink}-open", _OPEN)
+    progress = BatchState(f"{out.sink}-progress", "seen bigint, too_late bigint")
+    written = after_write or (lambda name, batch_id: None)
 
     def count(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        first = one_per_message(batch, "event_time", "parses", "country", earliest="received_at")
-        first = first.where("parses").withColumn("event_date", utc_date(F.col("event_time")))
-        seen = None
-        earlier = landed_rows(spark, _messages(out))
-        if earlier is not None:
-            # A redelivery has its message's event time, so only the days of this batch are looked up.
-            day = utc_date(F.col("event_time"))
-            days = batch.agg(F.min(day), F.max(day)).first()
-            known = earlier.where(F.col("event_date").between(*days) & (F.col("batch_id") < batch_id))
-            first = first.join(known.select("message_id", "event_date"), ["message_id", "event_date"], "left_anti")
-            seen = spark.read.parquet(_progress(out)).where(F.col("batch_id") < batch_id).agg(F.max("seen")).first()[0]
-
-        judged = with_watermark_at_arrival(first, lateness_s, size_s, seen=seen).select(
-            "message_id", "event_time", "arrived_at", "watermark", "window_start", "window_end", "country", "too_late", "event_date")
-        path = f"{_messages(out)}/batch_id={batch_id}"
-        judged.write.mode("overwrite").partitionBy("event_date").parquet(path)
-        judged = spark.read.schema(judged.schema).parquet(path)
-
-        new = judged.where(~F.col("too_late")).groupBy("window_start", "window_end", "country").agg(F.count(F.lit(1)).alias("new"))
-        totals = new.withColumnRenamed("new", "count")
-        if earlier is not None:
-            span = judged.agg(F.min("window_start"), F.max("window_start")).first()
-            before = spark.read.schema(TOTALS_SCHEMA).parquet(out.sink).where(
-                (F.col("batch_id") < batch_id) & F.col("window_start").between(*span))
-            before = before.groupBy(F.col("window_start").alias("_start"), F.col("country").alias("_country")).agg(F.max("count").alias("before"))
-            same = (F.col("window_start") == F.col("_start")) & F.col("country").eqNullSafe(F.col("_country"))
-            totals = new.join(before, same, "left").select(
-                "window_start", "window_end", "country", (F.col("new") + F.coalesce("before", F.lit(0))).alias("count"))
-        totals.write.mode("overwrite").parquet(f"{out.sink}/batch_id={batch_id}")
-
-        report = judged.agg(F.greatest(F.max(F.unix_micros("event_time")), F.lit(seen).cast("bigint")).alias("seen"),
-                            F.count(F.lit(1)).alias("messages"), F.count_if("too_late").alias("too_late"))
-        report.write.mode("overwrite").parquet(f"{_progress(out)}/batch_id={batch_id}")
-        dropped = spark.read.parquet(f"{_progress(out)}/batch_id={batch_id}").first()
-        if dropped["too_late"]:
-            _log.warning("batch %d: dropped %d of %d messages as too late", batch_id, dropped["too_late"], dropped["messages"])
+        with intermediate_tables(spark):
+            first = one_per_message(batch, "event_time", "parses", "country", earliest="received_at").where("parses")
+            known = still_open.before(spark, batch_id)
+            seen = (progress.before(spark, batch_id).first() or [None])[0]
+            first = first.join(known.select("message_id"), "message_id", "left_anti")
+            judged = materialize(with_watermark_at_arrival(first, lateness_s, size_s, seen=seen), "judged")
+            accepted = judged.where(~F.col("too_late")).select("message_id", "window_start", "window_end", "country")
+
+            both = known.withColumn("new", F.lit(False)).unionByName(accepted.withColumn("new", F.lit(True)))
+            totals = both.groupBy("window_start", "window_end", "country").agg(F.count("*").alias("count"), F.max("new").alias("new"))
+            totals.where("new").drop("new").write.mode("overwrite").parquet(f"{out.sink}/batch_id={batch_id}")
+            written("totals", batch_id)
+            accepted.select("message_id").write.mode("overwrite").parquet(f"{_counted(out)}/batch_id={batch_id}")
+            written("counted", batch_id)
+            late = judged.where("too_late").select("message_id", "event_time", "arrived_at", "watermark", "window_end")
+            late.write.mode("overwrite").parquet(f"{_late(out)}/batch_id={batch_id}")
+            written("late", batch_id)
+
+            now = judged.agg(F.max(F.unix_micros("event_time")), F.count_if("too_late")).first()
+            seen = max((t for t in (seen, now[0]) if t is not None), default=None)
+            closed = F.unix_micros("window_end") <= F.lit(None if seen is None else seen - lateness_s * 1_000_000).cast("bigint")
+            still_open.leave(both.where(~F.coalesce(closed, F.lit(False))).drop("new"), batch_id)
+            written("open", batch_id)
+            progress.leave(spark.createDataFrame([(seen, now[1])], progress.schema), batch_id)
+            written("progress", batch_id)
+            if now[1]:
+                _log.warning("batch %d: %d deliveries came too late", batch_id, now[1])
 
     writer = rows.writeStream.option("checkpointLocation", out.checkpoint).foreachBatch(count)
     return start(with_trigger(writer, until_caught_up, every), envelopes.sparkSession)
 
 
-def _messages(out: Outputs) -> str:
-    return f"{out.sink}-messages"
+def _counted(out: Outputs) -> str:
+    return f"{out.sink}-counted"
+
 
+def _late(out: Outputs) -> str:
+    return f"{out.sink}-late"
 
-def _progress(out: Outputs) -> str:
-    return f"{out.sink}-progress"
 
+def dropped_messages(spark: SparkSession, out: Outputs) -> DataFrame:
+    """The messages that :func:`count_with_lateness` dropped, each once, with the watermark it met at first.
 
-def dropped_messages(spark, out: Outputs) -> DataFrame:
-    """The messages that :func:`count_with_lateness` dropped, each with the watermark it met."""
-    return spark.read.parquet(_messages(out)).where("too_late").select("message_id", "event_time", "arrived_at", "watermark", "window_end")
+    A late redelivery of a message that was counted in time is not among them.
+    """
+    late = spark.read.schema(_LATE).parquet(_late(out))
+    first = late.groupBy("message_id").agg(F.min(F.struct("arrived_at", "event_time", "watermark", "window_end")).alias("f"))
+    counted = spark.read.schema("message_id string").parquet(_counted(out))
+    return first.select("message_id", "f.event_time", "f.arrived_at", "f.watermark", "f.window_end").join(counted, "message_id", "left_anti")

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from paystream.operators import sessions, windows
 from paystream.operators.messages import parsed_messages
 from paystream.sinks.tables import append_load, create_enriched_table, read_enriched
-from paystream.plans import streams
-from paystream.sources import message_stream, read_messages
+from paystream.plans import messages, streams
+from paystream.sources import message_stream, read_messages, read_table
 from paystream.streaming import jobs, late_counts
 from paystream.streaming.control import dropped_by_watermark, finish
 
@@ -84,11 +84,11 @@ def test_table_job_restart_writes_each_message_once(spark, scratch):
     rows.append(("noid", T0, json.dumps({"country": "IN"})))
     _write_batches(spark, f"{scratch}/in", [rows[:20], rows[20:40], rows[40:]])
     ck = f"{scratch}/ck"
-    first = jobs.enrich_to_table(spark, _stream(spark, f"{scratch}/in"), dim, table, ck, delay="1 hour", every="0 seconds")
+    first = jobs.enrich_to_table(spark, _stream(spark, f"{scratch}/in"), dim, table, ck, every="0 seconds")
     while first.lastProgress is None or first.lastProgress["batchId"] < 0:
         first.awaitTermination(0.05)
     first.stop()
-    finish(jobs.enrich_to_table(spark, _stream(spark, f"{scratch}/in"), dim, table, ck, delay="1 hour", until_caught_up=True))
+    finish(jobs.enrich_to_table(spark, _stream(spark, f"{scratch}/in"), dim, table, ck, until_caught_up=True))
     got = read_enriched(spark, table)
     ids = sorted(r.txn_id for r in got.collect())
     assert ids == sorted(["old"] + [f"t{i}" for i in range(60)])
@@ -103,11 +103,11 @@ def test_dead_letter_files_once_across_restart(spark, scratch):
             ("utf", T0 + 2 * SEC, b"\xff\xfe"), ("miss", T0 + 3 * SEC, json.dumps({"txn_id": "b"}))]
     _write_batches(spark, f"{scratch}/in", [rows[:2], rows[2:], [rows[1]]])
     out = jobs.Outputs(f"{scratch}/sink", f"{scratch}/ck")
-    first = jobs.dead_letter_files(_stream(spark, f"{scratch}/in"), out, delay="1 hour", flush_every="0 seconds")
+    first = jobs.dead_letter_files(_stream(spark, f"{scratch}/in"), out, flush_every="0 seconds")
     while first.lastProgress is None:
         first.awaitTermination(0.05)
     first.stop()
-    finish(jobs.dead_letter_files(_stream(spark, f"{scratch}/in"), out, delay="1 hour", until_caught_up=True))
+    finish(jobs.dead_letter_files(_stream(spark, f"{scratch}/in"), out, until_caught_up=True))
     got = spark.read.schema("raw_payload string, error_reason string, window_start timestamp, event_date date").json(out.sink)
     assert sorted((r.raw_payload, r.error_reason) for r in got.collect()) == [
         ("FFFE", "invalid_utf8"), ('{"txn_id": "b"}', "missing_required"), ("{bad", "malformed_json")]
@@ -163,10 +163,10 @@ def test_table_job_retry_after_write_before_commit_replaces_its_output(spark, sc
             raise RuntimeError("simulated crash after writing batch 1")
 
     with pytest.raises(StreamingQueryException):
-        finish(jobs.enrich_to_table(spark, _stream(spark, f"{scratch}/in"), dim, table, ck, delay="1 hour",
+        finish(jobs.enrich_to_table(spark, _stream(spark, f"{scratch}/in"), dim, table, ck,
                                     until_caught_up=True, after_write=crash_after_second_write))
     assert read_enriched(spark, table).count() == 30  # batch 1 is written but not committed
-    finish(jobs.enrich_to_table(spark, _stream(spark, f"{scratch}/in"), dim, table, ck, delay="1 hour",
+    finish(jobs.enrich_to_table(spark, _stream(spark, f"{scratch}/in"), dim, table, ck,
                                 until_caught_up=True))
     ids = sorted(r.txn_id for r in read_enriched(spark, table).collect())
     assert ids == sorted(f"t{i}" for i in range(45))
@@ -177,11 +177,11 @@ def test_typed_landing_lands_each_message_once_across_restart(spark, scratch):
     redelivery = ("m3", T0 + 3 * 2 * SEC + 3 * SEC, rows[3][2])
     _write_batches(spark, f"{scratch}/in", [rows[:10], rows[10:20] + [redelivery], rows[20:]])
     out = jobs.Outputs(f"{scratch}/sink", f"{scratch}/ck")
-    first = jobs.ingest_typed(spark, _stream(spark, f"{scratch}/in"), out, every="0 seconds")
+    first = jobs.ingest_typed(_stream(spark, f"{scratch}/in"), out, every="0 seconds")
     while first.lastProgress is None:
         first.awaitTermination(0.05)
     first.stop()
-    finish(jobs.ingest_typed(spark, _stream(spark, f"{scratch}/in"), out, until_caught_up=True))
+    finish(jobs.ingest_typed(_stream(spark, f"{scratch}/in"), out, until_caught_up=True))
     landed = spark.read.parquet(out.sink)
     assert landed.count() == 30 and landed.select("message_id").distinct().count() == 30
 
@@ -233,19 +233,73 @@ def test_late_messages_are_counted_until_the_watermark_passes_their_window(spark
     assert sorted(r.message_id for r in late_counts.dropped_messages(spark, out).collect()) == ["m3-5", "m3-9"]
 
 
-def test_late_counts_are_the_same_for_any_cut_of_the_stream(spark, small, scratch):
-    stored = read_messages(spark, small)
-    cuts = stored.select(
-        F.percentile(F.unix_micros("received_at"), F.array(*[F.lit(q / 4) for q in range(1, 4)])).alias("q")).first().q
-    low = None
+@pytest.fixture(scope="module")
+def cut_stream(spark, small, tmp_path_factory):
+    """The stored stream in four files, in order of arrival."""
+    folder, stored, low = str(tmp_path_factory.mktemp("cut")), read_messages(spark, small), None
+    at = F.unix_micros("received_at")
+    cuts = stored.select(F.percentile(at, F.array(*[F.lit(q / 4) for q in range(1, 4)])).alias("q")).first().q
     for i, high in enumerate([*cuts, None]):
-        at = F.unix_micros("received_at")
         part = stored.where((F.lit(low is None) | (at > F.lit(low))) & (F.lit(high is None) | (at <= F.lit(high))))
-        part.coalesce(1).write.parquet(f"{scratch}/in/b{i:03d}")
+        part.coalesce(1).write.parquet(f"{folder}/b{i:03d}")
         low = high
+    return folder
+
+
+def _same_rows(a, b):
+    assert a.count() > 0 and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_late_counts_survive_a_crash_after_each_write(spark, small, scratch, cut_stream):
+    crashes = [(name, batch) for batch in (0, 2) for name in ("totals", "counted", "late", "open", "progress")]
+
+    def crash(name, batch_id):
+        if (name, batch_id) in crashes:
+            crashes.remove((name, batch_id))
+            raise RuntimeError("made-up crash")
+
     out = jobs.Outputs(f"{scratch}/sink", f"{scratch}/ck")
-    finish(late_counts.count_with_lateness(_stream(spark, f"{scratch}/in"), out, until_caught_up=True))
+    for _ in range(len(crashes)):
+        with pytest.raises(StreamingQueryException):
+            finish(late_counts.count_with_lateness(_stream(spark, cut_stream), out, until_caught_up=True, after_write=crash))
+    finish(late_counts.count_with_lateness(_stream(spark, cut_stream), out, until_caught_up=True, after_write=crash))
     columns = ["window_start", "window_end", "country", "count"]
-    got = jobs.latest_totals(spark, out, ["country"]).select(*columns)
-    whole = streams.stream_late_count(spark, small)
-    assert got.count() > 0 and got.exceptAll(whole).count() == 0 and whole.exceptAll(got).count() == 0
+    _same_rows(jobs.latest_totals(spark, out, ["country"]).select(*columns), streams.stream_late_count(spark, small))
+    _same_rows(late_counts.dropped_messages(spark, out), messages.late_message_audit(spark, small))
+    assert spark.read.parquet(f"{out.sink}-open").count() < 100  # only windows that may still change are kept
+
+
+def test_stage_totals_go_on_after_a_crash(spark, small, scratch, cut_stream):
+    dim, crashes = read_table(spark, small, "country_dim"), [0, 2]
+
+    def crash(batch_id):
+        if batch_id in crashes:
+            crashes.remove(batch_id)
+            raise RuntimeError("made-up crash")
+
+    for _ in range(2):
+        with pytest.raises(StreamingQueryException):
+            finish(jobs.enrich_stage_counts(_stream(spark, cut_stream), dim, f"{scratch}/ck", until_caught_up=True, after_write=crash))
+    finish(jobs.enrich_stage_counts(_stream(spark, cut_stream), dim, f"{scratch}/ck", until_caught_up=True, after_write=crash))
+    _same_rows(jobs.stage_totals(spark, f"{scratch}/ck"), streams.enrich_stage_counts(spark, small))
+
+
+def test_all_clean_counts_are_printed(spark, small, monkeypatch):
+    printed = []
+    monkeypatch.setattr(jobs, "foreach_partition_print", lambda rows, column: printed.extend(r[column] for r in rows.collect()))
+    streams.dead_letter_alerts(spark, small)
+    counts = streams.validated_window_counts(spark, small)
+    lines = counts.select(F.format_string("CLEAN %s %s: %d", F.col("window_start").cast("string"), "country", "count")).collect()
+    assert sorted(p for p in printed if p.startswith("CLEAN")) == sorted(r[0] for r in lines)
+
+
+def test_a_replay_leaves_the_session_as_it_was(spark, small):
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.getAll.get(key)
+    spark.conf.unset(key)
+    try:
+        set_before = spark.conf.getAll.get(key)
+        streams.stream_high_value_alerts(spark, small)
+        assert spark.conf.getAll.get(key) == set_before
+    finally:
+        spark.conf.set(key, before)
