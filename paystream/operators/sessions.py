@@ -15,7 +15,8 @@ of all rows does not become one straggler:
    session continues the previous bucket's last one, the bucket where that chain began.
 3. Local sessions are relabelled with their chain's root and summed again.
 
-Streams use Spark's native ``session_window`` (see ``paystream.streaming.jobs``).
+Streams do the same with the messages of each batch and then merge the few sessions that this gives with those
+still open (:func:`merge_sessions`).
 """
 
 from __future__ import annotations
@@ -108,3 +109,20 @@ def sessions(
         F.col("messages").cast("long").alias("messages"),
         *(["amount_sum"] if value else []),
     )
+
+
+def merge_sessions(parts: DataFrame, keys: list[str]) -> DataFrame:
+    """Join sessions that lie less than their gap apart or overlap; rows are as :func:`sessions` returns them, with a sum.
+
+    The sessions of a key meet in one task. They are few, however many messages they stand for.
+    """
+    by_key = Window.partitionBy(*keys).orderBy("session_start", "session_end")
+    # An end already includes the gap, so a session that starts at an earlier end, or later, is a new one.
+    reached = F.max("session_end").over(by_key.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.when(F.col("session_start") < reached, 0).otherwise(1)
+    number = F.sum("_starts").over(by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    joined = parts.withColumn("_starts", starts).withColumn("_session", number).groupBy(*keys, "_session")
+    return joined.agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+        F.sum("messages").alias("messages"), F.sum("amount_sum").alias("amount_sum"),
+    ).drop("_session")

@@ -24,6 +24,7 @@ from paystream.functions import payload as P
 from paystream.functions.timefmt import utc_date
 from paystream.operators.enrich import lookup_enrich
 from paystream.operators.messages import parsed_fields, with_fields, with_payload
+from paystream.operators.sessions import merge_sessions, sessions
 from paystream.operators.validation import labelled
 from paystream.operators.windows import window_aggregate
 from paystream.session import intermediate_tables, materialize, setting
@@ -31,7 +32,7 @@ from paystream.sinks.tables import ENRICHED_COLUMNS, append_load, require_table
 from paystream.sources.messages import one_per_message
 from paystream.streaming.batch_state import BatchState, MessageLedger
 from paystream.streaming.control import finish, foreach_partition_print, start, with_trigger
-from paystream.streaming.drain import open_sessions, open_windows
+from paystream.streaming.drain import open_windows
 
 _log = logging.getLogger("paystream.streaming")
 
@@ -219,7 +220,8 @@ def window_result(spark: SparkSession, out: Outputs, keys: list[str], aggs: list
     return emitted if pending is None else emitted.unionByName(pending)
 
 
-SESSION_GAP_EXCLUSIVE = 1  # microseconds taken off the gap so events exactly one gap apart split
+def _open_sessions(out: Outputs, key: str) -> BatchState:
+    return BatchState(f"{out.sink}-open", f"{key} string, session_start timestamp, session_end timestamp, messages bigint, amount_sum double")
 
 
 def session_job(envelopes: DataFrame, out: Outputs, key: str, gap_s: int = 15, value: str = "amount_or_zero",
@@ -227,28 +229,37 @@ def session_job(envelopes: DataFrame, out: Outputs, key: str, gap_s: int = 15, v
                 state_partitions: int | None = None):
     """Sessions per ``key`` ending after ``gap_s`` seconds of silence, with message count and sum.
 
-    Spark merges sessions that touch, so the gap is shortened by one microsecond; the stored end is
-    corrected when results are read (:func:`session_result`). Each task merges its own sessions before the
-    shuffle, so a busy key sends few rows.
+    The messages of a batch are made into sessions first, in parallel even within one key, and these are
+    merged with the sessions still open. A session is final, and appended to the sink, once a message ``delay``
+    later than its end has come; messages that come even later are left out, and their number is logged.
     """
-    envelopes.sparkSession.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
-    rows = parsed_stream(envelopes, [key, value], delay=delay)
-    gap = F.session_window("event_time", f"{gap_s * 1_000_000 - SESSION_GAP_EXCLUSIVE} microseconds")
-    agg = rows.groupBy(gap.alias("session_window"), key).agg(
-        F.count(F.lit(1)).alias("messages"), F.sum(value).alias("amount_sum")
-    )
-    result = agg.select(key, F.col("session_window.start").alias("session_start"),
-                        F.col("session_window.end").alias("session_end"), "messages", "amount_sum")
-    return _to_parquet(result, out, "append", until_caught_up, every, state_partitions=state_partitions)
+    still_open = _open_sessions(out, key)
+    progress = BatchState(f"{out.sink}-progress", "seen timestamp")
+
+    def extend(messages: DataFrame, batch_id: int) -> None:
+        spark = messages.sparkSession
+        seen = F.lit((progress.before(spark, batch_id).first() or [None])[0]).cast("timestamp")
+        too_late = F.coalesce(F.col("event_time") <= seen - F.expr(f"interval {delay}"), F.lit(False))
+        parsed = messages.where("parses")
+        own = sessions(parsed.where(~too_late), [key], gap_s, value)
+        merged = materialize(merge_sessions(still_open.before(spark, batch_id).unionByName(own), [key]), "sessions")
+        now = parsed.agg(F.greatest(seen, F.max("event_time")).alias("seen"), F.count_if(too_late).alias("late")).first()
+        final = F.coalesce(F.col("session_end") <= F.lit(now["seen"]).cast("timestamp") - F.expr(f"interval {delay}"), F.lit(False))
+        _append_batch(merged.where(final), out.sink, batch_id)
+        still_open.leave(merged.where(~final), batch_id)
+        progress.leave(spark.createDataFrame([(now["seen"],)], progress.schema), batch_id)
+        if now["late"]:
+            _log.warning("batch %d: %d messages came too late for their sessions", batch_id, now["late"])
+
+    writer = _each_message(parsed_fields(envelopes, [key, value]), ["parses", key, value], out.checkpoint, extend)
+    return start(with_trigger(writer, until_caught_up, every), envelopes.sparkSession, state_partitions)
 
 
 def session_result(spark: SparkSession, out: Outputs, key: str) -> DataFrame:
-    shift = F.make_dt_interval(secs=F.lit(SESSION_GAP_EXCLUSIVE / 1e6))
-    emitted = out.read(spark).select(
-        key, "session_start", (F.col("session_end") + shift).alias("session_end"), "messages", "amount_sum"
-    )
-    pending = open_sessions(spark, out.checkpoint, [key], ["messages", "amount_sum"], SESSION_GAP_EXCLUSIVE)
-    return emitted if pending is None else emitted.unionByName(pending)
+    """All sessions of a finished replay: the final ones and those still open."""
+    pending = _open_sessions(out, key).latest(spark)
+    out.schema = pending.schema
+    return out.read(spark).unionByName(pending)
 
 
 def late_count_job(envelopes: DataFrame, out: Outputs, size_s: int = 10, lateness: str = "10 seconds",

@@ -14,6 +14,7 @@ from paystream.operators import sessions, windows
 from paystream.operators.messages import parsed_messages
 from paystream.sinks.tables import append_load, create_enriched_table, read_enriched
 from paystream.plans import messages, streams
+from paystream.session import setting
 from paystream.sources import message_stream, read_messages, read_table
 from paystream.streaming import jobs, late_counts
 from paystream.streaming.control import dropped_by_watermark, finish
@@ -293,6 +294,29 @@ def test_all_clean_counts_are_printed(spark, small, monkeypatch):
     assert sorted(p for p in printed if p.startswith("CLEAN")) == sorted(r[0] for r in lines)
 
 
+def test_sessions_of_a_busy_key_are_made_in_several_tasks(spark, scratch, monkeypatch):
+    body = lambda country: json.dumps({"txn_id": "x", "country": country, "amount": 1})
+    # Made-up messages: one country pays every 10 seconds without end, in both batches; others pay now and then.
+    busy = [(f"b{i}", T0 + i * 10 * SEC, body("IN")) for i in range(400)]
+    rare = [(f"r{i}", T0 + i * 40 * SEC, body("US")) for i in range(50)]
+    _write_batches(spark, f"{scratch}/in", [busy[::2] + rare[:20], busy[1::2] + rare[20:]])
+    tasks, store = [], sessions.materialize
+
+    def watched(rows, name):
+        stored = store(rows, name)
+        if name == "local_sessions":
+            tasks.append(stored.where("country = 'IN'").select("_b").distinct().count())
+        return stored
+
+    monkeypatch.setattr(sessions, "materialize", watched)
+    out = jobs.Outputs(f"{scratch}/sink", f"{scratch}/ck")
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False):  # so that few rows are spread as many are
+        finish(jobs.session_job(_stream(spark, f"{scratch}/in"), out, "country", until_caught_up=True))
+    got = sorted((r.country, r.messages, r.amount_sum) for r in jobs.session_result(spark, out, "country").collect())
+    assert got == [("IN", 400, 400.0)] + [("US", 1, 1.0)] * 50
+    assert min(tasks) > 1
+
+
 def test_a_replay_leaves_the_session_as_it_was(spark, small):
     key = "spark.sql.shuffle.partitions"
     before = spark.conf.getAll.get(key)
