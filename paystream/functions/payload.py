@@ -101,6 +101,18 @@ def json_kind(value: Column) -> Column:
     return F.schema_of_variant(value)
 
 
+def key_types(payload: Column) -> Column:
+    """``(key_name, json_type)`` of each key of the object; a repeated key has the type of its last value."""
+    keys = F.map_keys(payload)
+    last = F.filter(F.map_entries(payload), lambda e, i: i == F.size(keys) - F.array_position(F.reverse(keys), e["key"]))
+
+    def json_type(kind: Column) -> Column:
+        named = F.when(_is_number(kind), "number").when(kind == "VOID", "null")
+        return named.otherwise(F.lower(F.regexp_extract(kind, "^[A-Z]+", 0)))
+
+    return F.transform(last, lambda e: F.struct(e["key"].alias("key_name"), json_type(json_kind(e["value"])).alias("json_type")))
+
+
 def _is_number(kind: Column) -> Column:
     return kind.isin(NUMBER_KINDS) | kind.startswith("DECIMAL")
 

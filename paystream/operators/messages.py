@@ -29,6 +29,7 @@ FIELDS: dict[str, tuple[str, Callable[[Column, Column], Column]]] = {
 # Fields read from the whole object rather than one value.
 OBJECT_FIELDS: dict[str, Callable[[Column], Column]] = {
     "has_txn_id": lambda p: P.has_key(p, "txn_id"),
+    "key_types": P.key_types,
     "key_names": lambda p: F.array_distinct(F.map_keys(p)),
 }
 

@@ -266,6 +266,65 @@ def user_combine_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return udfs.combine_per_key(pairs, "country", "amount", sum, out="total")
 
 
+class MeanAndLargest:
+    """An accumulator of the mean and the three largest values: ``(count, sum, largest)``; NaN is above every number."""
+
+    @staticmethod
+    def create() -> tuple:
+        return 0, 0.0, ()
+
+    @staticmethod
+    def add(total: tuple, value: float) -> tuple:
+        return MeanAndLargest.merge(total, (1, value, (value,)))
+
+    @staticmethod
+    def merge(a: tuple, b: tuple) -> tuple:
+        largest = sorted(a[2] + b[2], key=lambda x: (x != x, x), reverse=True)
+        return a[0] + b[0], a[1] + b[1], tuple(largest[:3])
+
+    @staticmethod
+    def finish(total: tuple) -> dict:
+        return {"mean": total[1] / total[0], "largest": list(total[2])}
+
+
+def user_accumulate_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A caller's accumulator (:class:`MeanAndLargest`) over each country's amounts."""
+    own = MeanAndLargest
+    return udfs.accumulate_per_key(country_amount_pairs(spark, data_dir), "country", "amount", own.create, own.add, own.merge, own.finish,
+                                   "mean double, largest array<double>")
+
+
+def country_changes(messages: Iterator[dict]) -> Iterator[dict]:
+    """Tag each message of one account by how its country compares with the one before."""
+    previous = None
+    for m in messages:
+        country = m["country"]
+        tag = "unknown" if country is None else "first" if previous is None else "same" if country == previous else "moved"
+        yield {**m, "previous_country": previous, "tag": tag}
+        previous = previous if country is None else country
+
+
+def user_process_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A caller's generator (:func:`country_changes`) over all messages of each account, in order of time."""
+    sent = _parsed(spark, data_dir, "account_id", "country").where(F.col("account_id").isNotNull())
+    return udfs.process_groups(sent, "account_id", ["event_time", "message_id"], country_changes,
+                               "message_id string, account_id string, country string, previous_country string, tag string")
+
+
+DECLARED_KEYS = ("txn_id", "country", "amount", "timestamp", "status", "currency", "account_id")
+
+
+def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each payload key with each JSON type it occurs with: in how many messages, since when and until when.
+
+    ``declared`` tells the keys that jobs read from those that senders have added.
+    """
+    found = _parsed(spark, data_dir, "key_types").select("event_time", F.explode("key_types").alias("k"))
+    return found.groupBy("k.key_name", "k.json_type").agg(
+        F.count(F.lit(1)).alias("messages"), F.min("event_time").alias("first_seen"), F.max("event_time").alias("last_seen"),
+    ).select("key_name", "json_type", F.col("key_name").isin(*DECLARED_KEYS).alias("declared"), "messages", "first_seen", "last_seen")
+
+
 # DuckDB statements of what the envelope-only jobs return (bodies are not parsed).
 MESSAGE_REDELIVERIES_SQL = """
 SELECT message_id, arg_min(event_time, received_at) AS event_time,

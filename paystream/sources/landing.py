@@ -29,18 +29,19 @@ CSV_COLUMNS = [
 ]
 
 
-HEADER = ",".join(CSV_COLUMNS)
+#: A separator that no line holds, so that the reader leaves lines whole.
+_NO_SEPARATOR = "\x01\x02\x01"
 
 
 def read_landing_files(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of CSV landing text files as ``file_name, line``, without header and empty lines.
+    """Lines of CSV landing text files as ``file_name, line``, without the first line of each file.
 
-    Every file starts with the same header, so header lines are recognised by their text; the
-    reader splits files into ranges, so large files are read by many tasks. Text files carry no
-    line numbers; jobs that report them read the stored ``txn_files`` table instead.
+    The header is told by its place, so it may change, and a later line that repeats it stays. Files are split
+    into ranges, and large ones are read by many tasks. Empty lines, and lines of white space only, are skipped. Text
+    files carry no line numbers; jobs that report them read the stored ``txn_files`` table instead.
     """
-    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
-    return lines.where((F.col("line") != F.lit(HEADER)) & (F.length("line") > 0))
+    whole = {"header": True, "sep": _NO_SEPARATOR, "quote": "", "escape": "", "maxCharsPerColumn": -1}
+    return spark.read.schema("line string").options(**whole).csv(path).select(F.col("_metadata.file_path").alias("file_name"), "line")
 
 
 def csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:

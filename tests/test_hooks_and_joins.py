@@ -92,15 +92,17 @@ def test_landing_files_read_without_headers(spark, scratch):
     from paystream.sources import read_landing_files, transactions
 
     header = "transaction_id,account_id,customer_id,transaction_type,amount,currency,transaction_timestamp,merchant_name,branch_code,status"
-    # made-up landing files: a header, two transactions, a blank line and a short line
+    # made-up landing files: a header, two transactions, a blank line and a short line; one header has changed, and
+    # one file holds the usual header once more among its lines
     for name, body in [("a.csv", ["1,A,C,T,10,INR,t,m,B1,SUCCESS", "", "2,A,C,T,20,INR,t,m,B1,FAILED"]),
-                       ("b.csv", ['3,A,C,T,5,INR,t,"x,y",B2,SUCCESS', "junk"])]:
+                       ("b.csv", ['3,A,C,T,5,INR,t,"x,y",B2,SUCCESS', "junk", header])]:
         with open(os.path.join(scratch, name), "w") as fh:
-            fh.write("\n".join([header, *body]) + "\n")
+            fh.write("\n".join([header if name == "a.csv" else "id,account", *body]) + "\n")
     lines = read_landing_files(spark, scratch)
     assert sorted(r.line for r in lines.collect())[0].startswith("1,")
     txns = transactions(lines, keep=("file_name",))
-    assert sorted(r.transaction_id for r in txns.collect()) == ["1", "2", "3"]
+    assert sorted(r.transaction_id for r in txns.collect()) == ["1", "2", "3", "transaction_id"]
+    assert lines.where("line = '3,A,C,T,5,INR,t,\"x,y\",B2,SUCCESS'").count() == 1
 
 
 def test_kafka_records_become_envelopes(spark):

@@ -108,3 +108,36 @@ def test_batch_jobs_over_messages(spark, data):
     used = collections.Counter(B.text(m["obj"], "txn_id") for m in parsed.values())
     table = {r["txn_id"] for r in B.load(os.path.join(d, "enriched_txn.parquet"))}
     _same(M.duplicate_txn_ids(spark, d), [(t, n, t in table) for t, n in used.items() if t is not None and (n > 1 or t in table)])
+
+
+def test_account_groups_and_accumulated_amounts(spark, data):
+    d, _, parsed, _ = data
+    accounts, amounts = collections.defaultdict(list), collections.defaultdict(list)
+    for k, m in parsed.items():
+        accounts[B.text(m["obj"], "account_id")].append((m["event_time"], k, B.text(m["obj"], "country")))
+        amounts[B.text(m["obj"], "country")].append(B.number_or_zero(m["obj"], "amount"))
+    accounts.pop(None, None)
+    want = []
+    for account, sent in accounts.items():
+        before = None
+        for _, k, country in sorted(sent):
+            tag = "unknown" if country is None else "first" if before is None else "same" if country == before else "moved"
+            want.append((k, account, country, before, tag))
+            before = country or before if country != "" else ""
+    _same(M.user_process_groups(spark, d), want)
+    order = lambda x: (x != x, x)
+    found = {r.country: (r["mean"], r.largest) for r in M.user_accumulate_per_key(spark, d).collect()}
+    assert found.keys() == amounts.keys()
+    for country, values in amounts.items():
+        assert found[country][0] == pytest.approx(sum(values) / len(values), nan_ok=True)
+        assert found[country][1] == pytest.approx(sorted(values, key=order, reverse=True)[:3], nan_ok=True)
+
+
+def test_schema_drift(spark, data):
+    d, _, parsed, _ = data
+    names = {str: "string", bool: "boolean", type(None): "null", dict: "object", list: "array"}
+    seen = collections.defaultdict(list)
+    for m in parsed.values():
+        for key, value in m["obj"].items():
+            seen[key, names.get(type(value), "number")].append(m["event_time"])
+    _same(M.payload_schema_drift(spark, d), [(k, t, k in M.DECLARED_KEYS, len(x), min(x), max(x)) for (k, t), x in seen.items()])
