@@ -116,7 +116,9 @@ def mix(docs: DataFrame, text: str = "text", source: str = "source", seed: int =
     out; so is everything if no document has words. A null source is a source of its own. Rows that
     repeat an id and a text share one place in the queue.
     """
-    ready = queued(docs, text, source, seed)
+    # The caller's columns travel in one, so that their names can't clash with those of the queues.
+    read = [c for c in ("doc_id", text, source) if c in docs.columns]
+    ready = queued(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), *read), text, source, seed)
     cuts = materialize(queue_cuts(materialize(ready.select(source, "size", "queue_key"), "queues"), source, **shares), "cuts")
     times = F.explode(F.sequence(F.lit(1), F.col("copies")))
-    return cut_queues(ready, cuts, source).where("copies > 0").withColumn("_time", times).select(*[F.col(f"`{c}`") for c in docs.columns])
+    return cut_queues(ready, cuts, source).where("copies > 0").withColumn("_time", times).select("_row.*")

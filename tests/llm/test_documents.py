@@ -193,3 +193,33 @@ def test_pipeline_keeps_columns_and_handles_odd_rows(spark, table, texts):
         assert stages[name](spark, docs, "").columns == docs.columns
         assert stages[name](spark, docs.where("false"), "").count() == 0
     assert contamination.drop_contaminated(docs, items).where(F.col("doc_id") == 0).count() == 0
+
+
+def test_copies_of_a_row_are_shuffled_apart(table):
+    rows = [(i, f"text {i}", None, None, None) for i in range(2000) for _ in range(2)]
+    found = sharding.shuffle_into_shards(table(rows, SCHEMA), 40, rows_per_block=500).collect()
+    places = collections.defaultdict(list)
+    for r in found:
+        places[r.doc_id].append((r.shard, r.slot))
+    assert len(found) == 4000 and all(len(set(p)) == 2 for p in places.values())
+    together = sum(a[0] == b[0] for a, b in places.values())
+    assert 25 <= together <= 80  # one in 40 expected
+    assert sum(a[0] == b[0] and abs(a[1] - b[1]) == 1 for a, b in places.values()) <= 5
+
+
+def test_mix_keeps_columns_named_like_its_own(table):
+    names = ["size", "copies", "target", "source_size", "source_key", "queue_key", "lasts", "budget", "slice", "_row"]
+    rows = [(i, "a b c " * (i % 5 + 1), "ab"[i % 2], *[f"{n}{i}" for n in names]) for i in range(60)]
+    mixed = mixing.mix(table(rows, "doc_id bigint, text string, source string, " + ", ".join(f"{n} string" for n in names)))
+    assert mixed.columns == ["doc_id", "text", "source", *names]
+    assert {tuple(r) for r in mixed.collect()} <= set(rows) and mixed.count() > 0
+
+
+def test_language_stage_keeps_columns_named_like_its_own(spark, table):
+    import corpus_pipeline
+
+    # Made-up words of two made-up languages.
+    rows = [(i, " ".join(made_up_words(i, 60, "abcdef" if i % 2 else "uvwxyz")), "ab"[i % 2], f"s{i}", f"p{i}", f"r{i}") for i in range(60)]
+    docs = table(rows, "doc_id bigint, text string, lang string, score string, lang_pred string, lang_rejected string")
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert kept.columns == docs.columns and {tuple(r) for r in kept.collect()} <= set(rows) and kept.count() > 50
