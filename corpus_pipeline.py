@@ -8,6 +8,7 @@ starts from stable input and a lost executor costs no more than the stage it was
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paystream.llm import contamination, language, mixing, near_duplicates, sharding
 from paystream.session import materialize
@@ -20,8 +21,9 @@ LEAST_SIMILARITY = (80, 100)
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose language can be told; the languages are learned from the labelled documents."""
-    found = language.identify_language(docs, language.learn_dictionaries(docs))
-    return found.where("not lang_rejected").select(*docs.columns)
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), "text")  # so that no names clash
+    found = language.identify_language(whole, language.learn_dictionaries(docs))
+    return found.where("not lang_rejected").select("_row.*")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
