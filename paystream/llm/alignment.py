@@ -59,8 +59,12 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 def matrix(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, n_rows: int) -> Csr:
     """Entries in any order as compressed rows; entries of one place are added up."""
     width = int(columns.max(initial=0)) + 1
-    place, entry = np.unique(rows * width + columns, return_inverse=True)
-    summed = np.bincount(entry, values, len(place)).astype(np.int64)
+    place = rows * width + columns
+    if (place[1:] < place[:-1]).any():
+        order = np.argsort(place, kind="stable")
+        place, values = place[order], values[order]
+    first = np.flatnonzero(np.append(True, place[1:] != place[:-1])[: len(place)])
+    place, summed = place[first], np.add.reduceat(values, first) if len(first) else values
     return Csr(np.searchsorted(place // width, np.arange(n_rows + 1)), place % width, summed)
 
 
@@ -77,8 +81,10 @@ def byte_incidence(lengths: np.ndarray) -> Csr:
     return Csr(ends, np.arange(ends[-1]), np.ones(ends[-1], np.int64))
 
 
-def transposed(m: Csr, n_columns: int) -> Csr:
-    return matrix(m.columns, m.rows(), m.values, n_columns)
+def transposed_incidence(lengths: np.ndarray) -> Csr:
+    """Bytes by tokens, for the same tokens: each byte belongs to one of them."""
+    total = int(lengths.sum())
+    return Csr(np.arange(total + 1), np.repeat(np.arange(len(lengths)), lengths), np.ones(total, np.int64))
 
 
 def shared_groups(overlaps: Csr) -> tuple[np.ndarray, np.ndarray]:
@@ -188,8 +194,8 @@ class Units:
         right = np.logical_and(*[s.same(*e, whole, sizes) for s, e in zip(self.spellings, encoded)])
         tokens, unit_of = zip(*[(ids[right[unit]], unit[right[unit]]) for ids, unit in encoded])
 
-        covers = [byte_incidence(s.sizes[ids]) for s, ids in zip(self.spellings, tokens)]
-        overlaps = product(covers[0], transposed(covers[1], int(covers[1].starts[-1])))
+        lengths = [s.sizes[ids] for s, ids in zip(self.spellings, tokens)]
+        overlaps = product(byte_incidence(lengths[0]), transposed_incidence(lengths[1]))
         group = shared_groups(overlaps)
         n_groups = int(group[0].max(initial=-1)) + 1
         # Ids by groups, so that a group in which ids repeat stays small.
