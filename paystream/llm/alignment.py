@@ -30,11 +30,11 @@ from paystream.operators.enrich import bounded_broadcast
 from paystream.session import materialize
 
 #: Text that is cut into units at a time.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 512 << 10
 #: Blocks of documents that share a table of id pairs.
 CHUNK_BLOCKS = 8
 #: Distinct units that a task remembers between chunks.
-UNITS_KEPT = 1_000_000
+UNITS_KEPT = 500_000
 
 _UNITS = re.compile(r"(?<=\S)(?= )")
 _COUNTS = ("n_a", "n_b", "n_groups", "n_links", "n_overlaps")
