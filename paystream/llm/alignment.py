@@ -34,7 +34,7 @@ BLOCK_BYTES = 512 << 10
 #: Blocks of documents that share a table of id pairs.
 CHUNK_BLOCKS = 8
 #: Distinct units that a task remembers between chunks.
-UNITS_KEPT = 500_000
+UNITS_KEPT = 250_000
 
 _UNITS = re.compile(r"(?<=\S)(?= )")
 _COUNTS = ("n_a", "n_b", "n_groups", "n_links", "n_overlaps")
@@ -143,6 +143,7 @@ class Units:
     """Aligned units of text, learned as they come up."""
 
     def __init__(self, files: Tokenizers):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core, and each thread would keep memory of its own
         import sentencepiece
         from tokenizers import Tokenizer
 
