@@ -52,21 +52,10 @@ def communication_matrix(block_rows: Iterable[tuple[int, int]], shards: int, see
             at += n
 
 
-def _plain(docs: DataFrame) -> list[Column]:
-    return [F.col(f"`{f.name}`") for f in docs.schema.fields if not any(x in f.dataType.simpleString() for x in ("map<", "variant"))]
-
-
-def numbered_copies(docs: DataFrame, number: str) -> DataFrame:
-    """Add ``number``, which tells rows apart that are equal in all columns: 0, 1, ... for the copies of each row.
-
-    Copies are counted where they lie, and one row for each task is shuffled. Rows with columns that Spark can't
-    compare (maps and variants) all get 0.
-    """
-    plain = _plain(docs)
-    if len(plain) < len(docs.columns):
-        return docs.withColumn(number, F.lit(0).cast("bigint"))
-    copies = docs.groupBy(*plain).agg(F.count("*").alias(number))
-    return copies.withColumn(number, F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(number) - 1)))
+def _identity(docs: DataFrame, seed: int) -> Column:
+    """A hash of the whole row, so that a row's place doesn't depend on how the input was split."""
+    plain = [f.name for f in docs.schema.fields if not any(x in f.dataType.simpleString() for x in ("map<", "variant"))]
+    return F.xxhash64(F.lit(seed), *[F.col(f"`{c}`") for c in plain])
 
 
 def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
@@ -80,12 +69,14 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, rows_per_bl
     columns = [F.col(f"`{c}`") for c in docs.columns]
     spark = docs.sparkSession
     blocks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-docs.count() // rows_per_block))
-    # The key hashes the whole row and its copy number, so that it doesn't depend on how the input was split.
-    keyed = numbered_copies(docs, "_copy").withColumn("_row", F.xxhash64(F.lit(seed), "_copy", *_plain(docs))).drop("_copy")
+    keyed = docs.withColumn("_row", _identity(docs, seed))
     keyed = keyed.withColumn("_block", F.pmod("_row", F.lit(blocks)))
     sizes = [(r["_block"], r["count"]) for r in keyed.groupBy("_block").count().collect()]
     matrix = spark.createDataFrame(list(communication_matrix(sizes, shards, seed)), "_block bigint, shard int, _first bigint, _end bigint")
 
+    # Copies of a row share a block. They are numbered there, so that each gets random keys of its own.
+    copies = Window.partitionBy("_block", "_row").orderBy("_row")
+    keyed = keyed.repartition("_block").withColumn("_row", F.xxhash64("_row", F.row_number().over(copies)))
     within = Window.partitionBy("_block").orderBy(F.xxhash64(F.lit(1), "_row"))
     dealt = keyed.withColumn("_at", F.row_number().over(within) - 1).join(matrix, "_block").where("_at >= _first and _at < _end")
 
