@@ -103,6 +103,15 @@ def one_per_message(df: DataFrame, *columns: str, earliest: str | None = None) -
     return df.groupBy("message_id").agg(first).select("message_id", *out)
 
 
+def first_received(envelopes: DataFrame) -> DataFrame:
+    """Each message as ``message_id, received_at, event_time, value``, from the delivery received first.
+
+    Of deliveries received at the same moment, the one with the smallest event time and body counts.
+    """
+    first = F.min(F.struct("received_at", "event_time", "value")).alias("first")
+    return envelopes.groupBy("message_id").agg(first).select("message_id", "first.*")
+
+
 def envelopes_from_kafka(records: DataFrame, id_header: str | None = None) -> DataFrame:
     """Project Kafka records (batch or stream, from the ``kafka`` source) to the envelope.
 
