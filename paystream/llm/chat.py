@@ -45,19 +45,34 @@ def read_turns(formatted: str) -> list[tuple[str, str]]:
     return [(unescape(role), unescape(text)) for role, text in _TURN.findall(formatted)]
 
 
-def format_conversations(
-    rows: DataFrame, template: str = TEMPLATE, conv_id: str = "conv_id", turn: str = "turn", role: str = "role", text: str = "text"
-) -> DataFrame:
+def renderer(template: str = TEMPLATE) -> Callable[..., tuple[str, list[tuple[int, int]]]]:
+    """A function that writes ``turns`` as text and gives the start and end of each span to learn, in code points."""
+    return compile_template(template, {"escape": escape})
+
+
+def gather_turns(rows: DataFrame, conv_id: str = "conv_id", turn: str = "turn", role: str = "role", text: str = "text") -> DataFrame:
+    """``(conv_id, turns)`` per conversation; each turn has its ``role`` and ``text``.
+
+    Rows are ordered by turn, null first. Of rows with the same turn, those of the system come first, then those of
+    users, and the assistant's come last, so no answer precedes its question; the rest is ordered by role and text. Repeated
+    rows stay. A null role or text is empty. Rows without a conversation id make up one conversation.
+    """
+    empty = F.lit("")
+    place = F.when(F.col(role) == "system", 0).when(F.col(role) == "user", 1).when(F.col(role) == "assistant", 3).otherwise(2)
+    said = F.struct(F.col(turn).alias("turn"), place.alias("place"), F.coalesce(role, empty).alias("role"), F.coalesce(text, empty).alias("text"))
+    return rows.groupBy(F.col(conv_id).alias("conv_id")).agg(F.sort_array(F.collect_list(said)).alias("turns"))
+
+
+def format_conversations(rows: DataFrame, template: str = TEMPLATE, **columns: str) -> DataFrame:
     """``(conv_id, formatted, learned)`` per conversation; ``learned`` has the start and end of each span.
 
-    Rows are ordered by turn, null first, then by role and text; repeated rows stay. A null role or
-    text is empty. Rows without a conversation id make up one conversation. Positions count code
-    points. Other columns are not read. A conversation becomes one value and so has to fit in a task.
+    ``columns`` and the order of turns are those of :func:`gather_turns`. Other columns are not read. A conversation
+    becomes one value and so has to fit in a task.
     """
 
     @F.arrow_udf("struct<formatted string, learned array<struct<start int, end int>>>")
     def render(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        write = compile_template(template, {"escape": escape})
+        write = renderer(template)
         kind = pa.struct([("formatted", pa.string()), ("learned", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))])
         for batch in batches:
             out = []
@@ -66,7 +81,5 @@ def format_conversations(
                 out.append({"formatted": formatted, "learned": [{"start": a, "end": b} for a, b in spans]})
             yield pa.array(out, kind)
 
-    empty = F.lit("")
-    said = F.struct(F.col(turn).alias("turn"), F.coalesce(role, empty).alias("role"), F.coalesce(text, empty).alias("text"))
-    turns = rows.groupBy(F.col(conv_id).alias("conv_id")).agg(F.sort_array(F.collect_list(said)).alias("turns"))
-    return turns.select("conv_id", render("turns").alias("r")).select("conv_id", "r.*")
+    once = render.asNondeterministic()  # else each field read from the result may render again
+    return gather_turns(rows, **columns).select("conv_id", once("turns").alias("r")).select("conv_id", "r.*")

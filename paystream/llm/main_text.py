@@ -2,9 +2,10 @@
 
 Every paragraph earns points for its length and its commas and passes them on to the elements around
 it, halved at each level. An element's points are discounted by the share of its text that is links.
-The element with most points lies in the article. The page's own ``article`` or ``main`` around it tells
-where the article ends; on a page without one, everything belongs to it but rows of links. Elements that
-by tag, role or name are menus, adverts and the like take no part.
+The element with most points lies in the article. An ``article`` element around it tells where the article
+ends. On a page without one, all of the best element belongs to it, and so does what stands around that element and reads
+like a part of an article; rows of links, short lines outside paragraphs, what precedes the title, bylines and
+copyright lines don't. Elements that by tag, role or name are menus, adverts and the like take no part.
 """
 
 from __future__ import annotations
@@ -41,6 +42,12 @@ _UNWANTED_NAMES = set(
     " popup promo promotion recommended related replies reply respond share sharing sidebar signup skip social sponsor sponsored"
     " subscribe subscription toolbar widget".split()
 )
+#: Elements whose text is part of a running text, however short it is.
+_TEXT = set("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
+#: A line outside these elements, or above the title, is part of the article only from this length on.
+_SENTENCE = 80
+#: How lines about a page begin that are not part of its article.
+_ABOUT_PAGE = re.compile(r"\s*(?:©|\(c\)|copyright\b|all rights reserved|(?:posted|published|filed|written) (?:in|by|on|under)\b)", re.I)
 #: So many links in a row, with less text between them than in them, are a menu.
 _MENU_LINKS = 3
 
@@ -139,8 +146,30 @@ def _menus(page: _Page) -> set[int]:
     return menus
 
 
+def _surroundings(page: _Page, best: int) -> set[int]:
+    """The blocks outside the element ``best`` that don't read like parts of an article."""
+    inside = [False] * len(page.tags)
+    for i, parent in enumerate(page.parents):
+        inside[i] = i == best or (parent >= 0 and inside[parent])
+    title, outside = 0, {}
+    for element, block, text in page.pieces:
+        holder = element
+        while page.tags[holder] not in _BLOCK and holder:
+            holder = page.parents[holder]
+        if page.tags[holder] == "h1" and text.strip():
+            title = title or block
+        if not inside[element]:
+            outside.setdefault(block, (page.tags[holder], []))[1].append(text)
+    found = set()
+    for block, (tag, texts) in outside.items():
+        line = unescape("".join(texts)).strip()
+        if _ABOUT_PAGE.match(line) or (len(line) < _SENTENCE and (tag not in _TEXT or block < title)):
+            found.add(block)
+    return found
+
+
 def _article(page: _Page) -> tuple[int, set[int]] | None:
-    """The element that holds the whole article, and the blocks in it that are menus."""
+    """The element that holds the whole article, and the blocks in it that are not part of it."""
     n = len(page.tags)
     length, linked, points = [0] * n, [0] * n, [0.0] * n
     blocks: dict[int, list] = {}
@@ -174,7 +203,7 @@ def _article(page: _Page) -> tuple[int, set[int]] | None:
     for holder in around:
         if page.tags[holder] == "article":  # the page itself says where the article begins and ends
             return holder, set()
-    return next((i for i in around if page.tags[i] == "main"), 0), _menus(page)
+    return next((i for i in around if page.tags[i] == "main"), 0), _menus(page) | _surroundings(page, best)
 
 
 def main_text(html: str | None) -> str:
@@ -183,13 +212,13 @@ def main_text(html: str | None) -> str:
     Inside a block, character references are decoded and white space becomes one space.
     """
     page = _Page(html or "")
-    holder, menus = _article(page) or (-1, set())
+    holder, others = _article(page) or (-1, set())
     kept = [False] * len(page.tags)
     for i, parent in enumerate(page.parents):
         kept[i] = i == holder or (parent >= 0 and kept[parent])
     blocks: dict[int, list[str]] = {}
     for element, block, text in page.pieces:
-        if kept[element] and block not in menus:
+        if kept[element] and block not in others:
             blocks.setdefault(block, []).append(text)
     lines = (" ".join(unescape("".join(texts)).split()) for texts in blocks.values())
     return "\n".join(line for line in lines if line)

@@ -42,11 +42,11 @@ _FIRST_DAY = "1900-01-01"
 _DAYS = (17, 4297)  # 17 x 4297 days make up the years 1900 to 2099
 
 
-def _digest(key: str, kind: str, *parts: Column) -> Column:
+def _digest(key: Column | str, kind: str, *parts: Column) -> Column:
     return F.sha2(F.concat_ws("|", F.lit(key), F.lit(kind), *[p.cast("string") for p in parts]), 256)
 
 
-def _permute(a: Column, b: Column, of_a: Column, of_b: Column, key: str, kind: str) -> Column:
+def _permute(a: Column, b: Column, of_a: Column, of_b: Column, key: Column | str, kind: str) -> Column:
     """A keyed permutation of the pairs with ``a`` below ``of_a`` and ``b`` below ``of_b``.
 
     Each Feistel round adds a keyed hash of one half to the other, modulo the other's range.
@@ -68,7 +68,7 @@ def _digits(value: Column) -> Column:
     return F.regexp_replace(value, r"\D", "")
 
 
-def _permuted_digits(digits: Column, key: str, kind: str) -> Column:
+def _permuted_digits(digits: Column, key: Column | str, kind: str) -> Column:
     """Other digits of the same number, which is at least 2 and at most 30."""
     size = F.length(digits)
     half = (size / 2).cast("int")
@@ -88,7 +88,7 @@ def _refilled(value: Column, digits: Column) -> Column:
     return F.aggregate(F.split(value, ""), F.struct(F.lit("").alias("out"), digits.alias("rest")), put, lambda at: at.getField("out"))
 
 
-def _card(value: Column, key: str) -> Column:
+def _card(value: Column, key: Column | str) -> Column:
     """Three digits after four groups of four belong to the card number only if its check digit says so."""
     luhn = lambda number: F.call_function("luhn_check", number)
     alone = value.rlike(r"^\d{4}(?:[ -]\d{4}){3}[ -]\d{3}$") & ~luhn(_digits(value))
@@ -99,7 +99,7 @@ def _card(value: Column, key: str) -> Column:
     return F.when(digits.rlike(CARD_PREFIX) & luhn(digits), F.concat(_refilled(value, F.concat(body, F.get(check, F.lit(0)))), rest))
 
 
-def _phone(value: Column, key: str) -> Column:
+def _phone(value: Column, key: Column | str) -> Column:
     """The country code stays, and so does a zero in brackets after it, which is not dialled from abroad."""
     digits = _digits(value)
     code = F.length(F.regexp_extract(digits, COUNTRY_CODE, 0)) + value.rlike(r"^\+\d{1,3}[ .-]?\(0\)").cast("int")
@@ -107,13 +107,13 @@ def _phone(value: Column, key: str) -> Column:
     return _refilled(value, F.concat(F.substring(digits, F.lit(1), kept), _permuted_digits(F.substring(digits, kept + 1, F.length(digits)), key, "phone")))
 
 
-def _address(value: Column, key: str) -> Column:
+def _address(value: Column, key: Column | str) -> Column:
     octet = [F.get(F.split(value, r"\."), F.lit(i)).cast("bigint") for i in range(4)]
     out = _permute(octet[0] * 256 + octet[1], octet[2] * 256 + octet[3], F.lit(65536), F.lit(65536), key, "address")
     return F.concat_ws(".", *[x for half in "ab" for x in (F.shiftright(out.getField(half), 8).cast("string"), F.pmod(out.getField(half), F.lit(256)).cast("string"))])
 
 
-def _security(value: Column, key: str) -> Column:
+def _security(value: Column, key: Column | str) -> Column:
     """Area 001 to 899 without 666, group 01 to 99 and serial 0001 to 9999 are issued."""
     area, group, serial = (F.get(F.split(value, "-"), F.lit(i)).cast("bigint") for i in range(3))
     valid = area.between(1, 899) & (area != 666) & (group > 0) & (serial > 0)
@@ -122,7 +122,7 @@ def _security(value: Column, key: str) -> Column:
     return F.when(valid, F.format_string("%03d-%02d-%04d", area, F.floor(out.getField("b") / 9999) + 1, F.pmod(out.getField("b"), F.lit(9999)) + 1))
 
 
-def _date(value: Column, key: str) -> Column:
+def _date(value: Column, key: Column | str) -> Column:
     """With dots the day comes first, with slashes the month, unless only the other order is a date."""
     out = F.lit(None).cast("string")
     for form, like in (("dd/MM/yyyy", "/"), ("MM/dd/yyyy", "/"), ("dd.MM.yyyy", "."), ("yyyy-MM-dd", "-")):
@@ -133,7 +133,7 @@ def _date(value: Column, key: str) -> Column:
     return out
 
 
-def _mail(value: Column, key: str) -> Column:
+def _mail(value: Column, key: Column | str) -> Column:
     """The name's letters and digits change, the domain stays."""
     drawn = F.translate(_digest(key, "mail", F.lower(value)), "0123456789", "ghijklmnop")
     number = F.translate(_digest(key, "mail digits", F.lower(value)), "abcdef", "012345")
@@ -145,8 +145,11 @@ def _mail(value: Column, key: str) -> Column:
     return F.concat(F.array_join(F.transform(F.split(F.substring_index(value, "@", 1), ""), other), ""), F.lit("@"), F.substring_index(value, "@", -1))
 
 
-def pseudonym(value: Column, key: str) -> Column:
-    """The pseudonym of one found value, or null if the value breaks the rules of its kind."""
+def pseudonym(value: Column, key: Column | str) -> Column:
+    """The pseudonym of one found value, or null if the value breaks the rules of its kind.
+
+    A ``key`` given as text shows in query plans and event logs; one in a column does not.
+    """
     made = {"mail": _mail, "date": _date, "address": _address, "security": _security, "phone": _phone, "card": _card}
     out = F.lit(None).cast("string")
     for kind in reversed(PATTERNS):
@@ -159,18 +162,19 @@ def pseudonymize(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
 
     Whole texts are searched. Whatever is not a valid value stays as it is, so a text without personal
     data, an empty one and a null one are unchanged (0 replaced). Keep ``key`` secret and use the same
-    for all tables whose records must stay linked. A column named ``n_replaced`` is replaced.
+    for all tables whose records must stay linked; it doesn't show in query plans. A column named ``n_replaced`` is replaced.
     """
     # The date pattern refers back to its own separator; in the joined pattern it is group 1 as well.
     anything = "|".join(f"(?:{p})" for p in PATTERNS.values())
     values = F.when(F.col(text).rlike("[0-9@]"), F.regexp_extract_all(F.col(text), F.lit(anything), F.lit(0)))
-    pairs = F.transform(F.col("_values"), lambda v: F.struct(v.alias("old"), pseudonym(v, key).alias("new")))
+    pairs = F.transform(F.col("_values"), lambda v: F.struct(v.alias("old"), pseudonym(v, F.col("_secret")).alias("new")))
     fillers = F.concat(F.transform("_pairs", lambda p: F.coalesce(p.getField("new"), p.getField("old"))), F.array(F.lit("")))
     joined = F.array_join(F.zip_with(F.split(F.col(text), anything), fillers, lambda gap, filler: F.concat(gap, filler)), "")
+    secret = docs.sparkSession.createDataFrame([(key,)], "secret string")
     return (
-        docs.withColumn("_values", values)
+        docs.withColumns({"_values": values, "_secret": secret.scalar()})
         .withColumn("_pairs", F.when(F.size("_values") > 0, pairs))
         .withColumn(text, F.when(F.col("_pairs").isNotNull(), joined).otherwise(F.col(text)))
         .withColumn("n_replaced", F.when(F.col("_pairs").isNotNull(), F.size(F.filter("_pairs", lambda p: p.getField("new").isNotNull()))).otherwise(0))
-        .drop("_values", "_pairs")
+        .drop("_values", "_pairs", "_secret")
     )

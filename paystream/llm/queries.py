@@ -7,6 +7,7 @@
 from __future__ import annotations
 
 import hashlib
+import secrets
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -19,7 +20,7 @@ from paystream.sources import read_table
 
 SHARDS = 40
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
-#: The setting that holds the secret key of pseudonyms. Without it pseudonyms are only good for trials.
+#: The setting that holds the secret key of pseudonyms.
 PSEUDONYM_KEY = "spark.paystream.pseudonymKey"
 
 
@@ -57,9 +58,12 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents with pseudonyms in place of personal data, and the number of values replaced."""
+    """Documents with pseudonyms in place of personal data, and the number of values replaced.
+
+    Without a key in the session's settings, each run draws one of its own: documents are then linked within the run only.
+    """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return pseudonyms.pseudonymize(docs, spark.conf.get(PSEUDONYM_KEY, "trial"))
+    return pseudonyms.pseudonymize(docs, spark.conf.get(PSEUDONYM_KEY, None) or secrets.token_hex(32))
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,23 +99,24 @@ def conversation_digests(rows: DataFrame) -> DataFrame:
     if they hold the same turns, whatever the template.
     """
 
-    @F.arrow_udf("struct<n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string>")
-    def read_back(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, spans in batches:
+    fields = [("n_turns", pa.int64()), ("turns_sha256", pa.string()), ("loss_chars", pa.int64()), ("loss_sha256", pa.string()), ("formatted_chars", pa.int64())]
+
+    @F.arrow_udf("struct<n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint>")
+    def read_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        write = chat.renderer()
+        for batch in batches:
             out = []
-            for text, learned in zip(texts.to_pylist(), spans.to_pylist()):
+            for gathered in batch:
+                text, learned = write(turns=gathered.as_py())
                 turns = chat.read_turns(text)
                 said = "".join(f"{role}\n{words}\n" for role, words in turns)
-                loss = "".join(chat.unescape(text[s["start"] : s["end"]]) for s in learned)
+                loss = "".join(chat.unescape(text[start:end]) for start, end in learned)
                 digests = [hashlib.sha256(t.encode()).hexdigest() for t in (said, loss)]
-                out.append({"n_turns": len(turns), "turns_sha256": digests[0], "loss_chars": len(loss), "loss_sha256": digests[1]})
-            kind = [("n_turns", pa.int64()), ("turns_sha256", pa.string()), ("loss_chars", pa.int64()), ("loss_sha256", pa.string())]
-            yield pa.array(out, pa.struct(kind))
+                out.append(dict(zip(dict(fields), (len(turns), digests[0], len(loss), digests[1], len(text)))))
+            yield pa.array(out, pa.struct(fields))
 
-    formatted = chat.format_conversations(rows)
-    return formatted.select("conv_id", read_back("formatted", "learned").alias("r"), F.length("formatted").cast("bigint").alias("formatted_chars")).select(
-        "conv_id", "r.*", "formatted_chars"
-    )
+    once = read_back.asNondeterministic()  # else each field read from the result may render again
+    return chat.gather_turns(rows).select("conv_id", once("turns").alias("r")).select("conv_id", "r.*")
 
 
 def text_likeness(texts: DataFrame) -> DataFrame:
