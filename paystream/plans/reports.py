@@ -12,6 +12,7 @@ from paystream.operators.enrich import UNKNOWN_COUNTRY, convert_currency, lookup
 from paystream.operators.messages import parsed_messages, with_fields, with_payload
 from paystream.operators.routing import filter_status
 from paystream.plans.landing import routed_transactions
+from paystream.session import materialize
 from paystream.sources import read_messages, read_table, transactions
 from paystream.sources.messages import first_received
 
@@ -117,5 +118,6 @@ def account_trailing_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each payment message: how often and how much its account paid in the hour before, and how long ago it last paid."""
     sent = _sent(spark, data_dir, "account_id", "amount", "currency").where(F.col("account_id").isNotNull())
     paid = convert_currency(sent, read_table(spark, data_dir, "fx_rates")).select("message_id", "account_id", "event_time", "amount_usd")
+    paid = materialize(paid, "account-payments")  # it is read three times, and parsed only once
     found = with_trailing_activity(paid, "account_id", "event_time", "amount_usd")
     return found.drop("amount_usd").withColumnsRenamed({"prior_count": "prior_messages", "prior_sum": "prior_usd"})
