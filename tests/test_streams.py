@@ -126,6 +126,14 @@ def test_strict_decode_stops_on_bad_message(spark, scratch):
         finish(jobs.strict_decode(_stream(spark, f"{scratch}/bad"), out, until_caught_up=True))
 
 
+def test_strict_decode_takes_repeated_keys(spark, scratch):
+    bodies = ['{"a": 1, "a": 2}', '{"a": {"b": 1, "b": 2}, "c": [3]}']
+    _write_batches(spark, f"{scratch}/in", [[(str(i), T0, body) for i, body in enumerate(bodies)]])
+    out = jobs.Outputs(f"{scratch}/sink", f"{scratch}/ck")
+    finish(jobs.strict_decode(_stream(spark, f"{scratch}/in"), out, until_caught_up=True))
+    assert sorted(r.body for r in spark.read.parquet(out.sink).collect()) == bodies
+
+
 def test_late_count_stream_emits_running_totals(spark, scratch):
     base = (T0 // (10 * SEC)) * 10 * SEC
     body = json.dumps({"txn_id": "x", "country": "IN"})
