@@ -7,9 +7,9 @@ factor also bounds the error. Only pairs whose cosine may reach the threshold wi
 computed again, from the vectors themselves in double precision.
 
 Estimates are made inside cells. A second random rotation gives each vector a home cell, named by its
-largest coordinates, and a list of cells that a near duplicate may call home. Two vectors are compared
-where one of them lives and the other looks. Cells get finer as the table grows, so the number of
-estimates for each vector stays about the same. A cell with very many vectors is cut into chunks, and every
+largest coordinate, and a list of cells that a near duplicate may call home. Two vectors are compared
+where one of them lives and the other looks, so it depends on these two alone whether they are, and never on
+the other rows. A cell with very many vectors is cut into chunks, and every
 two chunks meet in a task of their own. No pair ever leaves its task: a task reports how many links
 each vector has and which vectors hang together.
 """
@@ -32,11 +32,11 @@ from paystream.session import materialize
 CODE_BITS = 128
 #: Standard errors of an estimate within which a pair is computed exactly.
 CONFIDENCE = 3.5
-#: Vectors that a cell holds or looks at on average, and the most that one task compares with as many others.
+#: Half the vectors that a chunk of a cell holds.
 CELL_ROWS = 20_000
-#: Cells in which a vector is compared: with one and with two coordinates to a cell's name. Of pairs just at
-#: a cosine of 0.9, 99 % and 93 % meet; closer pairs meet more often.
-CELLS_SEEN = (8, 32)
+#: Cells in which a vector is compared. Of pairs just at a cosine of 0.9, 99 % meet if they have 64 coordinates,
+#: and 95 % with 384; closer pairs meet more often.
+CELLS_SEEN = 8
 
 _SIGNED = "struct<code binary, factor float, cells array<int>>"
 
@@ -73,29 +73,18 @@ def estimates(codes: np.ndarray, factors: np.ndarray, units: np.ndarray) -> tupl
     return signs @ turned.T / (np.sqrt(np.float32(bits)) * factors[:, None]), error
 
 
-def cells(units: np.ndarray, second: int) -> np.ndarray:
-    """The cells of each vector, its home first. ``second`` is the number of coordinates of another rotation
-    that take part in the name of a cell; 0 leaves it at one coordinate."""
-    n, dims = units.shape
-    seen = CELLS_SEEN[second > 0]
-    best, names = np.zeros((n, 1), np.float32), np.zeros((n, 1), np.int64)
-    for seed, used in ((1, dims), (2, min(second, dims))):
-        if used:
-            turned = units.astype(np.float32) @ rotation(dims, dims, seed)[:, :used]
-            scores = np.concatenate([turned, -turned], axis=1)
-            top = np.argsort(-scores, axis=1, kind="stable")[:, :seen]
-            both = (best[:, :, None] + np.take_along_axis(scores, top, 1)[:, None, :]).reshape(n, -1)
-            named = (names[:, :, None] * (2 * used) + top[:, None, :]).reshape(n, -1)
-            order = np.argsort(-both, axis=1, kind="stable")[:, :seen]
-            best, names = np.take_along_axis(both, order, 1), np.take_along_axis(named, order, 1)
-    return names.astype(np.int32)
+def cells(units: np.ndarray) -> np.ndarray:
+    """The cells of each vector, its home first: its largest coordinates after another rotation, signs apart."""
+    dims = units.shape[1]
+    turned = units.astype(np.float32) @ rotation(dims, dims, 1)
+    return np.argsort(-np.concatenate([turned, -turned], axis=1), axis=1, kind="stable")[:, :CELLS_SEEN].astype(np.int32)
 
 
 def _matrix(lists: pa.Array) -> np.ndarray:
     return np.asarray(lists.flatten()).reshape(len(lists), -1)
 
 
-def _sign(vector: Column, second: int) -> Column:
+def _sign(vector: Column) -> Column:
     """The code, correction factor and cells of each vector."""
 
     @F.arrow_udf(_SIGNED)
@@ -107,7 +96,7 @@ def _sign(vector: Column, second: int) -> Column:
                 rows = np.flatnonzero(sizes == dims)
                 units = unit(_matrix(batch.take(pa.array(rows))).astype(np.float64))
                 codes, factors = encode(units)
-                for row, code, factor, own in zip(rows, codes, factors, cells(units, second).tolist()):
+                for row, code, factor, own in zip(rows, codes, factors, cells(units).tolist()):
                     out[row] = {"code": code.tobytes(), "factor": float(factor), "cells": own}
             yield pa.array(out, pa.struct([("code", pa.binary()), ("factor", pa.float32()), ("cells", pa.list_(pa.int32()))]))
 
@@ -172,12 +161,7 @@ def near_duplicate_vectors(vectors: DataFrame, vec_id: str = "vec_id", embedding
     each = rows.where(F.col("vector_key").isNotNull()).groupBy("vector_key").agg(
         F.count("*").alias("copies"), F.min("vec_id").alias("least_id"), F.any_value("vector").alias("vector"))
     each = materialize(each, "vectors")
-    size = each.agg(F.count("*").alias("n"), F.max(F.size("vector")).alias("dims")).first()
-    second = 0  # coordinates of the second rotation that it takes to keep cells small
-    while second < (size["dims"] or 0) and size["n"] * CELLS_SEEN[second > 0] > CELL_ROWS * 2 * size["dims"] * max(1, 2 * second):
-        second = max(1, 2 * second)
-
-    coded = materialize(each.select("vector_key", "copies", "vector", _sign(F.col("vector"), second).alias("_s")).select("vector_key", "copies", "vector", "_s.*"), "codes")
+    coded = materialize(each.select("vector_key", "copies", "vector", _sign(F.col("vector")).alias("_s")).select("vector_key", "copies", "vector", "_s.*"), "codes")
     placed = coded.withColumn("dims", F.size("vector")).withColumn("cell", F.explode("cells"))
     chunks = placed.groupBy("dims", "cell").agg(F.ceil(F.count("*") / (2 * CELL_ROWS)).alias("chunks")).where("chunks > 1")
     placed = placed.join(bounded_broadcast(chunks), ["dims", "cell"], "left").withColumn("chunks", F.coalesce("chunks", F.lit(1)))

@@ -62,13 +62,20 @@ def test_near_duplicate_vectors_equal_brute_force(table, embeddings):
 
 def test_crowded_cells_are_cut_into_chunks_without_losing_links(table, embeddings, monkeypatch):
     monkeypatch.setattr(vectors, "CELL_ROWS", 5)
-    monkeypatch.setattr(vectors, "CELLS_SEEN", (8, 64))
     assert found_links(table(embeddings, VECTORS)) == brute_force_links(embeddings)
 
 
-@pytest.mark.parametrize("second, least", [(0, 0.97), (8, 0.93), (64, 0.91)])
-def test_pairs_at_the_threshold_share_a_cell(second, least):
-    a, b = (vectors.cells(x, second) for x in planted(np.random.default_rng(1), 4000, 0.9))
+def test_links_do_not_depend_on_how_full_cells_are(table, monkeypatch):
+    pairs = np.concatenate(planted(np.random.default_rng(3), 1000, 0.901))
+    frame = table([(i, x.tolist(), None, None, None) for i, x in enumerate(pairs)], VECTORS)
+    roomy = found_links(frame)
+    monkeypatch.setattr(vectors, "CELL_ROWS", 50)
+    assert found_links(frame) == roomy
+
+
+@pytest.mark.parametrize("dims, least", [(8, 0.97), (64, 0.98), (384, 0.94)])
+def test_pairs_at_the_threshold_share_a_cell(dims, least):
+    a, b = (vectors.cells(x) for x in planted(np.random.default_rng(1), 4000, 0.9, dims))
     met = (a[:, :1] == b).any(axis=1) | (b[:, :1] == a).any(axis=1)
     assert met.mean() >= least
 
